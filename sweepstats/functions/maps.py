@@ -6,22 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def last_wins(entries: Column) -> Column:
-    """Keep, for each key of an array of (key, value) structs, its last entry.
+def map_last_wins(entries: Column, value_type: str = "string") -> Column:
+    """Map of an array of (key, value) structs where a repeated key keeps its last value.
 
-    ``map_from_entries`` raises on repeated keys, so entries whose key occurs
-    again later are dropped first.
+    ``map_from_entries`` raises on repeated keys, so the map is folded one
+    entry at a time instead. The input is referenced once, which keeps the
+    expression tree linear when calls are nested.
     """
-    keys = F.transform(entries, lambda e: e["key"])
-    return F.filter(
-        entries,
-        lambda e, i: ~F.array_contains(
-            F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(0))), e["key"]),
+    empty = F.create_map().cast(f"map<string,{value_type}>")
+    return F.aggregate(
+        entries, empty,
+        lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, v: k != e["key"]),
+                                    F.create_map(e["key"], e["value"])),
     )
 
 
-def map_last_wins(entries: Column) -> Column:
-    return F.map_from_entries(last_wins(entries))
+def last_wins(entries: Column) -> Column:
+    """Entries with repeated keys reduced to their last value (as an entry array)."""
+    return F.map_entries(map_last_wins(entries))
 
 
 def sorted_pairs_text(m: Column, sep: str = ";") -> Column:

@@ -53,34 +53,33 @@ def element_json(raw: Column, variant: Column) -> Column:
     )
 
 
-def axes_array(spec_json: Column) -> Column:
-    """Array of axis structs in document order.
+def with_axes(df, spec_col: str = "spec_json", out: str = "axes"):
+    """Add an array of axis structs in document order, in three cheap projections.
 
     Fields: ``axis`` (name as written), ``axis_pos``, ``key`` (topic key),
     ``raw`` (elements as text, strings unquoted), ``size`` (NULL if the value is
     not a list) and ``stride`` (product of earlier sizes).
     """
-    ptxt = parameters_text(spec_json)
-    keys = F.json_object_keys(ptxt)
-    raw_map = F.from_json(ptxt, "map<string,string>")
-    axes = F.transform(
-        keys,
+    ptxt = parameters_text(F.col(spec_col))
+    df = df.withColumn("_keys", F.json_object_keys(ptxt)) \
+        .withColumn("_raw_map", F.from_json(ptxt, "map<string,string>"))
+    df = df.withColumn("_axes", F.transform(
+        "_keys",
         lambda k, i: F.struct(
             k.alias("axis"),
             i.alias("axis_pos"),
             topic_key(k).alias("key"),
-            F.from_json(F.try_element_at(raw_map, k), "array<string>").alias("raw"),
+            F.from_json(F.try_element_at(F.col("_raw_map"), k), "array<string>").alias("raw"),
         ),
-    )
-    sizes = F.transform(axes, lambda a: F.size(a["raw"]).cast("bigint"))
-    return F.transform(
-        axes,
-        lambda a, i: a.withField("size", F.when(a["raw"].isNotNull(), F.get(sizes, i)))
-        .withField(
-            "stride",
-            F.aggregate(F.slice(sizes, 1, i), F.lit(1).cast("bigint"), lambda acc, s: acc * s),
-        ),
-    )
+    )).drop("_keys", "_raw_map")
+    df = df.withColumn("_sizes", F.transform("_axes", lambda a: F.size(a["raw"]).cast("bigint")))
+    df = df.withColumn(out, F.transform(
+        "_axes",
+        lambda a, i: a.withField("size", F.when(a["raw"].isNotNull(), F.get(F.col("_sizes"), i)))
+        .withField("stride", F.aggregate(F.slice(F.col("_sizes"), 1, i), F.lit(1).cast("bigint"),
+                                         lambda acc, x: acc * x)),
+    ))
+    return df.drop("_axes", "_sizes")
 
 
 def axis_values_json(spec_json: Column, axis: Column, axis_raw: Column) -> Column:
@@ -117,47 +116,70 @@ def depletion_fields(spec_json: Column) -> list[Column]:
     ]
 
 
-def _rule_node(node: Column, ratio: Column, depth: int) -> tuple[Column, Column]:
-    """Value (boolean) and validity of one stop-rule node."""
+# A stop rule is ``{op: [a, b]}``; an operand is a number, the metric name or
+# a nested node. Rules are parsed once per run into flat text columns (root
+# and one nested level under each operand); deeper rules count as invalid.
+RULE_PARTS = ["r_op", "r_a", "r_b", "r_a_op", "r_a_a", "r_a_b", "r_b_op", "r_b_a", "r_b_b"]
+
+
+def _node_parts(node: Column) -> tuple[Column, Column, Column]:
     m = F.from_json(node, "map<string,array<string>>")
-    op = F.get(F.map_keys(m), 0)
-    args = F.get(F.map_values(m), 0)
-    valid = (F.size(m) == 1) & op.isin(RULE_OPS) & (F.size(args) == 2)
-
-    def operand(text: Column) -> tuple[Column, Column]:
-        num = text.try_cast("double")
-        if depth > 0:
-            sub_val, sub_ok = _rule_node(text, ratio, depth - 1)
-            nested = F.when(text.startswith("{"), sub_val.cast("double"))
-            nested_ok = text.startswith("{") & sub_ok
-        else:
-            nested, nested_ok = F.lit(None).cast("double"), F.lit(False)
-        val = (F.when(text == RULE_METRIC, ratio)
-               .when(num.isNotNull(), num)
-               .otherwise(nested))
-        ok = (text == RULE_METRIC) | num.isNotNull() | nested_ok
-        return val, F.coalesce(ok, F.lit(False))
-
-    lv, lok = operand(F.get(args, 0))
-    rv, rok = operand(F.get(args, 1))
-    value = F.when(op == "less-than", lv < rv).when(op == "greater-than", lv > rv)
-    return value, F.coalesce(valid & lok & rok, F.lit(False))
-
-
-# Depth of nested rule nodes the evaluator unrolls. Deeper rules are reported
-# as invalid, like an unknown operator, before any planning happens.
-RULE_DEPTH = 4
-
-
-def rule_valid(rule_json: Column) -> Column:
-    """True when the rule is absent or a well-formed tree of the two operators."""
-    _, ok = _rule_node(rule_json, F.lit(0.0), RULE_DEPTH)
-    return rule_json.isNull() | ok
-
-
-def rule_tripped(rule_json: Column, ratio: Column) -> Column:
-    """Value of the stop rule for a ratio; false without a rule, NULL without a ratio."""
-    value, ok = _rule_node(rule_json, ratio, RULE_DEPTH)
-    return (F.when(rule_json.isNull(), F.lit(False))
+    ok = (F.size(m) == 1) & (F.size(F.get(F.map_values(m), 0)) == 2)
+    op = F.when(ok, F.get(F.map_keys(m), 0))
+    return op, F.when(ok, F.get(F.get(F.map_values(m), 0), 0)), \
+        F.when(ok, F.get(F.get(F.map_values(m), 0), 1))
+
+
+def with_rule_parts(df, rule_col: str = "rule_json"):
+    """Add the flat rule columns ``RULE_PARTS`` and ``rule_ok``."""
+    op, a, b = _node_parts(F.col(rule_col))
+    df = df.withColumn("r_op", op).withColumn("r_a", a).withColumn("r_b", b)
+    for side in ("a", "b"):
+        text = F.col(f"r_{side}")
+        nested = text.startswith("{")
+        sop, sa, sb = _node_parts(text)
+        df = df.withColumn(f"r_{side}_op", F.when(nested, sop)) \
+            .withColumn(f"r_{side}_a", F.when(nested, sa)) \
+            .withColumn(f"r_{side}_b", F.when(nested, sb))
+
+    def leaf_ok(c: Column) -> Column:
+        return F.coalesce((c == RULE_METRIC) | c.try_cast("double").isNotNull(), F.lit(False))
+
+    def node_ok(op_c: Column, a_c: Column, b_c: Column, nested_sides: bool) -> Column:
+        ok = F.coalesce(op_c.isin(RULE_OPS), F.lit(False))
+        for side, c in (("a", a_c), ("b", b_c)):
+            side_ok = leaf_ok(c)
+            if nested_sides:
+                side_ok = side_ok | node_ok(F.col(f"r_{side}_op"), F.col(f"r_{side}_a"),
+                                            F.col(f"r_{side}_b"), False)
+            ok = ok & side_ok
+        return ok
+
+    valid = node_ok(F.col("r_op"), F.col("r_a"), F.col("r_b"), True)
+    return df.withColumn("rule_ok", F.col(rule_col).isNull() | valid)
+
+
+def _leaf(c: Column, ratio: Column) -> Column:
+    return F.when(c == RULE_METRIC, ratio).otherwise(c.try_cast("double"))
+
+
+def _compare(op: Column, left: Column, right: Column) -> Column:
+    return F.when(op == "less-than", left < right).when(op == "greater-than", left > right)
+
+
+def rule_tripped(ratio: Column, rule_col: str = "rule_json") -> Column:
+    """Value of a run's stop rule for a ratio (needs the ``RULE_PARTS`` columns).
+
+    False when the run has no rule, NULL when the ratio is NULL. A nested node
+    used as an operand counts as 1 when true and 0 when false.
+    """
+    def side(s: str) -> Column:
+        text = F.col(f"r_{s}")
+        nested = _compare(F.col(f"r_{s}_op"), _leaf(F.col(f"r_{s}_a"), ratio),
+                          _leaf(F.col(f"r_{s}_b"), ratio))
+        return F.when(text.startswith("{"), nested.cast("double")).otherwise(_leaf(text, ratio))
+
+    value = _compare(F.col("r_op"), side("a"), side("b"))
+    return (F.when(F.col(rule_col).isNull(), F.lit(False))
             .when(ratio.isNull(), F.lit(None).cast("boolean"))
-            .when(ok, value))
+            .when(F.col("rule_ok"), value))

@@ -31,7 +31,7 @@ from sweepstats.functions.text import (
 )
 from sweepstats.operators.joins import broadcast_if_small, first_true, range_join
 from sweepstats.operators.runs import run_windows
-from sweepstats.operators.specs import run_specs, standard_values
+from sweepstats.operators.specs import run_specs, with_standard_values
 
 LINE_KEY = ["log_group", "log_stream", "line_no"]
 STREAM_KEY = ["run_id", "log_group", "log_stream"]
@@ -167,7 +167,7 @@ def decode_topic(topic: Column) -> Column:
         .otherwise(F.lit("foreign")).alias("kind"),
         ident(1).alias("test_id"),
         ident(2).alias("series_id"),
-        F.when(is_test, map_last_wins(entries)).alias("axis_indexes"),
+        F.when(is_test, map_last_wins(entries, "bigint")).alias("axis_indexes"),
     )
 
 
@@ -191,8 +191,10 @@ def run_dimension(executions: DataFrame) -> DataFrame:
     This is the dimension every stream is resolved against; it has one row
     per run and is broadcast when small.
     """
+    from sweepstats.functions.specs import RULE_PARTS
+
     specs = run_specs(executions).select("run_id", "axes", "n", "block", "rule_json",
-                                         "has_standard", "rule_ok")
+                                         "has_standard", "rule_ok", *RULE_PARTS)
     props = executions.select("run_id", stack_name_from_arn("execution_arn").alias("stack_name"))
     props = props.select("run_id", "stack_name", *cluster_fields("stack_name"))
     return specs.join(props, "run_id")
@@ -229,7 +231,7 @@ def resolve_streams(streams: DataFrame, dims: DataFrame) -> DataFrame:
         "values", lambda v: v["index"].isNotNull() & v["raw"].isNotNull())
     seq = F.aggregate("values", F.lit(0).cast("bigint"),
                       lambda acc, v: acc + v["index"] * v["stride"])
-    return j.select(
+    j = j.select(
         *streams.columns,
         F.col("_topic.kind").alias("kind"),
         F.col("_topic.test_id").alias("test_id"),
@@ -237,9 +239,9 @@ def resolve_streams(streams: DataFrame, dims: DataFrame) -> DataFrame:
         "values", resolved.alias("resolved"),
         F.when(resolved, seq).alias("seq"),
         "block", "n", "rule_json", "stack_name",
-        *standard_values(F.col("values")),
         *CLUSTER_COLUMNS,
     )
+    return with_standard_values(j)
 
 
 def _sessions(executions: DataFrame, stack_outputs: DataFrame, log_events: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ from sweepstats.functions.params import params_map
 from sweepstats.functions.specs import (
     STANDARD_AXES,
     THROUGHPUT_AXIS,
-    axes_array,
     axis_by_name,
     axis_values_json,
     depletion_fields,
     depletion_text,
     grid_size,
-    rule_valid,
     skip_rule_text,
+    with_axes,
+    with_rule_parts,
 )
 
 MB = 1048576
@@ -34,7 +34,7 @@ UNBOUNDED_RECORDS = 2147483647
 def run_specs(executions: DataFrame) -> DataFrame:
     """One row per run with its parsed specification.
 
-    Columns: ``axes`` (see ``axes_array``), ``n`` (grid size), ``block``
+    Columns: ``axes`` (see ``with_axes``), ``n`` (grid size), ``block``
     (stride x size of the throughput axis), ``rule_json``/``rule_ok`` (stop
     rule and whether it is well formed), depletion settings, and flags for the
     presence of the throughput axis and of all standard axes.
@@ -42,27 +42,26 @@ def run_specs(executions: DataFrame) -> DataFrame:
     spec = F.col("spec_json")
     df = executions.select(
         "run_id", "spec_json",
-        axes_array(spec).alias("axes"),
         skip_rule_text(spec).alias("rule_json"),
         depletion_text(spec).isNotNull().alias("has_depletion"),
         *depletion_fields(spec),
     )
+    df = with_rule_parts(with_axes(df))
     thr = axis_by_name(F.col("axes"), THROUGHPUT_AXIS)
     names = F.transform("axes", lambda a: a["axis"])
-    return df.select(
+    return df.filter(F.col("axes").isNotNull()).select(
         "*",
         grid_size(F.col("axes")).alias("n"),
         (thr["stride"] * thr["size"]).alias("block"),
         thr.isNotNull().alias("has_throughput"),
         F.forall(F.array(*[F.lit(a) for a in STANDARD_AXES]),
                  lambda a: F.array_contains(names, a)).alias("has_standard"),
-        rule_valid(F.col("rule_json")).alias("rule_ok"),
-    ).filter(F.col("axes").isNotNull())
+    )
 
 
 def scan_test_specs(executions: DataFrame) -> DataFrame:
     """One row per element of each axis list, keeping the document's axis order."""
-    specs = executions.select("run_id", "spec_json", axes_array(F.col("spec_json")).alias("axes"))
+    specs = with_axes(executions.select("run_id", "spec_json"))
     axes = specs.select("run_id", "spec_json", F.explode("axes").alias("a"))
     vals = axes.select(
         "run_id",
@@ -104,19 +103,25 @@ def expand_parameter_grid(executions: DataFrame) -> DataFrame:
     )
 
 
-def standard_values(values: Column) -> list[Column]:
-    """Typed standard parameter columns from an array of (axis, raw) structs."""
-    lookup = map_last_wins(F.transform(values, lambda v: F.struct(
+def with_standard_values(df: DataFrame, values: str = "values") -> DataFrame:
+    """Add typed standard parameter columns from an array of (axis, raw) structs.
+
+    The axis lookup map is projected once and then read ten times.
+    """
+    lookup = map_last_wins(F.transform(F.col(values), lambda v: F.struct(
         v["axis"].alias("key"), v["raw"].alias("value"))))
+    df = df.withColumn("_lookup", lookup)
+    lk = F.col("_lookup")
 
     def num(axis: str) -> Column:
-        return F.try_element_at(lookup, F.lit(axis)).try_cast("bigint")
+        return F.try_element_at(lk, F.lit(axis)).try_cast("bigint")
 
-    cg = F.from_json(F.try_element_at(lookup, F.lit("consumer_groups")),
+    cg = F.from_json(F.try_element_at(lk, F.lit("consumer_groups")),
                      "struct<num_groups:bigint,size:bigint>")
-    cp = F.from_json(F.try_element_at(lookup, F.lit("client_props")),
+    cp = F.from_json(F.try_element_at(lk, F.lit("client_props")),
                      "struct<producer:string,consumer:string>")
-    return [
+    return df.select(
+        "*",
         num("cluster_throughput_mb_per_sec").alias("throughput_mb"),
         num("num_producers").alias("num_producers"),
         cg["num_groups"].alias("num_groups"),
@@ -127,7 +132,7 @@ def standard_values(values: Column) -> list[Column]:
         num("record_size_byte").alias("record_size_byte"),
         num("replication_factor").alias("replication_factor"),
         num("duration_sec").alias("duration_sec"),
-    ]
+    ).drop("_lookup")
 
 
 STANDARD_COLUMNS = [
@@ -183,7 +188,7 @@ def plan_points(executions: DataFrame) -> DataFrame:
     """
     specs = run_specs(executions).filter("has_standard AND rule_ok")
     pts = _grid_points(specs)
-    return workload(pts.select("*", *standard_values(F.col("values"))))
+    return workload(with_standard_values(pts))
 
 
 def build_test_plan(executions: DataFrame) -> DataFrame:
@@ -264,7 +269,7 @@ def expand_local_grid(local_specs: DataFrame) -> DataFrame:
     property set; ``test_id`` counts from 1. The other axes take their first
     value only.
     """
-    specs = local_specs.select("flavor", axes_array(F.col("spec_json")).alias("axes"))
+    specs = with_axes(local_specs.select("flavor", "spec_json")).drop("spec_json")
 
     def ax(name: str) -> Column:
         return axis_by_name(F.col("axes"), name)
