@@ -27,6 +27,7 @@ from sweepstats.functions.text import (
     line_kind,
     metric_name,
     producer_summary_fields,
+    rstrip_ws,
     topic_of_command,
 )
 from sweepstats.operators.joins import broadcast_if_small, first_true, range_join
@@ -544,3 +545,45 @@ def earliest_result_lines(executions: DataFrame, stack_outputs: DataFrame,
     return (lines.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= n)
             .select("run_id", "rank", "log_group", "log_stream", "line_no", "ts", "message"))
+
+
+# --------------------------------------------------------------------------
+# Ingest
+# --------------------------------------------------------------------------
+
+def quarantine_reason(df: DataFrame) -> Column:
+    """Why a raw log row cannot enter the clean table (NULL when it can)."""
+    return first_true(
+        (F.col("log_group").isNull() | (F.col("log_group") == ""), "missing_log_group"),
+        (F.col("log_stream").isNull() | (F.col("log_stream") == ""), "missing_log_stream"),
+        (F.col("ts").isNull(), "missing_ts"),
+        (F.col("line_no").isNull(), "missing_line_no"),
+    )
+
+
+def resolve_log_lines(valid: DataFrame) -> DataFrame:
+    """One row per (log group, stream, line): latest arrival wins, then the larger message.
+
+    The rule is associative, so resolving micro-batches one by one and then
+    resolving their union gives the same table as resolving everything once.
+    """
+    msg = rstrip_ws(F.col("message"))
+    order = F.struct(F.col("ingest_ts"), msg)
+    out = valid.groupBy(*LINE_KEY).agg(
+        F.max_by(F.struct(F.col("ts"), F.col("ingest_ts"), msg.alias("message")), order).alias("r"))
+    return out.select(*LINE_KEY, F.col("r.ts").alias("ts"), F.col("r.ingest_ts").alias("ingest_ts"),
+                      F.col("r.message").alias("message"),
+                      F.to_date(F.col("r.ts")).alias("event_date"))
+
+
+def split_log_rows(log_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantined rows with a ``reason``)."""
+    tagged = log_events.withColumn("reason", quarantine_reason(log_events))
+    return (tagged.filter(F.col("reason").isNull()).drop("reason"),
+            tagged.filter(F.col("reason").isNotNull()))
+
+
+def ingest_log_events(log_events: DataFrame) -> DataFrame:
+    """Clean log table: repeats removed, line endings trimmed, invalid rows left out."""
+    valid, _ = split_log_rows(log_events)
+    return resolve_log_lines(valid)

@@ -24,17 +24,20 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it. It must be
-    set by whoever runs the job (on a cluster: a shared file system path).
+    Jobs that cut lineage or keep streaming state write below it. On a
+    cluster it must be set by whoever runs the job (a shared file system
+    path). Only a local-mode session without one gets a fresh temporary
+    folder, as in tests.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that keep state or cut lineage"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "before running jobs that keep state or cut lineage")
+        root = tempfile.mkdtemp(prefix="sweepstats-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 

@@ -7,6 +7,8 @@ Catalyst can prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sweepstats.schemas import TABLES
@@ -23,11 +25,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one input table (new files are new data)."""
+    """Streaming read of one input table (new files are new data).
+
+    A table is normally a folder of Parquet files; a table stored as a single
+    local file is streamed from its folder with a file-name filter.
+    """
+    path = table_path(root, name)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)) \
+            .parquet(os.path.dirname(path) or ".")
+    return reader.parquet(path)
 
 
 class Tables:
