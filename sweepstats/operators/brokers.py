@@ -189,7 +189,7 @@ def depletion_phases(executions: DataFrame, jobs: DataFrame) -> DataFrame:
     runs = executions.select("run_id", stack_name_from_arn("execution_arn").alias("cluster_name"),
                              *depletion_fields(F.col("spec_json")))
     return ph.select("run_id", "test_id", "c", k_end.alias("k_end")) \
-        .join(broadcast_if_small(runs), "run_id", "left") \
+        .join(broadcast_if_small(runs, basis=executions), "run_id", "left") \
         .withColumn("phase_end", _poll_ts(F.col("c"), F.col("k_end")))
 
 
@@ -211,14 +211,14 @@ def throughput_probe(executions: DataFrame, jobs: DataFrame, broker_metrics: Dat
     samples = resolve_samples(broker_metrics)
     bytes_in = samples.filter(F.col("metric") == "BytesInPerSec") \
         .select("cluster_name", "broker_id", "ts", "value")
-    hits = range_join(bytes_in, phases, ["cluster_name"], "ts", "c", "phase_end")
+    hits = range_join(bytes_in, phases, ["cluster_name"], "ts", "c", "phase_end", basis=jobs)
     off = (F.unix_micros("ts") - F.unix_micros("c")) / 1_000_000.0
     hits = hits.withColumn("k", F.explode(_polls_for(off))).filter(F.col("k") <= F.col("k_end"))
     per_broker = hits.groupBy("run_id", "test_id", "k", "broker_id").agg(F.max("value").alias("bmax"))
     mb = per_broker.groupBy("run_id", "test_id", "k").agg((F.sum("bmax") / MB).alias("cluster_mb"))
 
     skew = broker_skew(broker_minute_stats(samples)).select("cluster_name", "minute", "in_skew")
-    shits = range_join(skew, phases, ["cluster_name"], "minute", "c", "phase_end")
+    shits = range_join(skew, phases, ["cluster_name"], "minute", "c", "phase_end", basis=jobs)
     soff = (F.unix_micros("minute") - F.unix_micros("c")) / 1_000_000.0
     shits = shits.withColumn("k", F.explode(_polls_for(soff))).filter(F.col("k") <= F.col("k_end"))
     sk = shits.groupBy("run_id", "test_id", "k").agg(F.max("in_skew").alias("max_skew"))
@@ -249,7 +249,7 @@ def throughput_probe(executions: DataFrame, jobs: DataFrame, broker_metrics: Dat
 def detect_depletion(executions: DataFrame, probes: DataFrame) -> DataFrame:
     """Outcome per depletion phase: above upper, then below lower, before any job ended."""
     settings = executions.select("run_id", *depletion_fields(F.col("spec_json")))
-    p = probes.join(broadcast_if_small(settings), "run_id", "left")
+    p = probes.join(broadcast_if_small(settings, basis=executions), "run_id", "left")
     phase = Window.partitionBy("run_id", "test_id")
     mb = F.col("cluster_mb")
     p = p.withColumn("fail_k", F.min(F.when(F.col("ended_jobs") > 0, F.col("k"))).over(phase)) \
@@ -287,7 +287,7 @@ def depletion_run_outcomes(executions: DataFrame, outcomes: DataFrame) -> DataFr
     from sweepstats.functions.names import cluster_fields
 
     names = names.select("run_id", cluster_fields("stack")[0])
-    j = outcomes.join(broadcast_if_small(names), "run_id", "left")
+    j = outcomes.join(broadcast_if_small(names, basis=executions), "run_id", "left")
     return j.groupBy("cluster_name").agg(
         F.count(F.lit(1)).alias("phases"),
         F.count_if(F.col("outcome") == "SUCCEEDED").alias("succeeded"),

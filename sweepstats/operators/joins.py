@@ -23,25 +23,33 @@ def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only for a side proven to be small; otherwise a plain join."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       basis: DataFrame | None = None) -> DataFrame:
+    """Broadcast hint only for a side proven to be small; otherwise a plain join.
+
+    ``basis`` is a table with at least as many rows as ``df`` (the table a
+    one-row-per-run dimension is derived from, say). Counting it reads only
+    Parquet footers, where counting ``df`` would run its whole lineage.
+    """
+    return F.broadcast(df) if is_small(df if basis is None else basis, max_rows) else df
 
 
 def range_join(facts: DataFrame, ranges: DataFrame, keys: list[str], ts: str,
                lo: str, hi: str, max_rows: int = MAX_BROADCAST_ROWS,
-               bucket_seconds: int = 3600, how: str = "inner") -> DataFrame:
+               bucket_seconds: int = 3600, how: str = "inner",
+               basis: DataFrame | None = None) -> DataFrame:
     """Join each fact row to every range row with equal keys and lo <= ts <= hi.
 
     ``hi`` may be NULL for an open range. The range side is broadcast when it
-    is small. Otherwise both sides are keyed by (keys, time bucket): each range
+    is small (``basis`` as in ``broadcast_if_small``). Otherwise both sides
+    are keyed by (keys, time bucket): each range
     is exploded over the buckets it covers, so no single key (such as one log
     group shared by many runs) lands in one task.
     """
     fact_cols = facts.columns
     cond_keys = [facts[k] == ranges[k] for k in keys]
     in_range = (facts[ts] >= ranges[lo]) & (ranges[hi].isNull() | (facts[ts] <= ranges[hi]))
-    if is_small(ranges, max_rows):
+    if is_small(ranges if basis is None else basis, max_rows):
         cond = reduce(lambda a, b: a & b, cond_keys + [in_range])
         joined = facts.join(F.broadcast(ranges), cond, how)
         return joined.select(*[facts[c] for c in fact_cols],

@@ -65,7 +65,7 @@ def scan_log_events(executions: DataFrame, stack_outputs: DataFrame,
     """Lines of each run: its log group within its whole-second time range."""
     windows = run_windows(executions, stack_outputs)
     lines = log_events.select("log_group", "log_stream", "line_no", "ts", "message")
-    joined = range_join(lines, windows, ["log_group"], "ts", "lo", "hi")
+    joined = range_join(lines, windows, ["log_group"], "ts", "lo", "hi", basis=executions)
     return (joined.select("run_id", "log_group", "log_stream", "line_no", "ts", "message")
             .dropDuplicates(["run_id", *LINE_KEY]))
 
@@ -78,7 +78,7 @@ def run_result_lines(executions: DataFrame, stack_outputs: DataFrame,
                                kind.alias("line_kind"))
              .filter(F.col("line_kind").isNotNull()))
     windows = run_windows(executions, stack_outputs)
-    joined = range_join(lines, windows, ["log_group"], "ts", "lo", "hi")
+    joined = range_join(lines, windows, ["log_group"], "ts", "lo", "hi", basis=executions)
     return joined.select("run_id", "log_group", "log_stream", "line_no", "ts", "message", "line_kind")
 
 
@@ -186,16 +186,18 @@ def decode_topic_indexes(log_events: DataFrame) -> DataFrame:
                         d["axis_indexes"].alias("axis_indexes"))
 
 
-def run_dimension(executions: DataFrame) -> DataFrame:
+def run_dimension(executions: DataFrame, specs: DataFrame | None = None) -> DataFrame:
     """Per run: parsed specification, stack name and cluster properties.
 
     This is the dimension every stream is resolved against; it has one row
-    per run and is broadcast when small.
+    per run and is broadcast when small. ``specs`` reuses an already built
+    ``run_specs`` table, so a query parses each specification once.
     """
     from sweepstats.functions.specs import RULE_PARTS
 
-    specs = run_specs(executions).select("run_id", "axes", "n", "block", "rule_json",
-                                         "has_standard", "rule_ok", *RULE_PARTS)
+    specs = run_specs(executions) if specs is None else specs
+    specs = specs.select("run_id", "axes", "n", "block", "rule_json", "has_standard", "rule_ok",
+                         *RULE_PARTS)
     props = executions.select("run_id", stack_name_from_arn("execution_arn").alias("stack_name"))
     props = props.select("run_id", "stack_name", *cluster_fields("stack_name"))
     return specs.join(props, "run_id")
@@ -216,7 +218,8 @@ CLUSTER_COLUMNS = ["cluster_name", "cluster_id", "num_brokers", "broker_type",
                    "provisioned_throughput"]
 
 
-def resolve_streams(streams: DataFrame, dims: DataFrame) -> DataFrame:
+def resolve_streams(streams: DataFrame, dims: DataFrame,
+                    basis: DataFrame | None = None) -> DataFrame:
     """Attach decoded ids, axis values, standard parameters and cluster columns.
 
     ``streams`` needs ``run_id`` and ``command``. Adds ``kind``, ``test_id``,
@@ -225,7 +228,7 @@ def resolve_streams(streams: DataFrame, dims: DataFrame) -> DataFrame:
     """
     d = decode_topic(topic_of_command(F.col("command")))
     s = streams.select("*", d.alias("_topic"))
-    j = s.join(broadcast_if_small(dims), "run_id")
+    j = s.join(broadcast_if_small(dims, basis=basis), "run_id")
     vals = resolve_values(F.col("axes"), F.col("_topic.axis_indexes"))
     j = j.select("*", vals.alias("values"))
     resolved = (F.col("_topic.kind") == "test") & F.forall(
@@ -251,11 +254,11 @@ def _sessions(executions: DataFrame, stack_outputs: DataFrame, log_events: DataF
 
 
 def resolved_sessions(executions: DataFrame, stack_outputs: DataFrame,
-                      log_events: DataFrame) -> DataFrame:
+                      log_events: DataFrame, specs: DataFrame | None = None) -> DataFrame:
     """Sessionized streams with their resolved test parameters (all streams)."""
     feats = _sessions(executions, stack_outputs, log_events)
     valid = feats.filter(F.col("role").isNotNull() & F.col("has_later"))
-    return resolve_streams(valid, run_dimension(executions))
+    return resolve_streams(valid, run_dimension(executions, specs), executions)
 
 
 RESOLVED_COLUMNS = [
@@ -345,7 +348,7 @@ def extraction_rejects(executions: DataFrame, stack_outputs: DataFrame,
                        log_events: DataFrame) -> DataFrame:
     """Every stream with result lines but no per-job result, with the first reason."""
     feats = _sessions(executions, stack_outputs, log_events)
-    res = resolve_streams(feats, run_dimension(executions))
+    res = resolve_streams(feats, run_dimension(executions), executions)
     summary_ok = F.col("summary").rlike(PRODUCER_SUMMARY)
     have_all = None
     for m in CONSUMER_METRICS:
@@ -397,8 +400,8 @@ def producer_stream_results(executions: DataFrame, stack_outputs: DataFrame,
         & F.col("command").rlike(r"--topic test-id-\d+--throughput-series-id-\d+--")
         & F.col("summary").isNotNull())
     runs = run_windows(executions, stack_outputs, whole_seconds=False)
-    matched = range_join(heads, runs, ["log_group"], "start_ts", "lo", "hi")
-    res = resolve_streams(matched.drop("lo", "hi"), run_dimension(executions))
+    matched = range_join(heads, runs, ["log_group"], "start_ts", "lo", "hi", basis=executions)
+    res = resolve_streams(matched.drop("lo", "hi"), run_dimension(executions), executions)
     return (res.filter(F.col("resolved"))
             .select("*", *producer_summary_fields(F.col("summary"))))
 

@@ -30,7 +30,7 @@ def resolve_runs(executions: DataFrame, stack_outputs: DataFrame, as_of) -> Data
         "run_id", "execution_arn", "status", "start_ts", "stop_ts",
         stack_name_from_arn("execution_arn").alias("stack_name"),
     )
-    groups = broadcast_if_small(log_group_outputs(stack_outputs))
+    groups = broadcast_if_small(log_group_outputs(stack_outputs), basis=stack_outputs)
     return (runs.join(groups, "stack_name", "left")
             .select("run_id", "execution_arn", "status", "start_ts",
                     F.coalesce("stop_ts", F.lit(as_of).cast("timestamp")).alias("effective_stop_ts"),
@@ -45,7 +45,7 @@ def run_windows(executions: DataFrame, stack_outputs: DataFrame,
     With ``whole_seconds`` both bounds are cut to whole seconds (the log
     service's resolution). A NULL ``hi`` is an open range (still running).
     """
-    groups = broadcast_if_small(log_group_outputs(stack_outputs))
+    groups = broadcast_if_small(log_group_outputs(stack_outputs), basis=stack_outputs)
     runs = (executions.filter(F.col("execution_arn").isNotNull())
             .select("run_id", "start_ts", "stop_ts",
                     stack_name_from_arn("execution_arn").alias("stack_name")))

@@ -179,15 +179,15 @@ PLAN_COLUMNS = [
 ]
 
 
-def plan_points(executions: DataFrame) -> DataFrame:
+def plan_points(executions: DataFrame, specs: DataFrame | None = None) -> DataFrame:
     """Grid points of runs whose specification can be planned, with all columns.
 
     A run is planned when its specification has the eight standard axes and
     its stop rule is absent or well formed; other runs are rejected before
     any test would start.
     """
-    specs = run_specs(executions).filter("has_standard AND rule_ok")
-    pts = _grid_points(specs)
+    specs = run_specs(executions) if specs is None else specs
+    pts = _grid_points(specs.filter("has_standard AND rule_ok"))
     return workload(with_standard_values(pts))
 
 

@@ -4,135 +4,209 @@ The cloud harness decides after every test whether the rest of a throughput
 series is skipped. Here the decisions for every test of every run are one set
 of joins plus windows partitioned by (run, series) -- a series is at most the
 length of its throughput axis, so no window partition grows with the data.
+
+``Sweep`` builds each intermediate table once and hands the same DataFrame to
+every consumer. The two tables every decision reads -- one row per job stream
+and one row per test -- are persisted (memory, spilling to disk), so the log
+table is scanned once for result lines and once for envelopes, not once per
+branch of the decision plan. Lost blocks are recomputed from lineage.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sweepstats.functions.names import cluster_fields, stack_name_from_arn
 from sweepstats.functions.specs import RULE_PARTS, rule_tripped
 from sweepstats.operators.joins import broadcast_if_small
 from sweepstats.operators.logs import filter_producer_envelopes, resolved_sessions
 from sweepstats.operators.runs import broker_labels, log_group_outputs
 from sweepstats.operators.specs import plan_points, run_specs
-from sweepstats.functions.names import stack_name_from_arn
-
-
-def test_producer_counts(executions: DataFrame, stack_outputs: DataFrame, jobs: DataFrame,
-                         log_events: DataFrame) -> DataFrame:
-    """Per performance test: the largest resolved producer count and throughput."""
-    res = resolved_sessions(executions, stack_outputs, log_events) \
-        .filter(F.col("kind") == "test") \
-        .select("run_id", "log_stream", "num_producers", "throughput_mb", "seq")
-    tests = (jobs.filter(F.col("job_kind") == "performance")
-             .select("run_id", "test_id", "log_stream").filter(F.col("log_stream").isNotNull()))
-    counts = (tests.join(res, ["run_id", "log_stream"])
-              .groupBy("run_id", "test_id")
-              .agg(F.max("num_producers").alias("num_producers"),
-                   F.max("throughput_mb").alias("throughput_mb"),
-                   F.max("seq").alias("seq")))
-    return counts.filter(F.col("num_producers").isNotNull())
-
-
-def _producer_jobs(executions: DataFrame, stack_outputs: DataFrame, jobs: DataFrame,
-                   counts: DataFrame) -> DataFrame:
-    """First-attempt producer jobs of each test, with their run's log group."""
-    perf = jobs.filter((F.col("job_kind") == "performance") & (F.col("attempt") == 0)
-                       & F.col("log_stream").isNotNull())
-    pj = (perf.join(counts.select("run_id", "test_id", "num_producers"), ["run_id", "test_id"])
-          .filter(F.col("array_index") < F.col("num_producers")))
-    groups = broadcast_if_small(log_group_outputs(stack_outputs))
-    runs = (executions.select("run_id", stack_name_from_arn("execution_arn").alias("stack_name"))
-            .join(groups, "stack_name").select("run_id", "log_group"))
-    return pj.join(broadcast_if_small(runs), "run_id") \
-        .select("run_id", "test_id", "array_index", "log_group", "log_stream")
-
-
-def producer_log_events(executions: DataFrame, stack_outputs: DataFrame, jobs: DataFrame,
-                        log_events: DataFrame) -> DataFrame:
-    """Log lines of each test's first-attempt producer jobs.
-
-    The join to the log table is a shuffle join on (log group, stream); a
-    stream holding a large share of lines is split by adaptive skew handling.
-    """
-    counts = test_producer_counts(executions, stack_outputs, jobs, log_events)
-    pj = _producer_jobs(executions, stack_outputs, jobs, counts)
-    lines = log_events.select("log_group", "log_stream", "line_no", "ts", "message")
-    return (lines.join(pj, ["log_group", "log_stream"])
-            .select("run_id", "test_id", "array_index", "log_group", "log_stream",
-                    "line_no", "ts", "message")
-            .dropDuplicates(["run_id", "test_id", "log_group", "log_stream", "line_no"]))
-
-
-def producer_test_totals(executions: DataFrame, stack_outputs: DataFrame, jobs: DataFrame,
-                         log_events: DataFrame) -> DataFrame:
-    """Per test: envelope count, error count, and sum and minimum of producer MB/s.
-
-    Envelopes are filtered out of the log table first (a handful per stream),
-    so only they meet the job table.
-    """
-    counts = test_producer_counts(executions, stack_outputs, jobs, log_events)
-    pj = _producer_jobs(executions, stack_outputs, jobs, counts)
-    env = filter_producer_envelopes(log_events)
-    per_test = (env.join(pj, ["log_group", "log_stream"])
-                .dropDuplicates(["run_id", "test_id", "log_group", "log_stream", "line_no"])
-                .groupBy("run_id", "test_id")
-                .agg(F.count(F.lit(1)).alias("num_envelopes"),
-                     F.sum("error_count").alias("error_count_sum"),
-                     F.sum("mb_per_sec").alias("mb_sec_sum"),
-                     F.min("mb_per_sec").alias("mb_sec_min")))
-    out = counts.join(per_test, ["run_id", "test_id"], "left")
-    n_env = F.coalesce(F.col("num_envelopes"), F.lit(0)).cast("bigint")
-    return out.select(
-        "run_id", "test_id", "throughput_mb", "num_producers",
-        n_env.alias("num_envelopes"),
-        F.col("error_count_sum").cast("bigint").alias("error_count_sum"),
-        "mb_sec_sum", "mb_sec_min",
-        (n_env >= F.col("num_producers")).alias("is_complete"),
-        "seq",
-    )
-
-
-def flag_saturated_tests(executions: DataFrame, stack_outputs: DataFrame, jobs: DataFrame,
-                         log_events: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Apply each run's stop rule to total producer MB/s over requested throughput."""
-    if totals is None:
-        totals = producer_test_totals(executions, stack_outputs, jobs, log_events)
-    rules = run_specs(executions).select("run_id", "rule_json", "rule_ok", *RULE_PARTS)
-    t = totals.join(broadcast_if_small(rules), "run_id", "left")
-    ratio = F.when(F.col("is_complete") & (F.col("throughput_mb") > 0),
-                   F.try_divide(F.col("mb_sec_sum"), F.col("throughput_mb").cast("double")))
-    t = t.withColumn("ratio", ratio)
-    return t.select("run_id", "test_id", "throughput_mb", "ratio", "seq",
-                    rule_tripped(F.col("ratio")).alias("tripped"))
-
-
-def saturation_cutoff(executions: DataFrame, stack_outputs: DataFrame, jobs: DataFrame,
-                      log_events: DataFrame, flags: DataFrame | None = None) -> DataFrame:
-    """Mark each planned test executed or skipped after the first trip in its series."""
-    if flags is None:
-        flags = flag_saturated_tests(executions, stack_outputs, jobs, log_events)
-    plan = plan_points(executions).select("run_id", "seq", "series", "throughput_mb", "block", "n")
-    per_seq = (flags.filter(F.col("seq").isNotNull())
-               .groupBy("run_id", "seq").agg(F.max("tripped").alias("tripped")))
-    p = plan.join(per_seq, ["run_id", "seq"], "left")
-    series = Window.partitionBy("run_id", "series")
-    before = series.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    tripped_before = F.coalesce(F.bool_or(F.col("tripped")).over(before), F.lit(False))
-    p = p.withColumn("executed", ~tripped_before)
-    p = p.withColumn("first_trip_seq", F.min(F.when(F.col("tripped"), F.col("seq"))).over(series))
-    good = (F.col("executed") & (F.col("tripped") == F.lit(False))
-            & (F.col("first_trip_seq").isNull() | (F.col("seq") < F.col("first_trip_seq"))))
-    p = p.withColumn("last_good_mb", F.max(F.when(good, F.col("throughput_mb"))).over(series))
-    return p.select("run_id", "seq", "series", "throughput_mb", "tripped", "executed",
-                    "first_trip_seq", "last_good_mb", "block", "n")
-
 
+TEST_KEY = ["run_id", "test_id"]
 CUTOFF_COLUMNS = ["run_id", "seq", "series", "throughput_mb", "tripped", "executed",
                   "first_trip_seq", "last_good_mb"]
 
 
+class Sweep:
+    """The sweep tables of a set of runs, each built once."""
+
+    def __init__(self, executions: DataFrame, stack_outputs: DataFrame, jobs: DataFrame,
+                 log_events: DataFrame):
+        self.executions = executions
+        self.stack_outputs = stack_outputs
+        self.jobs = jobs
+        self.log_events = log_events
+
+    @cached_property
+    def specs(self) -> DataFrame:
+        return run_specs(self.executions)
+
+    @cached_property
+    def plan(self) -> DataFrame:
+        return plan_points(self.executions, self.specs).select(
+            "run_id", "seq", "series", "throughput_mb", "block", "n")
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """Resolved test streams: one row per run and job stream."""
+        res = resolved_sessions(self.executions, self.stack_outputs, self.log_events, self.specs)
+        # One row per job stream, read by every decision table: keep it
+        # instead of scanning the log table once per consumer.
+        return res.filter(F.col("kind") == "test").select(
+            "run_id", "log_stream", "num_producers", "throughput_mb", "seq") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Per performance test: largest resolved producer count, throughput and grid position."""
+        tests = (self.jobs.filter(F.col("job_kind") == "performance")
+                 .select("run_id", "test_id", "log_stream").filter(F.col("log_stream").isNotNull()))
+        counts = (tests.join(self.resolved, ["run_id", "log_stream"])
+                  .groupBy(*TEST_KEY)
+                  .agg(F.max("num_producers").alias("num_producers"),
+                       F.max("throughput_mb").alias("throughput_mb"),
+                       F.max("seq").alias("seq")))
+        return counts.filter(F.col("num_producers").isNotNull())
+
+    @cached_property
+    def producer_jobs(self) -> DataFrame:
+        """First-attempt producer jobs of each test, with their run's log group."""
+        perf = self.jobs.filter((F.col("job_kind") == "performance") & (F.col("attempt") == 0)
+                                & F.col("log_stream").isNotNull())
+        pj = (perf.join(self.counts.select("run_id", "test_id", "num_producers"), TEST_KEY)
+              .filter(F.col("array_index") < F.col("num_producers")))
+        groups = broadcast_if_small(log_group_outputs(self.stack_outputs), basis=self.stack_outputs)
+        runs = (self.executions.select("run_id",
+                                       stack_name_from_arn("execution_arn").alias("stack_name"))
+                .join(groups, "stack_name").select("run_id", "log_group"))
+        return pj.join(broadcast_if_small(runs, basis=self.executions), "run_id") \
+            .select("run_id", "test_id", "array_index", "log_group", "log_stream")
+
+    def producer_log_events(self) -> DataFrame:
+        """Log lines of each test's first-attempt producer jobs.
+
+        A shuffle join on (log group, stream); a stream holding a large share
+        of the lines is split by adaptive skew-join handling.
+        """
+        lines = self.log_events.select("log_group", "log_stream", "line_no", "ts", "message")
+        return (lines.join(self.producer_jobs, ["log_group", "log_stream"])
+                .select("run_id", "test_id", "array_index", "log_group", "log_stream",
+                        "line_no", "ts", "message")
+                .dropDuplicates(["run_id", "test_id", "log_group", "log_stream", "line_no"]))
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Per test: envelope count, error count, and sum and minimum of producer MB/s.
+
+        Envelopes are filtered out of the log table first (one per producer
+        stream), so only they meet the job table.
+        """
+        env = filter_producer_envelopes(self.log_events)
+        per_test = (env.join(self.producer_jobs, ["log_group", "log_stream"])
+                    .dropDuplicates(["run_id", "test_id", "log_group", "log_stream", "line_no"])
+                    .groupBy(*TEST_KEY)
+                    .agg(F.count(F.lit(1)).alias("num_envelopes"),
+                         F.sum("error_count").alias("error_count_sum"),
+                         F.sum("mb_per_sec").alias("mb_sec_sum"),
+                         F.min("mb_per_sec").alias("mb_sec_min")))
+        out = self.counts.join(per_test, TEST_KEY, "left")
+        n_env = F.coalesce(F.col("num_envelopes"), F.lit(0)).cast("bigint")
+        return out.select(
+            "run_id", "test_id", "throughput_mb", "num_producers",
+            n_env.alias("num_envelopes"),
+            F.col("error_count_sum").cast("bigint").alias("error_count_sum"),
+            "mb_sec_sum", "mb_sec_min",
+            (n_env >= F.col("num_producers")).alias("is_complete"),
+            "seq",
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        """Each run's stop rule applied to total producer MB/s over requested throughput."""
+        rules = self.specs.select("run_id", "rule_json", "rule_ok", *RULE_PARTS)
+        t = self.totals.join(broadcast_if_small(rules, basis=self.executions), "run_id", "left")
+        ratio = F.when(F.col("is_complete") & (F.col("throughput_mb") > 0),
+                       F.try_divide(F.col("mb_sec_sum"), F.col("throughput_mb").cast("double")))
+        t = t.withColumn("ratio", ratio)
+        return t.select("run_id", "test_id", "throughput_mb", "ratio", "seq",
+                        rule_tripped(F.col("ratio")).alias("tripped"))
+
+    @cached_property
+    def cutoff(self) -> DataFrame:
+        """Each planned test marked executed or skipped after the first trip in its series."""
+        per_seq = (self.flags.filter(F.col("seq").isNotNull())
+                   .groupBy("run_id", "seq").agg(F.max("tripped").alias("tripped")))
+        p = self.plan.join(per_seq, ["run_id", "seq"], "left")
+        series = Window.partitionBy("run_id", "series")
+        before = series.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        tripped_before = F.coalesce(F.bool_or(F.col("tripped")).over(before), F.lit(False))
+        p = p.withColumn("executed", ~tripped_before)
+        p = p.withColumn("first_trip_seq",
+                         F.min(F.when(F.col("tripped"), F.col("seq"))).over(series))
+        good = (F.col("executed") & (F.col("tripped") == F.lit(False))
+                & (F.col("first_trip_seq").isNull() | (F.col("seq") < F.col("first_trip_seq"))))
+        p = p.withColumn("last_good_mb", F.max(F.when(good, F.col("throughput_mb"))).over(series))
+        return p.select(*CUTOFF_COLUMNS, "block", "n")
+
+    def successors(self) -> DataFrame:
+        return test_successors(self.cutoff)
+
+    def decisions(self) -> DataFrame:
+        """Every planned test with its envelope totals, stop-rule ratio and decision."""
+        matched = (self.totals.filter(F.col("seq").isNotNull())
+                   .join(self.flags.select("run_id", "test_id", "ratio"), TEST_KEY)
+                   .groupBy("run_id", "seq")
+                   .agg(F.max_by(F.struct("test_id", "num_envelopes", "mb_sec_sum", "is_complete",
+                                          "ratio"), "test_id").alias("t")))
+        out = (self.cutoff.join(matched, ["run_id", "seq"], "left")
+               .join(self.successors(), ["run_id", "seq"], "left"))
+        return out.select(
+            "run_id", "seq", "series", "throughput_mb",
+            F.col("t.test_id").alias("test_id"), F.col("t.num_envelopes").alias("num_envelopes"),
+            F.col("t.mb_sec_sum").alias("mb_sec_sum"), F.col("t.is_complete").alias("is_complete"),
+            F.col("t.ratio").alias("ratio"), "tripped", "executed",
+            F.when(F.col("executed"), F.col("next_seq")).alias("next_seq"),
+        )
+
+    @cached_property
+    def series_summary(self) -> DataFrame:
+        """Per run and series: planned, executed and skipped tests, trip and last good MB/s."""
+        agg = self.cutoff.groupBy("run_id", "series").agg(
+            F.count(F.lit(1)).alias("planned"),
+            F.count_if(F.col("executed")).alias("executed"),
+            F.max_by(F.col("throughput_mb"),
+                     F.when(F.col("seq") == F.col("first_trip_seq"), F.col("seq"))).alias("trip_mb"),
+            F.max("last_good_mb").alias("last_good_mb"),
+        )
+        props = self.executions.select("run_id",
+                                       stack_name_from_arn("execution_arn").alias("s"))
+        props = props.select("run_id", cluster_fields("s")[0])
+        return agg.join(broadcast_if_small(props, basis=self.executions), "run_id", "left").select(
+            "run_id", "series", "cluster_name", "planned",
+            F.col("executed").cast("bigint").alias("executed"),
+            (F.col("planned") - F.col("executed")).alias("skipped"),
+            "trip_mb", "last_good_mb")
+
+    def cluster_comparison(self) -> DataFrame:
+        """Per cluster: size rank, highest sustained and lowest tripping throughput."""
+        labels = broker_labels(self.executions).select("run_id", "brokers", "size_rank")
+        s = self.series_summary.filter(F.col("cluster_name").isNotNull()).join(
+            broadcast_if_small(labels, basis=self.executions), "run_id", "left")
+        return s.groupBy("cluster_name").agg(
+            F.max("brokers").alias("brokers"),
+            F.max("size_rank").alias("size_rank"),
+            F.max("last_good_mb").alias("max_sustained_mb"),
+            F.min("trip_mb").alias("min_trip_mb"),
+            F.count_distinct("run_id").alias("num_runs"),
+            F.count(F.lit(1)).alias("num_series"),
+        )
+
+
 def test_successors(cutoff: DataFrame) -> DataFrame:
     """For each executed test, the plan position the sweep goes to next."""
     ex = cutoff.filter(F.col("executed"))
@@ -147,60 +221,3 @@ def test_successors(cutoff: DataFrame) -> DataFrame:
         .when(F.col("tripped") == F.lit(True), F.lit("next_series"))
         .otherwise(F.lit("next_point")).alias("next_reason"),
     )
-
-
-def sweep_stop_decisions(executions: DataFrame, stack_outputs: DataFrame, jobs: DataFrame,
-                         log_events: DataFrame) -> DataFrame:
-    """Every planned test with its envelope totals, stop-rule ratio and decision."""
-    totals = producer_test_totals(executions, stack_outputs, jobs, log_events)
-    flags = flag_saturated_tests(executions, stack_outputs, jobs, log_events, totals=totals)
-    cutoff = saturation_cutoff(executions, stack_outputs, jobs, log_events, flags=flags)
-    succ = test_successors(cutoff)
-    matched = (totals.filter(F.col("seq").isNotNull())
-               .join(flags.select("run_id", "test_id", "ratio"), ["run_id", "test_id"])
-               .groupBy("run_id", "seq")
-               .agg(F.max_by(F.struct("test_id", "num_envelopes", "mb_sec_sum", "is_complete",
-                                      "ratio"), "test_id").alias("t")))
-    out = cutoff.join(matched, ["run_id", "seq"], "left").join(succ, ["run_id", "seq"], "left")
-    return out.select(
-        "run_id", "seq", "series", "throughput_mb",
-        F.col("t.test_id").alias("test_id"), F.col("t.num_envelopes").alias("num_envelopes"),
-        F.col("t.mb_sec_sum").alias("mb_sec_sum"), F.col("t.is_complete").alias("is_complete"),
-        F.col("t.ratio").alias("ratio"), "tripped", "executed",
-        F.when(F.col("executed"), F.col("next_seq")).alias("next_seq"),
-    )
-
-
-def series_saturation_summary(executions: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Per run and series: planned, executed and skipped tests, trip and last good MB/s."""
-    agg = cutoff.groupBy("run_id", "series").agg(
-        F.count(F.lit(1)).alias("planned"),
-        F.count_if(F.col("executed")).alias("executed"),
-        F.max_by(F.col("throughput_mb"),
-                 F.when(F.col("seq") == F.col("first_trip_seq"), F.col("seq"))).alias("trip_mb"),
-        F.max("last_good_mb").alias("last_good_mb"),
-    )
-    props = executions.select("run_id", stack_name_from_arn("execution_arn").alias("s"))
-    from sweepstats.functions.names import cluster_fields
-
-    props = props.select("run_id", cluster_fields("s")[0])
-    return agg.join(broadcast_if_small(props), "run_id", "left").select(
-        "run_id", "series", "cluster_name", "planned",
-        F.col("executed").cast("bigint").alias("executed"),
-        (F.col("planned") - F.col("executed")).alias("skipped"),
-        "trip_mb", "last_good_mb")
-
-
-def cluster_size_comparison(executions: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per cluster: size rank, highest sustained and lowest tripping throughput."""
-    labels = broker_labels(executions).select("run_id", "brokers", "size_rank")
-    s = summary.filter(F.col("cluster_name").isNotNull()).join(
-        broadcast_if_small(labels), "run_id", "left")
-    return s.groupBy("cluster_name").agg(
-        F.max("brokers").alias("brokers"),
-        F.max("size_rank").alias("size_rank"),
-        F.max("last_good_mb").alias("max_sustained_mb"),
-        F.min("trip_mb").alias("min_trip_mb"),
-        F.count_distinct("run_id").alias("num_runs"),
-        F.count(F.lit(1)).alias("num_series"),
-    )

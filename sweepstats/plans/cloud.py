@@ -224,47 +224,38 @@ def facet_labels(spark: SparkSession, root: str) -> DataFrame:
 
 # -- sweep decisions --------------------------------------------------------
 
-def producer_log_events(spark: SparkSession, root: str) -> DataFrame:
+def _sweep(spark: SparkSession, root: str) -> sweep.Sweep:
     t = _t(spark, root)
-    return sweep.producer_log_events(t.executions, t.stack_outputs, t.jobs, t.log_events)
+    return sweep.Sweep(t.executions, t.stack_outputs, t.jobs, t.log_events)
+
+
+def producer_log_events(spark: SparkSession, root: str) -> DataFrame:
+    return _sweep(spark, root).producer_log_events()
 
 
 def producer_test_totals(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return sweep.producer_test_totals(t.executions, t.stack_outputs, t.jobs, t.log_events).drop("seq")
+    return _sweep(spark, root).totals.drop("seq")
 
 
 def flag_saturated_tests(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return sweep.flag_saturated_tests(t.executions, t.stack_outputs, t.jobs, t.log_events) \
-        .select("run_id", "test_id", "throughput_mb", "ratio", "tripped")
+    return _sweep(spark, root).flags.select("run_id", "test_id", "throughput_mb", "ratio", "tripped")
 
 
 def saturation_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return sweep.saturation_cutoff(t.executions, t.stack_outputs, t.jobs, t.log_events) \
-        .select(*sweep.CUTOFF_COLUMNS)
+    return _sweep(spark, root).cutoff.select(*sweep.CUTOFF_COLUMNS)
 
 
 def test_successors(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return sweep.test_successors(
-        sweep.saturation_cutoff(t.executions, t.stack_outputs, t.jobs, t.log_events))
+    return _sweep(spark, root).successors()
 
 
 def sweep_stop_decisions(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return sweep.sweep_stop_decisions(t.executions, t.stack_outputs, t.jobs, t.log_events)
+    return _sweep(spark, root).decisions()
 
 
 def series_saturation_summary(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    cutoff = sweep.saturation_cutoff(t.executions, t.stack_outputs, t.jobs, t.log_events)
-    return sweep.series_saturation_summary(t.executions, cutoff)
+    return _sweep(spark, root).series_summary
 
 
 def cluster_size_comparison(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    cutoff = sweep.saturation_cutoff(t.executions, t.stack_outputs, t.jobs, t.log_events)
-    summary = sweep.series_saturation_summary(t.executions, cutoff)
-    return sweep.cluster_size_comparison(t.executions, summary)
+    return _sweep(spark, root).cluster_comparison()
