@@ -31,8 +31,10 @@ from sweepstats.operators.runs import run_windows
 from sweepstats.session import checkpoint_root, use_utc
 from sweepstats.sources.tables import Tables, read_stream
 
-# Event-time lateness after which a depletion poll is taken as final.
-DEFAULT_LATENESS = "2 hours"
+# Event-time lateness after which a depletion poll is taken as final. The
+# sample tables carry rows up to a few hours late; a poll decided before a
+# later sample arrives would not change again.
+DEFAULT_LATENESS = "12 hours"
 
 
 def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
