@@ -259,3 +259,8 @@ def series_saturation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_size_comparison(spark: SparkSession, root: str) -> DataFrame:
     return _sweep(spark, root).cluster_comparison()
+
+
+def rejected_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose specification cannot be planned, with the reason."""
+    return specs.rejected_specs(_t(spark, root).executions)
