@@ -133,29 +133,28 @@ def _node_parts(node: Column) -> tuple[Column, Column, Column]:
 def with_rule_parts(df, rule_col: str = "rule_json"):
     """Add the flat rule columns ``RULE_PARTS`` and ``rule_ok``."""
     op, a, b = _node_parts(F.col(rule_col))
-    df = df.withColumn("r_op", op).withColumn("r_a", a).withColumn("r_b", b)
+    df = df.withColumns({"r_op": op, "r_a": a, "r_b": b})
+    nested_cols = {}
     for side in ("a", "b"):
         text = F.col(f"r_{side}")
         nested = text.startswith("{")
         sop, sa, sb = _node_parts(text)
-        df = df.withColumn(f"r_{side}_op", F.when(nested, sop)) \
-            .withColumn(f"r_{side}_a", F.when(nested, sa)) \
-            .withColumn(f"r_{side}_b", F.when(nested, sb))
+        nested_cols.update({f"r_{side}_op": F.when(nested, sop), f"r_{side}_a": F.when(nested, sa),
+                            f"r_{side}_b": F.when(nested, sb)})
+    df = df.withColumns(nested_cols)
 
-    def leaf_ok(c: Column) -> Column:
-        return F.coalesce((c == RULE_METRIC) | c.try_cast("double").isNotNull(), F.lit(False))
-
-    def node_ok(op_c: Column, a_c: Column, b_c: Column, nested_sides: bool) -> Column:
+    def node_ok(op_c: Column, nested_sides: bool) -> Column:
+        # Only the operators decide whether a rule can run; an operand that is
+        # neither a number nor the metric just makes the comparison NULL.
         ok = F.coalesce(op_c.isin(RULE_OPS), F.lit(False))
-        for side, c in (("a", a_c), ("b", b_c)):
-            side_ok = leaf_ok(c)
-            if nested_sides:
-                side_ok = side_ok | node_ok(F.col(f"r_{side}_op"), F.col(f"r_{side}_a"),
-                                            F.col(f"r_{side}_b"), False)
-            ok = ok & side_ok
+        if nested_sides:
+            for side in ("a", "b"):
+                text = F.col(f"r_{side}")
+                is_node = F.coalesce(text.startswith("{"), F.lit(False))
+                ok = ok & (~is_node | node_ok(F.col(f"r_{side}_op"), False))
         return ok
 
-    valid = node_ok(F.col("r_op"), F.col("r_a"), F.col("r_b"), True)
+    valid = node_ok(F.col("r_op"), True)
     return df.withColumn("rule_ok", F.col(rule_col).isNull() | valid)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sweepstats.functions.names import cluster_fields, stack_name_from_arn
 from sweepstats.functions.text import (
     CONSUMER_METRICS,
+    CONSUMER_TOOL,
     PRODUCER_SUMMARY,
     PRODUCER_TOOL,
     last_token_number,
@@ -377,19 +378,39 @@ def extraction_rejects(executions: DataFrame, stack_outputs: DataFrame,
 # Whole-stream flagship path
 # --------------------------------------------------------------------------
 
+def order_key(ts: str = "ts", line_no: str = "line_no") -> Column:
+    """(ts, line_no) packed into one decimal that sorts the same way.
+
+    Unlike a struct or a string payload, a decimal is a fixed-width
+    aggregation buffer, so ``min``/``max`` over it run as hash aggregates with
+    map-side partial aggregation instead of sorting every line.
+    """
+    return (F.unix_micros(F.col(ts)).cast("decimal(38,0)") * F.lit(10 ** 12).cast("decimal(38,0)")
+            + F.col(line_no).cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def stream_heads(log_events: DataFrame) -> DataFrame:
     """Per stream over all its lines: the first line and the last full summary.
 
-    The aggregate is partial on the map side, so even a stream holding a large
-    share of the table sends one row per map task to the shuffle.
+    The only aggregate over the whole table is the minimum order key per
+    stream: a hash aggregate, partial on the map side, so even a stream
+    holding a large share of the table sends one row per map task. Texts come
+    from a second aggregate over the few command and summary lines, and the
+    command counts only when it is the stream's first line.
     """
     msg = F.col("message")
+    keyed = log_events.select("log_group", "log_stream", "ts", "message",
+                              order_key().alias("okey"))
+    first = keyed.groupBy("log_group", "log_stream").agg(F.min("okey").alias("first_key"))
+    is_cmd = msg.contains(PRODUCER_TOOL) | msg.contains(CONSUMER_TOOL)
     is_summary = msg.contains(" records sent, ") & msg.rlike(PRODUCER_SUMMARY)
-    return log_events.groupBy("log_group", "log_stream").agg(
-        F.min_by(F.struct("message", "ts"), line_order()).alias("first"),
-        F.max_by("message", F.when(is_summary, line_order())).alias("summary"),
-    ).select("log_group", "log_stream", F.col("first.message").alias("command"),
-             F.col("first.ts").alias("start_ts"), "summary")
+    cand = keyed.filter(is_cmd | is_summary).groupBy("log_group", "log_stream").agg(
+        F.min_by(F.struct("okey", "message", "ts"), F.when(is_cmd, F.col("okey"))).alias("cmd"),
+        F.max_by("message", F.when(is_summary, F.col("okey"))).alias("summary"))
+    heads = first.join(cand, ["log_group", "log_stream"]) \
+        .filter(F.col("cmd.okey") == F.col("first_key"))
+    return heads.select("log_group", "log_stream", F.col("cmd.message").alias("command"),
+                        F.col("cmd.ts").alias("start_ts"), "summary")
 
 
 def producer_stream_results(executions: DataFrame, stack_outputs: DataFrame,

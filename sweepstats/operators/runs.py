@@ -17,7 +17,7 @@ from sweepstats.operators.joins import broadcast_if_small
 def log_group_outputs(stack_outputs: DataFrame) -> DataFrame:
     """One LogGroupName per stack (repeated output rows are copies)."""
     return (stack_outputs.filter(F.col("output_key") == "LogGroupName")
-            .groupBy("stack_name").agg(F.max("output_value").alias("log_group")))
+            .select("stack_name", F.col("output_value").alias("log_group")).distinct())
 
 
 def resolve_runs(executions: DataFrame, stack_outputs: DataFrame, as_of) -> DataFrame:

@@ -157,20 +157,20 @@ def workload(df: DataFrame) -> DataFrame:
     t = "throughput_mb"
     prod = _idiv(f"{t} * {MB}", "num_producers")
     cons = f"CASE WHEN group_size = 0 THEN 0 ELSE {_idiv(f'{t} * {MB}', 'group_size')} END"
-    return (
-        df.withColumn("producer_throughput", F.expr(f"CASE WHEN {t} > 0 THEN {prod} ELSE -1 END"))
-        .withColumn("_consumer_rate", F.expr(f"CASE WHEN {t} > 0 THEN {cons} ELSE -1 END"))
-        .withColumn("num_records_producer", F.expr(
+    df = df.withColumns({
+        "producer_throughput": F.expr(f"CASE WHEN {t} > 0 THEN {prod} ELSE -1 END"),
+        "_consumer_rate": F.expr(f"CASE WHEN {t} > 0 THEN {cons} ELSE -1 END"),
+        "num_jobs": F.expr("num_producers + num_groups * group_size"),
+    })
+    return df.withColumns({
+        "num_records_producer": F.expr(
             f"CASE WHEN {t} > 0 THEN {_idiv('producer_throughput * duration_sec', 'record_size_byte')} "
-            f"ELSE {UNBOUNDED_RECORDS} END"))
-        .withColumn("num_records_consumer", F.expr(
+            f"ELSE {UNBOUNDED_RECORDS} END"),
+        "num_records_consumer": F.expr(
             f"CASE WHEN {t} > 0 THEN {_idiv('_consumer_rate * duration_sec', 'record_size_byte')} "
-            f"ELSE {UNBOUNDED_RECORDS} END"))
-        .withColumn("records_per_sec", F.expr(
-            f"greatest(1, {_idiv('producer_throughput', 'record_size_byte')})"))
-        .withColumn("num_jobs", F.expr("num_producers + num_groups * group_size"))
-        .drop("_consumer_rate")
-    )
+            f"ELSE {UNBOUNDED_RECORDS} END"),
+        "records_per_sec": F.expr(f"greatest(1, {_idiv('producer_throughput', 'record_size_byte')})"),
+    }).drop("_consumer_rate")
 
 
 PLAN_COLUMNS = [

@@ -114,7 +114,8 @@ class Sweep:
                          F.sum("error_count").alias("error_count_sum"),
                          F.sum("mb_per_sec").alias("mb_sec_sum"),
                          F.min("mb_per_sec").alias("mb_sec_min")))
-        out = self.counts.join(per_test, TEST_KEY, "left")
+        with_producers = self.producer_jobs.select(*TEST_KEY).distinct()
+        out = self.counts.join(with_producers, TEST_KEY, "left_semi").join(per_test, TEST_KEY, "left")
         n_env = F.coalesce(F.col("num_envelopes"), F.lit(0)).cast("bigint")
         return out.select(
             "run_id", "test_id", "throughput_mb", "num_producers",
