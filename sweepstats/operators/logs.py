@@ -423,7 +423,8 @@ def producer_stream_results(executions: DataFrame, stack_outputs: DataFrame,
     runs = run_windows(executions, stack_outputs, whole_seconds=False)
     matched = range_join(heads, runs, ["log_group"], "start_ts", "lo", "hi", basis=executions)
     res = resolve_streams(matched.drop("lo", "hi"), run_dimension(executions), executions)
-    return (res.filter(F.col("resolved"))
+    # A part whose key or index does not resolve leaves that value NULL.
+    return (res.filter(F.col("kind") == "test")
             .select("*", *producer_summary_fields(F.col("summary"))))
 
 
