@@ -62,13 +62,15 @@ END_MS = r"end\.ms=(\d+)"
 def line_kind(message: Column | str) -> Column:
     """Kind of a result-bearing log line, NULL for every other line.
 
-    Checks apply in order; the first match names the kind.
+    Checks apply in order; the first match names the kind. Cheap ``contains``
+    guards run before every regex, so most lines never reach one.
     """
     m = F.col(message) if isinstance(message, str) else message
     return (
         F.when(m.contains(PRODUCER_TOOL + " --topic"), F.lit("producer_command"))
         .when(m.contains(CONSUMER_TOOL + " --topic"), F.lit("consumer_command"))
-        .when(m.contains(" records sent") & m.rlike(SUMMARY_LINE), F.lit("producer_summary"))
+        .when(m.contains(" records sent") & m.contains("99.9th") & m.rlike(SUMMARY_LINE),
+              F.lit("producer_summary"))
         .when(m.contains("consumer-fetch-manager-metrics:") & m.rlike(CONSUMER_METRIC_LINE),
               F.lit("consumer_metric"))
     )

@@ -8,6 +8,7 @@ the join falls back to a shuffle strategy that stays balanced.
 
 from __future__ import annotations
 
+import weakref
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 20_000
 
 
+# Size checks already made for a DataFrame object during one query's planning.
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
+
+    The answer is remembered for the same DataFrame object, so a query that
+    passes one table to several joins counts it once.
+    """
+    seen = _CHECKED.setdefault(df, {})
+    if max_rows not in seen:
+        seen[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return seen[max_rows]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,

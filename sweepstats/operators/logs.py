@@ -403,7 +403,7 @@ def stream_heads(log_events: DataFrame) -> DataFrame:
                               order_key().alias("okey"))
     first = keyed.groupBy("log_group", "log_stream").agg(F.min("okey").alias("first_key"))
     is_cmd = msg.contains(PRODUCER_TOOL) | msg.contains(CONSUMER_TOOL)
-    is_summary = msg.contains(" records sent, ") & msg.rlike(PRODUCER_SUMMARY)
+    is_summary = msg.contains(" records sent, ") & msg.contains("99.9th") & msg.rlike(PRODUCER_SUMMARY)
     cand = keyed.filter(is_cmd | is_summary).groupBy("log_group", "log_stream").agg(
         F.min_by(F.struct("okey", "message", "ts"), F.when(is_cmd, F.col("okey"))).alias("cmd"),
         F.max_by("message", F.when(is_summary, F.col("okey"))).alias("summary"))
