@@ -138,10 +138,14 @@ def test_aggregate_producers(tables):
 
 def test_flagship_report(tables):
     ex, so, le = tables
-    r = logs.latency_throughput_report(ex, so, le).collect()
+    rows = logs.latency_throughput_report(ex, so, le).collect()
+    r = [x for x in rows if x.throughput_mb == 16]
     assert len(r) == 1
-    assert (r[0].cluster_name, r[0].throughput_mb, r[0].num_streams) == (STACK, 16, 2)
+    assert (r[0].cluster_name, r[0].num_streams) == (STACK, 2)
     assert r[0].sent_div_requested == pytest.approx(7.9 / 8)
+    # p4's throughput index is out of range: its values stay NULL, it is not dropped.
+    unresolved = [x for x in rows if x.throughput_mb is None]
+    assert len(unresolved) == 1 and unresolved[0].num_streams == 1
 
 
 def test_envelopes(spark):
