@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sweepstats.operators import aggregates as agg
 from sweepstats.operators import logs, runs, specs, sweep
 from sweepstats.session import use_utc
+from sweepstats.sources.sinks import write_results
 from sweepstats.sources.tables import Tables
 
 
@@ -62,8 +63,13 @@ def expand_parameter_grid(spark: SparkSession, root: str) -> DataFrame:
     return specs.expand_parameter_grid(_t(spark, root).executions)
 
 
-def build_test_plan(spark: SparkSession, root: str) -> DataFrame:
-    return specs.build_test_plan(_t(spark, root).executions)
+def build_test_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every run's test plan; with ``out`` it is also written there, one folder per run."""
+    plan = specs.build_test_plan(_t(spark, root).executions)
+    if out is None:
+        return plan
+    write_results(plan, out, partition_by=("run_id",))
+    return spark.read.parquet(out).select(*plan.columns)
 
 
 def topic_names(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +255,19 @@ def test_successors(spark: SparkSession, root: str) -> DataFrame:
     return _sweep(spark, root).successors()
 
 
-def sweep_stop_decisions(spark: SparkSession, root: str) -> DataFrame:
-    return _sweep(spark, root).decisions()
+def sweep_stop_decisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stop decisions for every planned test.
+
+    With ``out`` the plan (``out/plan``) and the decisions (``out/decisions``)
+    are written as tables and the written decisions are returned.
+    """
+    sw = _sweep(spark, root)
+    decisions = sw.decisions()
+    if out is None:
+        return decisions
+    write_results(specs.build_test_plan(sw.executions), f"{out}/plan", partition_by=("run_id",))
+    write_results(decisions, f"{out}/decisions", partition_by=("run_id",))
+    return spark.read.parquet(f"{out}/decisions").select(*decisions.columns)
 
 
 def series_saturation_summary(spark: SparkSession, root: str) -> DataFrame:

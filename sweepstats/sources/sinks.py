@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 
 def write_results(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  fmt: str = "parquet", mode: str = "append") -> None:
+                  fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write a result table, one folder per partition value (Parquet or JSON lines).
 
-    The default mode appends, so a path that already holds results is never
-    cleared by this library; pass ``mode="overwrite"`` to replace them.
+    By default the write fails when ``path`` already exists, so results are
+    never cleared by this library; pass ``mode="append"`` to add a result set
+    or ``mode="overwrite"`` to replace one deliberately.
     """
     w = df.write.mode(mode).format(fmt)
     if partition_by:

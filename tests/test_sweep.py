@@ -52,3 +52,17 @@ def test_cutoff_and_successors(example):
     assert nxt[1] == (5, "next_series")
     assert nxt[9] == (None, "done")
     assert 2 not in nxt
+
+
+def test_decisions_written_and_read_back(spark, sf001):
+    import os
+    import tempfile
+
+    from sweepstats.plans import cloud
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "sweep")
+    written = cloud.sweep_stop_decisions(spark, sf001, out=out)
+    direct = cloud.sweep_stop_decisions(spark, sf001)
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, direct.select(*written.columns).collect()))
+    plan = spark.read.parquet(os.path.join(out, "plan"))
+    assert plan.count() == cloud.build_test_plan(spark, sf001).count()
