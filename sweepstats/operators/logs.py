@@ -11,6 +11,11 @@ one runaway stream can hold a large share of it. So every job here
    re-delivered lines need no separate de-duplication shuffle.
 
 Per-stream parameters are resolved after that aggregate, on one row per job.
+
+Repeated deliveries of a line are exact copies, so where a job must output
+each line once it uses ``distinct()``: all columns become hash-aggregation
+keys, which avoids the sort-based aggregate that keeping arbitrary string
+columns with ``dropDuplicates(subset)`` would need.
 """
 
 from __future__ import annotations
@@ -58,7 +63,7 @@ def filter_result_lines(log_events: DataFrame) -> DataFrame:
     return (log_events.select("log_group", "log_stream", "line_no", "ts", "message",
                               kind.alias("line_kind"))
             .filter(F.col("line_kind").isNotNull())
-            .dropDuplicates(LINE_KEY))
+            .distinct())
 
 
 def scan_log_events(executions: DataFrame, stack_outputs: DataFrame,
@@ -68,7 +73,7 @@ def scan_log_events(executions: DataFrame, stack_outputs: DataFrame,
     lines = log_events.select("log_group", "log_stream", "line_no", "ts", "message")
     joined = range_join(lines, windows, ["log_group"], "ts", "lo", "hi", basis=executions)
     return (joined.select("run_id", "log_group", "log_stream", "line_no", "ts", "message")
-            .dropDuplicates(["run_id", *LINE_KEY]))
+            .distinct())
 
 
 def run_result_lines(executions: DataFrame, stack_outputs: DataFrame,
@@ -180,7 +185,7 @@ def decode_topic_indexes(log_events: DataFrame) -> DataFrame:
            | msg.contains("kafka-consumer-perf-test.sh --topic "))
     lines = (log_events.filter(cmd)
              .select("log_group", "log_stream", "line_no", topic_of_command(msg).alias("topic"))
-             .dropDuplicates(LINE_KEY))
+             .distinct())
     d = decode_topic(F.col("topic"))
     return lines.select(*LINE_KEY, "topic", d["kind"].alias("kind"),
                         d["test_id"].alias("test_id"), d["series_id"].alias("series_id"),
@@ -480,7 +485,7 @@ def filter_producer_envelopes(log_events: DataFrame) -> DataFrame:
         F.when(F.col("e.test_summary").rlike(r"(\d+(?:\.\d+)?) MB/sec"),
                F.regexp_extract("e.test_summary", r"(\d+(?:\.\d+)?) MB/sec", 1).try_cast("double"))
         .alias("mb_per_sec"),
-    ).dropDuplicates(LINE_KEY)
+    ).distinct()
 
 
 # Lines per chunk when numbering timeout lines within a stream. A chunk is the
@@ -497,7 +502,7 @@ def drop_timeout_noise(log_events: DataFrame, every: int = 100_000,
     prefix-summed over chunks, and each chunk numbers its own lines.
     """
     lines = log_events.select("log_group", "log_stream", "line_no", "ts", "message") \
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     is_timeout = F.col("message").contains("TimeoutException")
     keep = lines.filter(~is_timeout)
     noise = lines.filter(is_timeout).withColumn(
@@ -525,7 +530,7 @@ EARLY_EXIT = "WARNING: Exiting before consuming the expected number of messages"
 def job_envelopes(log_events: DataFrame) -> DataFrame:
     """Per stream, the closing envelope recomputed from its raw lines."""
     msg = F.col("message")
-    lines = log_events.select(*LINE_KEY, "message").dropDuplicates(LINE_KEY)
+    lines = log_events.select(*LINE_KEY, "message").distinct()
     is_json = msg.startswith("{") & F.get_json_object(msg, "$.type").isNotNull()
     lines = lines.filter(~F.coalesce(is_json, F.lit(False)))
     agg = lines.groupBy("log_group", "log_stream").agg(
@@ -565,7 +570,7 @@ def earliest_result_lines(executions: DataFrame, stack_outputs: DataFrame,
     from pyspark.sql import Window
 
     lines = run_result_lines(executions, stack_outputs, log_events) \
-        .dropDuplicates(["run_id", *LINE_KEY])
+        .distinct()
     w = Window.partitionBy("run_id").orderBy("ts", "log_stream", "line_no")
     return (lines.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= n)

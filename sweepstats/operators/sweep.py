@@ -97,7 +97,7 @@ class Sweep:
         return (lines.join(self.producer_jobs, ["log_group", "log_stream"])
                 .select("run_id", "test_id", "array_index", "log_group", "log_stream",
                         "line_no", "ts", "message")
-                .dropDuplicates(["run_id", "test_id", "log_group", "log_stream", "line_no"]))
+                .distinct())
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -108,7 +108,7 @@ class Sweep:
         """
         env = filter_producer_envelopes(self.log_events)
         per_test = (env.join(self.producer_jobs, ["log_group", "log_stream"])
-                    .dropDuplicates(["run_id", "test_id", "log_group", "log_stream", "line_no"])
+                    .distinct()
                     .groupBy(*TEST_KEY)
                     .agg(F.count(F.lit(1)).alias("num_envelopes"),
                          F.sum("error_count").alias("error_count_sum"),

@@ -2,8 +2,11 @@
 
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from sweepstats.operators import brokers
 from sweepstats.plans import cloud
@@ -18,11 +21,16 @@ def split_root(spark, sf001):
     t = Tables(spark, sf001)
     for name in ("executions", "stack_outputs", "jobs", "clusters"):
         getattr(t, name).write.parquet(os.path.join(root, f"{name}.parquet"))
-    # Several files, rows in arrival order, so each micro-batch adds late rows.
-    t.broker_metrics.orderBy("ingest_ts").repartitionByRange(4, "ingest_ts") \
-        .write.parquet(os.path.join(root, "broker_metrics.parquet"))
-    t.log_events.repartitionByRange(3, "ingest_ts") \
-        .write.parquet(os.path.join(root, "log_events.parquet"))
+    # Several files appended one after another in arrival order (the file
+    # source reads them by modification time), so each micro-batch adds rows
+    # that arrived later, some of them late in event time.
+    for name, parts in (("broker_metrics", 4), ("log_events", 3)):
+        df = getattr(t, name).withColumn(
+            "_part", F.ntile(parts).over(Window.orderBy("ingest_ts")))
+        for i in range(1, parts + 1):
+            df.filter(F.col("_part") == i).drop("_part").coalesce(1) \
+                .write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+            time.sleep(1.1)
     return root
 
 
