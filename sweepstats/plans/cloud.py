@@ -182,7 +182,7 @@ def aggregate_consumers(spark: SparkSession, root: str) -> DataFrame:
     return agg.aggregate_consumer_rows(consumer_rows(spark, root)).select(*agg.CONSUMER_AGG_COLUMNS)
 
 
-# The disabled entries of the notebook's custom aggregation list.
+# Default custom aggregation: total records, records/s and MB/s per configuration.
 DEFAULT_CUSTOM_PAIRS = [("sent_records", "sum"), ("sent_records_sec", "sum"),
                         ("sent_mb_sec", "sum")]
 
