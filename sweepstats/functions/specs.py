@@ -9,6 +9,9 @@ lists, never through VARIANT, which sorts object keys.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,7 +89,10 @@ def axis_values_json(spec_json: Column, axis: Column, axis_raw: Column) -> Colum
     """Elements of one axis list as compact JSON text (strings keep quotes)."""
     raw_map = F.from_json(parameters_text(spec_json), "map<string,string>")
     variant = F.from_json(F.try_element_at(raw_map, axis), "array<variant>")
-    return element_json(axis_raw, variant)
+    # Parsers rewrite numbers (0.50 becomes 0.5), so lists of numbers are read from the document.
+    place = F.concat(F.lit(r'"\Q'), axis, F.lit(r'\E"\s*:\s*\[([\s\d.eE+,-]+)\]'))
+    written = F.split(F.regexp_replace(F.call_function("regexp_extract", spec_json, place, F.lit(1)), r"\s+", ""), ",")
+    return F.when(F.regexp_like(spec_json, place), written).otherwise(element_json(axis_raw, variant))
 
 
 def grid_size(axes: Column) -> Column:
@@ -116,69 +122,57 @@ def depletion_fields(spec_json: Column) -> list[Column]:
     ]
 
 
-# A stop rule is ``{op: [a, b]}``; an operand is a number, the metric name or
-# a nested node. Rules are parsed once per run into flat text columns (root
-# and one nested level under each operand); deeper rules count as invalid.
-RULE_PARTS = ["r_op", "r_a", "r_b", "r_a_op", "r_a_a", "r_a_b", "r_b_op", "r_b_a", "r_b_b"]
-
-
-def _node_parts(node: Column) -> tuple[Column, Column, Column]:
-    m = F.from_json(node, "map<string,array<string>>")
-    ok = (F.size(m) == 1) & (F.size(F.get(F.map_values(m), 0)) == 2)
-    op = F.when(ok, F.get(F.map_keys(m), 0))
-    return op, F.when(ok, F.get(F.get(F.map_values(m), 0), 0)), \
-        F.when(ok, F.get(F.get(F.map_values(m), 0), 1))
-
-
-def with_rule_parts(df, rule_col: str = "rule_json"):
-    """Add the flat rule columns ``RULE_PARTS`` and ``rule_ok``."""
-    op, a, b = _node_parts(F.col(rule_col))
-    df = df.withColumns({"r_op": op, "r_a": a, "r_b": b})
-    nested_cols = {}
-    for side in ("a", "b"):
-        text = F.col(f"r_{side}")
-        nested = text.startswith("{")
-        sop, sa, sb = _node_parts(text)
-        nested_cols.update({f"r_{side}_op": F.when(nested, sop), f"r_{side}_a": F.when(nested, sa),
-                            f"r_{side}_b": F.when(nested, sb)})
-    df = df.withColumns(nested_cols)
-
-    def node_ok(op_c: Column, nested_sides: bool) -> Column:
-        # Only the operators decide whether a rule can run; an operand that is
-        # neither a number nor the metric just makes the comparison NULL.
-        ok = F.coalesce(op_c.isin(RULE_OPS), F.lit(False))
-        if nested_sides:
-            for side in ("a", "b"):
-                text = F.col(f"r_{side}")
-                is_node = F.coalesce(text.startswith("{"), F.lit(False))
-                ok = ok & (~is_node | node_ok(F.col(f"r_{side}_op"), False))
-        return ok
+def _rule_reader():
+    """Functions of a stop rule ``{op: [a, b]}``: whether it can run, and its value for a ratio.
 
-    valid = node_ok(F.col("r_op"), True)
-    return df.withColumn("rule_ok", F.col(rule_col).isNull() | valid)
-
-
-def _leaf(c: Column, ratio: Column) -> Column:
-    return F.when(c == RULE_METRIC, ratio).otherwise(c.try_cast("double"))
-
-
-def _compare(op: Column, left: Column, right: Column) -> Column:
-    return F.when(op == "less-than", left < right).when(op == "greater-than", left > right)
+    An operand is a number, the metric's name or a node of the same shape, at
+    any depth. They are built here so that they reach the workers by value.
+    """
+    metric, operators = RULE_METRIC, frozenset(RULE_OPS)
+
+    def value(node, ratio: float | None) -> float | None:
+        if isinstance(node, dict):
+            (op, sides), = node.items()
+            if op not in operators or not isinstance(sides, list) or len(sides) != 2:
+                raise ValueError(op)
+            left, right = (value(side, ratio) for side in sides)
+            if left is None or right is None:
+                return None
+            return float(left < right if op == "less-than" else left > right)
+        if node == metric:
+            return ratio
+        try:
+            return None if node is None or isinstance(node, (bool, list)) else float(node)
+        except ValueError:
+            return None
+
+    def read(rule: str | None, ratio: float | None) -> tuple[bool, float | None]:
+        try:
+            node = json.loads(rule or "")
+            return isinstance(node, dict), value(node, ratio) if isinstance(node, dict) else None
+        except ValueError:
+            return False, None
+
+    def can_run(rules: pd.Series) -> pd.Series:
+        return pd.Series([read(rule, 0.0)[0] for rule in rules], dtype=bool)
+
+    def tripped(rules: pd.Series, ratios: pd.Series) -> pd.Series:
+        values = [read(rule, None if pd.isna(ratio) else ratio)[1] for rule, ratio in zip(rules, ratios, strict=True)]
+        return pd.Series([None if v is None else v != 0 for v in values], dtype="boolean")
+
+    return can_run, tripped
+
+
+def rule_can_run(rule: Column) -> Column:
+    """Whether every node of a stop rule has two operands and a known operator; true without a rule."""
+    return F.when(rule.isNull(), True).otherwise(F.pandas_udf(_rule_reader()[0], "boolean")(rule))
 
 
 def rule_tripped(ratio: Column, rule_col: str = "rule_json") -> Column:
-    """Value of a run's stop rule for a ratio (needs the ``RULE_PARTS`` columns).
+    """Value of a run's stop rule for a ratio.
 
-    False when the run has no rule, NULL when the ratio is NULL. A nested node
-    used as an operand counts as 1 when true and 0 when false.
+    False when the run has no rule, NULL when the ratio is NULL or the rule
+    cannot run. A node used as an operand counts as 1 when true and 0 when false.
     """
-    def side(s: str) -> Column:
-        text = F.col(f"r_{s}")
-        nested = _compare(F.col(f"r_{s}_op"), _leaf(F.col(f"r_{s}_a"), ratio),
-                          _leaf(F.col(f"r_{s}_b"), ratio))
-        return F.when(text.startswith("{"), nested.cast("double")).otherwise(_leaf(text, ratio))
-
-    value = _compare(F.col("r_op"), side("a"), side("b"))
-    return (F.when(F.col(rule_col).isNull(), F.lit(False))
-            .when(ratio.isNull(), F.lit(None).cast("boolean"))
-            .when(F.col("rule_ok"), value))
+    value = F.pandas_udf(_rule_reader()[1], "boolean")(F.col(rule_col), ratio)
+    return F.when(F.col(rule_col).isNull(), F.lit(False)).when(ratio.isNotNull(), value)

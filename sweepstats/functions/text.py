@@ -41,22 +41,7 @@ PRODUCER_SUMMARY = (
     + NUM + r" ?ms 99\.9th"
 )
 
-# The five basic fields, as progress and summary lines both carry them.
-PRODUCER_BASIC = (
-    r"(\d+) records sent,\s*" + NUM + r" records/sec \(" + NUM + r" MB/sec\),\s*"
-    + NUM + r" ms avg latency,\s*" + NUM + r" ms max latency"
-)
-# Only the three rate fields.
-PRODUCER_RATES = r"(\d+) records sent,\s*" + NUM + r" records/sec \(" + NUM + r" MB/sec\)"
-
-# One percentile, 'X ms 50th' or 'Xms 50th'.
-def percentile_pattern(label: str) -> str:
-    return NUM + r" ?ms " + label.replace(".", r"\.")
-
-
 CONSUMER_RATE = NUM + r" records/sec \(" + NUM + r" MB/sec\)"
-START_MS = r"start\.ms=(\d+)"
-END_MS = r"end\.ms=(\d+)"
 
 
 def line_kind(message: Column | str) -> Column:
@@ -76,17 +61,6 @@ def line_kind(message: Column | str) -> Column:
     )
 
 
-def extract_double(text: Column, pattern: str, group: int = 1) -> Column:
-    """Group of a pattern as double; NULL when the pattern does not match."""
-    return F.when(text.rlike(pattern),
-                  F.regexp_extract(text, pattern, group).try_cast("double"))
-
-
-def extract_long(text: Column, pattern: str, group: int = 1) -> Column:
-    return F.when(text.rlike(pattern),
-                  F.regexp_extract(text, pattern, group).try_cast("bigint"))
-
-
 def producer_summary_fields(text: Column) -> list[Column]:
     """The nine measures of a full producer summary (all NULL if it is not one)."""
     names = [
@@ -122,4 +96,4 @@ def topic_of_command(message: Column) -> Column:
 
 def rstrip_ws(c: Column) -> Column:
     """Drop trailing spaces, tabs and carriage returns only."""
-    return F.regexp_replace(c, r"[ \t\r]+$", "")
+    return F.regexp_replace(c, r"[ \t\r]+\z", "")

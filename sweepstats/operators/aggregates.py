@@ -205,6 +205,25 @@ def series_max_throughput(aggregated: DataFrame) -> DataFrame:
                                        F.count(F.lit(1)).alias("points"))
 
 
+# What a chart shows on its x axis; every other parameter tells series apart.
+X_KEY = "cluster_throughput_mb_per_sec"
+
+
+def _colour_text(colour_keys: Sequence[str] | None, used: Sequence[str]) -> Column:
+    """Text of the series keys; by default all parameters that are not used elsewhere."""
+    if colour_keys is not None:
+        return _keys_text(colour_keys)
+    rest = F.map_filter("group_params", lambda k, v: ~k.isin(X_KEY, *used))
+    return F.array_join(F.transform(F.array_sort(F.map_entries(rest)), lambda e: F.concat(
+        e["key"], F.lit("="), F.coalesce(e["value"], F.lit("")))), ";")
+
+
+def _sort_key(text: Column) -> Column:
+    """Key values in order, each as a number where it is one and as text otherwise."""
+    return F.transform(F.split(text, ";"), lambda part: F.struct(
+        F.substring_index(part, "=", -1).try_cast("double").alias("number"), part.alias("text")))
+
+
 def _keys_text(keys: Sequence[str]) -> Column:
     gp = F.col("group_params")
     return F.concat_ws(";", *[F.concat(F.lit(k + "="), F.coalesce(F.try_element_at(gp, F.lit(k)),
@@ -215,32 +234,27 @@ def facet_series(aggregated: DataFrame, metrics: Sequence[str] = ("latency_ms_p5
                                                                   "latency_ms_p99_mean"),
                  row_keys: Sequence[str] = ("num_producers",),
                  column_keys: Sequence[str] = ("consumer_groups.num_groups",),
-                 colour_keys: Sequence[str] = ("producer.acks", "producer.batch.size",
-                                               "num_partitions"),
+                 colour_keys: Sequence[str] | None = None,
                  exclude: DataFrame | None = None) -> DataFrame:
     """Chart-ready rows: facet row, ranked facet column, ranked series, metric, x and y.
 
     Facets are ranked on the distinct keys of all points; series are ranked
     after ``exclude`` (a left-anti filter by ``config_key``) is applied. Keys
-    that look numeric sort numerically, others lexically.
+    that are numbers sort numerically, others as text.
     """
     base = aggregated.withColumn("facet_row", _keys_text(row_keys)) \
         .withColumn("facet_col", _keys_text(column_keys)) \
-        .withColumn("series", _keys_text(colour_keys)) \
+        .withColumn("series", _colour_text(colour_keys, [*row_keys, *column_keys])) \
         .withColumn("x", F.try_element_at(F.col("group_params"),
                                           F.lit("cluster_throughput_mb_per_sec")).try_cast("bigint"))
 
-    def sort_key(c: str) -> list[Column]:
-        first = F.regexp_extract(F.col(c), r"=([^;]*)", 1)
-        return [first.try_cast("double").asc_nulls_last(), F.col(c)]
-
     facets = base.select("facet_row", "facet_col").distinct()
     facets = facets.withColumn("col_rank", F.dense_rank().over(
-        Window.partitionBy("facet_row").orderBy(*sort_key("facet_col"))))
+        Window.partitionBy("facet_row").orderBy(_sort_key(F.col("facet_col")))))
     kept = base if exclude is None else base.join(exclude.select("config_key"), "config_key", "left_anti")
     series = kept.select("facet_row", "facet_col", "series").distinct()
     series = series.withColumn("series_rank", F.dense_rank().over(
-        Window.partitionBy("facet_row", "facet_col").orderBy(*sort_key("series"))))
+        Window.partitionBy("facet_row", "facet_col").orderBy(_sort_key(F.col("series")))))
     long = kept.unpivot(["config_key", "facet_row", "facet_col", "series", "x"],
                         list(metrics), "metric", "y")
     return (long.join(facets, ["facet_row", "facet_col"])
@@ -253,8 +267,7 @@ def facet_labels(aggregated: DataFrame, metrics: Sequence[str] = ("latency_ms_p5
                  title_keys: Sequence[str] = ("kafka_version", "broker_type"),
                  row_keys: Sequence[str] = ("num_producers",),
                  column_keys: Sequence[str] = ("consumer_groups.num_groups",),
-                 colour_keys: Sequence[str] = ("producer.acks", "producer.batch.size",
-                                               "num_partitions")) -> DataFrame:
+                 colour_keys: Sequence[str] | None = None) -> DataFrame:
     """Series labels and cell titles for the chart series.
 
     A series label joins its colour keys and the metric; a cell title joins
@@ -264,7 +277,7 @@ def facet_labels(aggregated: DataFrame, metrics: Sequence[str] = ("latency_ms_p5
     """
     base = aggregated.withColumn("facet_row", _keys_text(row_keys)) \
         .withColumn("facet_col", _keys_text(column_keys)) \
-        .withColumn("series", _keys_text(colour_keys)) \
+        .withColumn("series", _colour_text(colour_keys, [*row_keys, *column_keys])) \
         .withColumn("title_part", _keys_text(title_keys)) \
         .withColumn("x", F.try_element_at(F.col("group_params"),
                                           F.lit("cluster_throughput_mb_per_sec")).try_cast("bigint"))
@@ -273,7 +286,7 @@ def facet_labels(aggregated: DataFrame, metrics: Sequence[str] = ("latency_ms_p5
     cleanup = r"buffer\.memory=\d+|_mean"
     rows = per_series.withColumn("metric", F.explode(F.array(*[F.lit(m) for m in metrics])))
     last_series = per_series.groupBy("facet_row", "facet_col").agg(
-        F.max_by("title_part", "series").alias("cell_title_part"))
+        F.max_by("title_part", _sort_key(F.col("series"))).alias("cell_title_part"))
     out = rows.join(last_series, ["facet_row", "facet_col"])
     label = F.regexp_replace(F.concat_ws(" ", F.col("series"), F.col("metric")), cleanup, "")
     title = F.regexp_replace(F.concat_ws(" | ", "cell_title_part", "facet_row", "facet_col"),

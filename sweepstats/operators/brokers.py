@@ -26,6 +26,8 @@ MAX_METRICS = ["BwInAllowanceExceeded", "BwOutAllowanceExceeded", "PpsAllowanceE
                "ConntrackAllowanceExceeded", "PartitionCount", "UnderReplicatedPartitions",
                "UnderMinIsrPartitionCount"]
 AVG_METRICS = ["BytesOutPerSec"]
+TRAFFIC = ["BytesInPerSec", "BytesOutPerSec"]
+HEALTH = ["CpuIdle", "UnderReplicatedPartitions", "UnderMinIsrPartitionCount", "PartitionCount"]
 
 # Broker skew guide line in MB/s.
 SKEW_GUIDE_MB = 0.75
@@ -208,9 +210,8 @@ def throughput_probe(executions: DataFrame, jobs: DataFrame, broker_metrics: Dat
     """At each one-minute poll of each depletion phase: recent MB/s in, skew and ended jobs."""
     phases = depletion_phases(executions, jobs).select("run_id", "test_id", "cluster_name", "c",
                                                        "k_end", "phase_end")
-    samples = resolve_samples(broker_metrics)
-    bytes_in = samples.filter(F.col("metric") == "BytesInPerSec") \
-        .select("cluster_name", "broker_id", "ts", "value")
+    samples = resolve_samples(broker_metrics.filter(F.col("metric") == "BytesInPerSec"))
+    bytes_in = samples.select("cluster_name", "broker_id", "ts", "value")
     hits = range_join(bytes_in, phases, ["cluster_name"], "ts", "c", "phase_end", basis=jobs)
     off = (F.unix_micros("ts") - F.unix_micros("c")) / 1_000_000.0
     hits = hits.withColumn("k", F.explode(_polls_for(off))).filter(F.col("k") <= F.col("k_end"))

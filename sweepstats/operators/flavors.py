@@ -49,13 +49,13 @@ def _is_number(v: Column) -> Column:
 
 
 def _field(v: Column, name: str, dtype: str) -> Column:
-    f = F.variant_get(v, f"$.{name}", "variant")
-    return F.when(_is_number(f), F.variant_get(v, f"$.{name}", dtype))
+    f = F.try_variant_get(v, f"$.{name}", "variant")
+    return F.when(_is_number(f), F.try_variant_get(v, f"$.{name}", dtype))
 
 
 def document_elements(result_docs: DataFrame) -> DataFrame:
     """(path, flavor, pos, element) for each element of each array document."""
-    text = F.trim(F.col("content"))
+    text = F.regexp_replace("content", r"^\s+|\s+\z", "")
     docs = result_docs.select("path", flavor_of_path(F.col("path")).alias("flavor"),
                               F.when(text.startswith("["), F.from_json(text, "array<variant>"))
                               .alias("arr"))
@@ -66,7 +66,7 @@ def scan_flavor_results(result_docs: DataFrame) -> DataFrame:
     """One typed row per record with an integer test id; bad documents give no rows."""
     el = document_elements(result_docs)
     is_obj = F.schema_of_variant(F.col("v")).startswith("OBJECT")
-    tid = F.variant_get(F.col("v"), "$.test_id", "variant")
+    tid = F.try_variant_get(F.col("v"), "$.test_id", "variant")
     has_int_id = F.schema_of_variant(tid) == "BIGINT"
     rows = el.filter(is_obj & F.coalesce(has_int_id, F.lit(False)))
     return rows.select(
@@ -78,10 +78,10 @@ def scan_flavor_results(result_docs: DataFrame) -> DataFrame:
 
 def skipped_documents(result_docs: DataFrame) -> DataFrame:
     """Documents that give no rows, with the reason."""
-    text = F.trim(F.col("content"))
+    text = F.regexp_replace("content", r"^\s+|\s+\z", "")
     arr = F.from_json(text, "array<variant>")
     parsed = F.when(text.startswith("["), arr)
-    as_obj = F.when(text.startswith("{"), F.parse_json(F.col("content")).isNotNull())
+    as_obj = F.when(text.startswith("{"), F.try_parse_json("content").isNotNull())
     reason = first_true(
         (text == "", "empty"),
         (F.coalesce(as_obj, F.lit(False)), "not_an_array"),

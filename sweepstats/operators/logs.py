@@ -108,7 +108,8 @@ def stream_features(lines: DataFrame, keys: list[str] = STREAM_KEY,
         F.min(line_order()).alias("first_o"),
         F.max(line_order()).alias("last_o"),
         F.max("ts").alias("max_ts"),
-        F.max_by("message", F.when(kind == "producer_summary", line_order())).alias("summary"),
+        F.max_by("message", F.when((kind == "producer_summary") & msg.rlike(PRODUCER_SUMMARY), line_order()))
+        .alias("summary"),
     ]
     for m in CONSUMER_METRICS:
         cond = (kind == "consumer_metric") & (metric_name(msg) == m)
@@ -199,11 +200,8 @@ def run_dimension(executions: DataFrame, specs: DataFrame | None = None) -> Data
     per run and is broadcast when small. ``specs`` reuses an already built
     ``run_specs`` table, so a query parses each specification once.
     """
-    from sweepstats.functions.specs import RULE_PARTS
-
     specs = run_specs(executions) if specs is None else specs
-    specs = specs.select("run_id", "axes", "n", "block", "rule_json", "has_standard", "rule_ok",
-                         *RULE_PARTS)
+    specs = specs.select("run_id", "axes", "n", "block", "rule_json", "has_standard", "rule_ok")
     props = executions.select("run_id", stack_name_from_arn("execution_arn").alias("stack_name"))
     props = props.select("run_id", "stack_name", *cluster_fields("stack_name"))
     return specs.join(props, "run_id")
@@ -234,11 +232,11 @@ def resolve_streams(streams: DataFrame, dims: DataFrame,
     """
     d = decode_topic(topic_of_command(F.col("command")))
     s = streams.select("*", d.alias("_topic"))
-    j = s.join(broadcast_if_small(dims, basis=basis), "run_id")
+    j = s.join(broadcast_if_small(dims, basis=basis), "run_id", "left")
     vals = resolve_values(F.col("axes"), F.col("_topic.axis_indexes"))
     j = j.select("*", vals.alias("values"))
-    resolved = (F.col("_topic.kind") == "test") & F.forall(
-        "values", lambda v: v["index"].isNotNull() & v["raw"].isNotNull())
+    resolved = (F.col("_topic.kind") == "test") & F.coalesce(F.forall(
+        "values", lambda v: v["index"].isNotNull() & v["raw"].isNotNull()), F.lit(False))
     seq = F.aggregate("values", F.lit(0).cast("bigint"),
                       lambda acc, v: acc + v["index"] * v["stride"])
     j = j.select(
@@ -469,13 +467,19 @@ def _integer_text(c: Column) -> Column:
     return F.when(c.rlike(r"^-?\d+$"), c.try_cast("bigint"))
 
 
+def _one_object(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else (parsers stop after the first)."""
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+
+
 def filter_producer_envelopes(log_events: DataFrame) -> DataFrame:
     """Producer envelope lines with their counters typed."""
-    text = F.regexp_replace("message", r"\s+$", "")
+    text = F.regexp_replace("message", r"^\s+|\s+\z", "")
     cand = log_events.filter(F.col("message").contains('"producer"'))
     env = F.from_json(text, ENVELOPE_SCHEMA)
     rows = cand.select(*LINE_KEY, "ts", text.alias("_t"), env.alias("e")).filter(
-        F.col("_t").startswith("{") & (F.col("e.type") == "producer")
+        F.col("_t").startswith("{") & _one_object(F.col("_t")) & (F.col("e.type") == "producer")
         & F.col("e.test_summary").isNotNull() & F.col("e.error_count").isNotNull())
     return rows.select(
         *LINE_KEY, "ts",

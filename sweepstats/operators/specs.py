@@ -23,7 +23,7 @@ from sweepstats.functions.specs import (
     grid_size,
     skip_rule_text,
     with_axes,
-    with_rule_parts,
+    rule_can_run,
 )
 
 MB = 1048576
@@ -46,7 +46,7 @@ def run_specs(executions: DataFrame) -> DataFrame:
         depletion_text(spec).isNotNull().alias("has_depletion"),
         *depletion_fields(spec),
     )
-    df = with_rule_parts(with_axes(df))
+    df = with_axes(df).withColumn("rule_ok", rule_can_run(F.col("rule_json")))
     thr = axis_by_name(F.col("axes"), THROUGHPUT_AXIS)
     names = F.transform("axes", lambda a: a["axis"])
     return df.filter(F.col("axes").isNotNull()).select(
@@ -241,9 +241,9 @@ def depletion_workload(executions: DataFrame) -> DataFrame:
 def assign_job_roles(executions: DataFrame) -> DataFrame:
     """One row per job of each planned test: producer or consumer, and its group."""
     plan = build_test_plan(executions)
-    jobs = plan.select("run_id", "seq", "num_producers", "group_size",
+    jobs = plan.filter("num_jobs > 0").select("run_id", "seq", "num_producers", "group_size",
                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("num_jobs") - 1))
-                       .alias("job_index")).filter(F.col("job_index") >= 0)
+                       .alias("job_index"))
     is_prod = F.col("job_index") < F.col("num_producers")
     return jobs.select(
         "run_id", "seq", "job_index",

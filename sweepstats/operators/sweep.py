@@ -7,25 +7,25 @@ length of its throughput axis, so no window partition grows with the data.
 
 ``Sweep`` builds each intermediate table once and hands the same DataFrame to
 every consumer. The two tables every decision reads -- one row per job stream
-and one row per test -- are persisted (memory, spilling to disk), so the log
-table is scanned once for result lines and once for envelopes, not once per
-branch of the decision plan. Lost blocks are recomputed from lineage.
+and one row per test -- are written to the shared folder first, under a new path
+for each ``Sweep``, so the log table is scanned once for result lines and once
+for envelopes, and a later call always sees the tables as they are then.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sweepstats.functions.names import cluster_fields, stack_name_from_arn
-from sweepstats.functions.specs import RULE_PARTS, rule_tripped
+from sweepstats.functions.specs import rule_tripped
 from sweepstats.operators.joins import broadcast_if_small
 from sweepstats.operators.logs import filter_producer_envelopes, resolved_sessions
 from sweepstats.operators.runs import broker_labels, log_group_outputs
 from sweepstats.operators.specs import plan_points, run_specs
+from sweepstats.sources.sinks import intermediate
 
 TEST_KEY = ["run_id", "test_id"]
 CUTOFF_COLUMNS = ["run_id", "seq", "series", "throughput_mb", "tripped", "executed",
@@ -57,9 +57,8 @@ class Sweep:
         res = resolved_sessions(self.executions, self.stack_outputs, self.log_events, self.specs)
         # One row per job stream, read by every decision table: keep it
         # instead of scanning the log table once per consumer.
-        return res.filter(F.col("kind") == "test").select(
-            "run_id", "log_stream", "num_producers", "throughput_mb", "seq") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return intermediate(res.filter(F.col("kind") == "test").select(
+            "run_id", "log_stream", "num_producers", "throughput_mb", "seq"))
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -117,19 +116,19 @@ class Sweep:
         with_producers = self.producer_jobs.select(*TEST_KEY).distinct()
         out = self.counts.join(with_producers, TEST_KEY, "left_semi").join(per_test, TEST_KEY, "left")
         n_env = F.coalesce(F.col("num_envelopes"), F.lit(0)).cast("bigint")
-        return out.select(
+        return intermediate(out.select(
             "run_id", "test_id", "throughput_mb", "num_producers",
             n_env.alias("num_envelopes"),
             F.col("error_count_sum").cast("bigint").alias("error_count_sum"),
             "mb_sec_sum", "mb_sec_min",
             (n_env >= F.col("num_producers")).alias("is_complete"),
             "seq",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ))
 
     @cached_property
     def flags(self) -> DataFrame:
         """Each run's stop rule applied to total producer MB/s over requested throughput."""
-        rules = self.specs.select("run_id", "rule_json", "rule_ok", *RULE_PARTS)
+        rules = self.specs.select("run_id", "rule_json")
         t = self.totals.join(broadcast_if_small(rules, basis=self.executions), "run_id", "left")
         ratio = F.when(F.col("is_complete") & (F.col("throughput_mb") > 0),
                        F.try_divide(F.col("mb_sec_sum"), F.col("throughput_mb").cast("double")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sweepstats.operators import aggregates as agg
 from sweepstats.operators import logs, runs, specs, sweep
 from sweepstats.session import use_utc
-from sweepstats.sources.sinks import write_results
+from sweepstats.sources.sinks import result_table
 from sweepstats.sources.tables import Tables
 
 
@@ -64,12 +64,8 @@ def expand_parameter_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_test_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every run's test plan; with ``out`` it is also written there, one folder per run."""
-    plan = specs.build_test_plan(_t(spark, root).executions)
-    if out is None:
-        return plan
-    write_results(plan, out, partition_by=("run_id",))
-    return spark.read.parquet(out).select(*plan.columns)
+    """Every run's test plan, written as a table (to ``out`` if given) and read back."""
+    return result_table(specs.build_test_plan(_t(spark, root).executions), "test_plan", out)
 
 
 def topic_names(spark: SparkSession, root: str) -> DataFrame:
@@ -149,10 +145,11 @@ def extraction_rejects(spark: SparkSession, root: str) -> DataFrame:
     return logs.extraction_rejects(t.executions, t.stack_outputs, t.log_events)
 
 
-def latency_throughput_report(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: latency against requested throughput per cluster and configuration."""
+def latency_throughput_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Latency against requested throughput per cluster and configuration, written as a table."""
     t = _t(spark, root)
-    return logs.latency_throughput_report(t.executions, t.stack_outputs, t.log_events)
+    report = logs.latency_throughput_report(t.executions, t.stack_outputs, t.log_events)
+    return result_table(report, "latency_throughput_report", out)
 
 
 # -- configuration aggregates ---------------------------------------------
@@ -188,18 +185,25 @@ DEFAULT_CUSTOM_PAIRS = [("sent_records", "sum"), ("sent_records_sec", "sum"),
 
 
 def aggregate_custom(spark: SparkSession, root: str,
-                     pairs: Sequence[tuple[str, object]] = tuple(DEFAULT_CUSTOM_PAIRS)) -> DataFrame:
-    return agg.aggregate_custom(producer_rows(spark, root), list(pairs)).drop("group_params")
+                     pairs: Sequence[tuple[str, object]] = tuple(DEFAULT_CUSTOM_PAIRS),
+                     consumers: bool = False) -> DataFrame:
+    """Aggregates of the caller's choice per configuration, over producer or consumer results."""
+    rows = consumer_rows(spark, root) if consumers else producer_rows(spark, root)
+    return agg.aggregate_custom(rows, list(pairs)).drop("group_params")
 
 
-def filter_stats(spark: SparkSession, root: str, where=None, having=None) -> DataFrame:
-    """Producer aggregate between a row predicate and an aggregate predicate.
+def filter_stats(spark: SparkSession, root: str, where=None, having=None,
+                 consumers: bool = False) -> DataFrame:
+    """Producer or consumer aggregate between a row predicate and an aggregate predicate.
 
     Defaults keep finished jobs (a duration ratio is known) and configurations
     seen at least once.
     """
     where = F.col("duration_ratio").isNotNull() if where is None else where
     having = (F.col("num_tests") > 0) if having is None else having
+    if consumers:
+        out = agg.filter_stats(consumer_rows(spark, root), where, having, agg.aggregate_consumer_rows)
+        return out.select(*agg.CONSUMER_AGG_COLUMNS)
     out = agg.filter_stats(producer_rows(spark, root), where, having)
     return out.select(*agg.PRODUCER_AGG_COLUMNS)
 
@@ -220,12 +224,14 @@ def series_max_throughput(spark: SparkSession, root: str,
     return agg.series_max_throughput(kept)
 
 
-def facet_series(spark: SparkSession, root: str) -> DataFrame:
-    return agg.facet_series(_producer_agg(spark, root))
+def facet_series(spark: SparkSession, root: str, **keys: Sequence[str]) -> DataFrame:
+    """Chart rows; ``metrics``, ``row_keys``, ``column_keys`` and ``colour_keys`` may be given."""
+    return agg.facet_series(_producer_agg(spark, root), **keys)
 
 
-def facet_labels(spark: SparkSession, root: str) -> DataFrame:
-    return agg.facet_labels(_producer_agg(spark, root))
+def facet_labels(spark: SparkSession, root: str, **keys: Sequence[str]) -> DataFrame:
+    """Labels and titles of the chart rows, with the same keys and ``title_keys``."""
+    return agg.facet_labels(_producer_agg(spark, root), **keys)
 
 
 # -- sweep decisions --------------------------------------------------------
@@ -258,16 +264,12 @@ def test_successors(spark: SparkSession, root: str) -> DataFrame:
 def sweep_stop_decisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stop decisions for every planned test.
 
-    With ``out`` the plan (``out/plan``) and the decisions (``out/decisions``)
-    are written as tables and the written decisions are returned.
+    The plan and the decisions are written as tables (to ``out/plan`` and
+    ``out/decisions`` if given); the written decisions are returned.
     """
     sw = _sweep(spark, root)
-    decisions = sw.decisions()
-    if out is None:
-        return decisions
-    write_results(specs.build_test_plan(sw.executions), f"{out}/plan", partition_by=("run_id",))
-    write_results(decisions, f"{out}/decisions", partition_by=("run_id",))
-    return spark.read.parquet(f"{out}/decisions").select(*decisions.columns)
+    result_table(specs.build_test_plan(sw.executions), "test_plan", out and f"{out}/plan")
+    return result_table(sw.decisions(), "stop_decisions", out and f"{out}/decisions")
 
 
 def series_saturation_summary(spark: SparkSession, root: str) -> DataFrame:

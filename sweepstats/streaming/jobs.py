@@ -19,6 +19,7 @@ doubles anything, and the final tables equal the batch jobs.
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from sweepstats.operators import brokers, logs
 from sweepstats.operators.joins import broadcast_if_small, range_join
 from sweepstats.operators.runs import run_windows
 from sweepstats.session import checkpoint_root, use_utc
+from sweepstats.sources.sinks import intermediate
 from sweepstats.sources.tables import Tables, read_stream
 
 # Event-time lateness after which a depletion poll is taken as final. The
@@ -192,15 +194,9 @@ def run_depletion_monitor(spark: SparkSession, root: str, lateness: str = DEFAUL
 
     def decide(samples: DataFrame, watermark, batch_id: int) -> None:
         ex, jobs = t.executions, t.jobs
-        probes = brokers.throughput_probe(ex, jobs, samples)
-        decided = read_store(spark, f"{folder}/outcomes")
-        if decided is not None:
-            probes = probes.join(decided.select("run_id", "test_id"), ["run_id", "test_id"],
-                                 "left_anti")
+        probes = undecided_probes(spark, root, samples)
         phases = brokers.depletion_phases(ex, jobs).select("run_id", "test_id", "k_end")
-        probes = probes.join(phases, ["run_id", "test_id"])
-        if watermark is not None:
-            probes = probes.filter(F.col("poll_ts") <= F.lit(watermark))
+        probes = probes.join(phases, ["run_id", "test_id"]).filter(F.col("poll_ts") <= F.lit(watermark))
         complete = F.max("k").over(Window.partitionBy("run_id", "test_id")) == F.col("k_end")
         probes = probes.withColumn("complete", complete)
         append_batch(probes.drop("complete", "k_end"), f"{folder}/probes", batch_id)
@@ -215,25 +211,38 @@ def run_depletion_monitor(spark: SparkSession, root: str, lateness: str = DEFAUL
 
     run_until_caught_up(read_stream(spark, root, "broker_metrics", max_files_per_trigger), batch,
                         f"{folder}/_checkpoint")
-    # Once the source is fully read, every remaining poll is final.
-    store = read_store(spark, f"{folder}/samples")
-    if store is not None:
-        decide(store.drop("batch_id"), None, 1 << 40)
     return folder
 
 
-def credit_depletion_monitor(spark: SparkSession, root: str) -> DataFrame:
-    """Depletion outcomes decided by a restartable stream over broker samples."""
+def undecided_probes(spark: SparkSession, root: str, samples: DataFrame) -> DataFrame:
+    """Polls of the depletion phases that have no final outcome yet."""
+    t = Tables(spark, root)
+    probes = brokers.throughput_probe(t.executions, t.jobs, samples)
+    decided = read_store(spark, f"{job_folder(spark, 'credit_depletion_monitor', root)}/outcomes")
+    return probes if decided is None else probes.join(
+        decided.select("run_id", "test_id"), ["run_id", "test_id"], "left_anti")
+
+
+def credit_depletion_monitor(spark: SparkSession, root: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Depletion outcomes kept by a restartable stream over broker samples.
+
+    A phase is decided for good once no sample that is at most ``lateness`` late
+    can change it. The others are returned as they stand now, but not stored,
+    so samples that arrive later still count.
+    """
     use_utc(spark)
-    folder = run_depletion_monitor(spark, root)
+    folder = run_depletion_monitor(spark, root, lateness)
     store = read_store(spark, f"{folder}/outcomes")
     if store is None:
         t = Tables(spark, root)
         return brokers.detect_depletion(t.executions, brokers.throughput_probe(
             t.executions, t.jobs, t.broker_metrics)).limit(0)
     w = Window.partitionBy("run_id", "test_id").orderBy("batch_id")
-    return (store.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select("run_id", "test_id", "outcome", "decided_ts", "high_ts"))
+    columns = ["run_id", "test_id", "outcome", "decided_ts", "high_ts"]
+    final = store.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(*columns)
+    samples = spark.read.parquet(f"{folder}/samples").drop("batch_id")
+    open_now = brokers.detect_depletion(Tables(spark, root).executions, undecided_probes(spark, root, samples))
+    return final.unionByName(open_now.select(*columns))
 
 
 # --------------------------------------------------------------------------
@@ -244,53 +253,80 @@ LIVE_COLUMNS = ["config_key", "sent_mb_sec_min", "latency_ms_p50_mean", "latency
                 "duration_ratio_max", "num_tests", "sent_div_requested"]
 
 
+STREAM_KEY = ["log_group", "log_stream"]
+SIDES = (("producer", logs.producer_results, agg.aggregate_producer_rows),
+         ("consumer", logs.consumer_results, agg.aggregate_consumer_rows))
+
+
+def _stream_rows(rows: DataFrame) -> DataFrame:
+    """All rows of each stream's latest computation; a stream may belong to several runs."""
+    last = F.max("batch_id").over(Window.partitionBy(*STREAM_KEY))
+    return (rows.withColumn("_last", last).filter(F.col("batch_id") == F.col("_last"))
+            .filter(F.col("config_key").isNotNull()).drop("_last", "batch_id")
+            .dropDuplicates(["run_id", *STREAM_KEY]))
+
+
+def refresh_live_results(spark: SparkSession, root: str, touched: DataFrame) -> None:
+    """Compute the given streams and every configuration that they are or were in anew."""
+    folder = job_folder(spark, "live_test_results", root)
+    t = Tables(spark, root)
+    version = time.time_ns()  # orders computations across micro-batches and restarts
+    touched = intermediate(touched)
+    lines = spark.read.parquet(f"{folder}/lines").drop("batch_id").join(broadcast_if_small(touched), STREAM_KEY)
+    ex, so = t.executions, t.stack_outputs
+    joined = range_join(lines, run_windows(ex, so), ["log_group"], "ts", "lo", "hi", basis=ex)
+    feats = logs.stream_features(joined.select("run_id", *STREAM_KEY, "line_no", "ts", "message", "line_kind"))
+    valid = feats.filter(F.col("role").isNotNull() & F.col("has_later"))
+    resolved = intermediate(logs.resolve_streams(valid, logs.run_dimension(ex)))
+    for side, results, aggregate in SIDES:
+        before = read_store(spark, f"{folder}/{side}_jobs")
+        # A touched stream without a result is recorded too, so an earlier one stops counting.
+        now = intermediate(touched.join(agg.parameter_set(results(resolved)), STREAM_KEY, "left"))
+        keys = now.select("config_key")
+        if before is not None:
+            keys = keys.unionByName(_stream_rows(before).join(touched, STREAM_KEY, "left_semi").select("config_key"))
+        keys = intermediate(keys.filter(F.col("config_key").isNotNull()).distinct())
+        append_batch(now, f"{folder}/{side}_jobs", version)
+        current = _stream_rows(spark.read.parquet(f"{folder}/{side}_jobs")).join(broadcast_if_small(keys), "config_key")
+        # A configuration that all its jobs have left keeps a row without values.
+        append_batch(keys.join(aggregate(current).drop("group_params"), "config_key", "left"),
+                     f"{folder}/{side}_agg", version)
+
+
 def run_live_results(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> str:
-    """Keep per-job results and per-configuration aggregates current while logs arrive."""
+    """Keep per-job results and per-configuration aggregates current while logs arrive.
+
+    Streams are computed anew when they get lines, and when the run of their log
+    group has changed since the last call (a running one gains a stop time).
+    """
     folder = job_folder(spark, "live_test_results", root)
     t = Tables(spark, root)
-    stream_key = ["log_group", "log_stream"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
         kind = logs.line_kind(F.col("message"))
-        lines = df.select("log_group", "log_stream", "line_no", "ts", "message",
-                          kind.alias("line_kind")).filter(F.col("line_kind").isNotNull())
+        lines = intermediate(df.select(*STREAM_KEY, "line_no", "ts", "message", kind.alias("line_kind"))
+                             .filter(F.col("line_kind").isNotNull()))
         append_batch(lines, f"{folder}/lines", batch_id)
-        touched = lines.select(*stream_key).distinct()
-        store = spark.read.parquet(f"{folder}/lines").drop("batch_id")
-        mine = store.join(broadcast_if_small(touched), stream_key)
-        # Executions and stack outputs are re-read: running runs gain a stop time.
-        ex, so = t.executions, t.stack_outputs
-        windows = run_windows(ex, so)
-        joined = range_join(mine, windows, ["log_group"], "ts", "lo", "hi")
-        feats = logs.stream_features(joined.select("run_id", "log_group", "log_stream", "line_no",
-                                                   "ts", "message", "line_kind"))
-        valid = feats.filter(F.col("role").isNotNull() & F.col("has_later"))
-        res = logs.resolve_streams(valid, logs.run_dimension(ex))
-        prod = agg.parameter_set(logs.producer_results(res))
-        cons = agg.parameter_set(logs.consumer_results(res))
-        # A touched stream without a result is recorded as such, so an earlier
-        # result of that stream stops counting.
-        p_rows = touched.join(prod, stream_key, "left")
-        c_rows = touched.join(cons, stream_key, "left")
-        append_batch(p_rows, f"{folder}/producer_jobs", batch_id)
-        append_batch(c_rows, f"{folder}/consumer_jobs", batch_id)
-        for side, fn in (("producer", agg.aggregate_producer_rows),
-                         ("consumer", agg.aggregate_consumer_rows)):
-            cur = latest_per_key(spark.read.parquet(f"{folder}/{side}_jobs"), stream_key)
-            cur = cur.filter(F.col("config_key").isNotNull())
-            keys = (p_rows if side == "producer" else c_rows).select("config_key") \
-                .filter(F.col("config_key").isNotNull()).distinct()
-            rows = cur.join(broadcast_if_small(keys), "config_key")
-            append_batch(fn(rows).drop("group_params"), f"{folder}/{side}_agg", batch_id)
+        refresh_live_results(spark, root, lines.select(*STREAM_KEY).distinct())
 
     run_until_caught_up(read_stream(spark, root, "log_events", max_files_per_trigger), batch,
                         f"{folder}/_checkpoint")
+    runs = intermediate(run_windows(t.executions, t.stack_outputs).join(
+        t.executions.select("run_id", "spec_json", "execution_arn"), "run_id")
+        .select("log_group", F.xxhash64("run_id", "lo", "hi", "spec_json", "execution_arn").alias("state")))
+    seen = read_store(spark, f"{folder}/runs")
+    lines = read_store(spark, f"{folder}/lines")
+    if seen is not None and lines is not None:
+        changed = runs.join(seen, ["log_group", "state"], "left_anti").select("log_group").distinct()
+        if not changed.isEmpty():
+            refresh_live_results(spark, root, lines.select(*STREAM_KEY).distinct().join(changed, "log_group", "left_semi"))
+    append_batch(runs, f"{folder}/runs", time.time_ns())
     return folder
 
 
 def live_table(spark: SparkSession, folder: str, side: str) -> DataFrame | None:
     store = read_store(spark, f"{folder}/{side}_agg")
-    return None if store is None else latest_per_key(store, ["config_key"])
+    return None if store is None else latest_per_key(store, ["config_key"]).filter(F.col("num_tests").isNotNull())
 
 
 def live_test_results(spark: SparkSession, root: str) -> DataFrame:

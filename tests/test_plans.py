@@ -3,7 +3,9 @@
 import contextlib
 import io
 
+from sweepstats.operators import logs
 from sweepstats.plans import brokers, cloud
+from sweepstats.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -13,8 +15,13 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+def cloud_tables(spark, root):
+    tables = Tables(spark, root)
+    return tables.executions, tables.stack_outputs, tables.log_events
+
+
 def test_flagship_plan(spark, sf001):
-    text = plan_text(cloud.latency_throughput_report(spark, sf001))
+    text = plan_text(logs.latency_throughput_report(*cloud_tables(spark, sf001)))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
     # The log scan reads only the columns the job needs.

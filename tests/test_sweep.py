@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sweepstats.functions.specs import rule_tripped, with_rule_parts
+from sweepstats.functions.specs import rule_can_run, rule_tripped
 from sweepstats.operators.sweep import Sweep
 
 RULE = '{"less-than": ["sent_div_requested_mb_per_sec", 0.995]}'
@@ -11,7 +11,7 @@ RULE = '{"less-than": ["sent_div_requested_mb_per_sec", 0.995]}'
 
 def tripped(spark, rule, ratio):
     df = spark.createDataFrame([(rule, ratio)], "rule_json string, ratio double")
-    return with_rule_parts(df).select(rule_tripped(F.col("ratio"))).first()[0]
+    return df.select(rule_tripped(F.col("ratio"))).first()[0]
 
 
 def test_rule_values(spark):
@@ -24,6 +24,16 @@ def test_rule_values(spark):
     assert tripped(spark, nested, 0.95) is True
     assert tripped(spark, nested, 0.8) is False
     assert tripped(spark, '{"equals": ["sent_div_requested_mb_per_sec", 1]}', 0.5) is None
+    deep = '{"less-than": [0, {"greater-than": [{"less-than": [%s, 0.9]}, 0.5]}]}'
+    assert tripped(spark, deep % '"sent_div_requested_mb_per_sec"', 0.8) is True
+    assert tripped(spark, deep % '"sent_div_requested_mb_per_sec"', 0.95) is False
+
+
+def test_rules_with_unknown_operators_cannot_run(spark):
+    deep = '{"less-than": [0, {"greater-than": [{"%s": [1, 0.9]}, 0.5]}]}'
+    rules = [None, RULE, deep % "less-than", deep % "equals", "{}", "not json", '{"less-than": [1]}']
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rules)], "i int, rule string")
+    assert [r[0] for r in df.sort("i").select(rule_can_run(F.col("rule"))).collect()] == [True] * 3 + [False] * 4
 
 
 @pytest.fixture()
