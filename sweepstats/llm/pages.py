@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sweepstats.llm.storage import stored
+
 MIN_PAGES = 5
 MIN_SHARE = 0.02
 
@@ -184,8 +186,8 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
             yield pd.DataFrame({"host": [k[0] for k in found], "pages": found.values(),
                                 "subtree": pd.array([k[1] for k in found], dtype="Int64")})
 
-    counts = pages.select(host().alias("host"), "html").mapInPandas(
-        count, "host string, pages long, subtree long").groupBy("host", "subtree").agg(F.sum("pages").alias("pages"))
+    counts = stored(pages.select(host().alias("host"), "html").mapInPandas(
+        count, "host string, pages long, subtree long").groupBy("host", "subtree").agg(F.sum("pages").alias("pages")))
     totals = counts.where("subtree IS NULL").select("host", F.col("pages").alias("total"))
     return (counts.where("subtree IS NOT NULL").where(F.col("pages") >= min_pages).join(totals, "host")
             .where(F.col("pages") >= min_share * F.col("total"))
@@ -201,7 +203,7 @@ def extract_pages(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float
     templates in a join whose large partitions Spark splits, so one host may
     have any share of all pages.
     """
-    templates = site_templates(pages, min_pages, min_share)
+    templates = stored(site_templates(pages, min_pages, min_share))
     joined = pages.select("page_id", "url", "html", host().alias("host")).join(templates, "host", "left")
 
     @F.pandas_udf("string")
