@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sweepstats.llm.storage import stored
+
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 STRATUM_ROWS = 2000
@@ -63,13 +65,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
     Null texts have size 0; a null source is a source of its own. A source
     without words keeps each document once. An empty table gives no rows.
     """
-    sized = docs.withColumn("mix_size", word_count())
-    rates = source_targets(sized.select("source", F.col("mix_size").alias("size")), weights, most).select(
+    key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")))
+    sized = docs.withColumn("mix_size", word_count()).withColumn("_mix_key", key)
+    # Written first, so that Spark knows its size: one row per source, small enough to send to all tasks.
+    targets = stored(source_targets(sized.select("source", F.col("mix_size").alias("size")), weights, most))
+    rates = targets.select(
         F.col("source").alias("_mix_source"), F.col("source_size").alias("mix_source_size"),
         F.col("target").alias("mix_target"), F.col("rate").alias("_mix_rate"), F.col("rows").alias("_mix_rows"))
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")))
     dealt = (sized.join(rates, F.col("source").eqNullSafe(F.col("_mix_source")))
-             .withColumn("_mix_key", key)
              .withColumn("_mix_stratum", F.pmod(F.col("_mix_key"), F.ceil(F.col("_mix_rows") / STRATUM_ROWS))))
     place = F.row_number().over(
         Window.partitionBy("_mix_source", "_mix_stratum").orderBy(F.desc("mix_size"), "_mix_key"))
