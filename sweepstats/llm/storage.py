@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepstats.session import checkpoint_root
+from sweepstats.sources.sinks import intermediate
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -16,12 +15,8 @@ def stored(df: DataFrame) -> DataFrame:
 
     Cuts the lineage: a lost executor re-reads the table instead of computing
     it anew, so generated row numbers and names cannot change between uses.
-    The folder ``<spark.checkpoint.dir>/llm-tables`` may be deleted when no job
-    that reads from it is left.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/llm-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return intermediate(df)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
