@@ -280,6 +280,18 @@ def cluster_size_comparison(spark: SparkSession, root: str) -> DataFrame:
     return _sweep(spark, root).cluster_comparison()
 
 
+def cluster_efficiency_per_broker(spark: SparkSession, root: str) -> DataFrame:
+    """Sustained MB/s per broker of each cluster, to compare clusters of different sizes.
+
+    Clusters without a sustained throughput keep their row, with a null.
+    """
+    brokers = runs.cluster_properties(_t(spark, root).executions).groupBy("cluster_name").agg(
+        F.max("num_brokers").cast("bigint").alias("num_brokers"))
+    return cluster_size_comparison(spark, root).join(brokers, "cluster_name", "left").select(
+        "cluster_name", F.col("size_rank").cast("bigint").alias("size_rank"), "num_brokers", "max_sustained_mb",
+        F.try_divide(F.col("max_sustained_mb").cast("double"), F.col("num_brokers")).alias("sustained_mb_per_broker"))
+
+
 def rejected_specs(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose specification cannot be planned, with the reason."""
     return specs.rejected_specs(_t(spark, root).executions)

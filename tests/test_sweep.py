@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sweepstats.functions.specs import rule_can_run, rule_tripped
 from sweepstats.operators.sweep import Sweep
+from sweepstats.plans import cloud
 
 RULE = '{"less-than": ["sent_div_requested_mb_per_sec", 0.995]}'
 
@@ -76,3 +77,14 @@ def test_decisions_written_and_read_back(spark, sf001):
     assert sorted(map(repr, written.collect())) == sorted(map(repr, direct.select(*written.columns).collect()))
     plan = spark.read.parquet(os.path.join(out, "plan"))
     assert plan.count() == cloud.build_test_plan(spark, sf001).count()
+
+
+def test_efficiency_per_broker(spark, sf001):
+    expected = {r["cluster_name"]: r["max_sustained_mb"] for r in cloud.cluster_size_comparison(spark, sf001).collect()}
+    found = cloud.cluster_efficiency_per_broker(spark, sf001).collect()
+    assert {r["cluster_name"]: r["max_sustained_mb"] for r in found} == expected and len(found) == len(expected)
+    for row in found:
+        if row["max_sustained_mb"] is None or not row["num_brokers"]:
+            assert row["sustained_mb_per_broker"] is None
+        else:
+            assert row["sustained_mb_per_broker"] * row["num_brokers"] == pytest.approx(row["max_sustained_mb"])
