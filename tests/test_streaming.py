@@ -84,3 +84,23 @@ def test_log_ingest_stream(spark, split_root):
     keys = raw.select("log_group", "log_stream", "line_no").distinct().count()
     assert got.count() == keys
     assert got.filter("message RLIKE '[ \\t\\r]$'").count() == 0
+
+
+def test_data_that_arrives_after_a_stop_counts(spark, sf001):
+    """Half of the rows, a call that catches up and stops, then the other half."""
+    root = tempfile.mkdtemp(prefix="run-")
+    t = Tables(spark, sf001)
+    for name in ("stack_outputs", "jobs", "clusters", "executions"):
+        getattr(t, name).write.parquet(os.path.join(root, f"{name}.parquet"))
+    halves = {name: getattr(t, name).withColumn("_part", F.ntile(2).over(Window.orderBy("ts", "ingest_ts")))
+              for name in ("broker_metrics", "log_events")}
+    for part in (1, 2):
+        for name, rows in halves.items():
+            rows.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(
+                os.path.join(root, f"{name}.parquet"))
+        depletion = jobs.credit_depletion_monitor(spark, root)
+        live = jobs.live_test_results(spark, root)
+        now = Tables(spark, root)
+        assert same(depletion, brokers.detect_depletion(now.executions, brokers.throughput_probe(
+            now.executions, now.jobs, now.broker_metrics)))
+        assert same(live, cloud.aggregate_producers(spark, root).select(*jobs.LIVE_COLUMNS))
