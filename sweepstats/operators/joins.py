@@ -48,39 +48,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
 
 def range_join(facts: DataFrame, ranges: DataFrame, keys: list[str], ts: str,
                lo: str, hi: str, max_rows: int = MAX_BROADCAST_ROWS,
-               bucket_seconds: int = 3600, how: str = "inner",
-               basis: DataFrame | None = None) -> DataFrame:
+               how: str = "inner", basis: DataFrame | None = None) -> DataFrame:
     """Join each fact row to every range row with equal keys and lo <= ts <= hi.
 
-    ``hi`` may be NULL for an open range. The range side is broadcast when it
-    is small (``basis`` as in ``broadcast_if_small``). Otherwise both sides
-    are keyed by (keys, time bucket): each range
-    is exploded over the buckets it covers, so no single key (such as one log
-    group shared by many runs) lands in one task.
+    ``hi`` may be NULL for an open range. Both sides are keyed by (keys, time
+    bucket), each range being repeated for the buckets it covers, so a row meets
+    only ranges of about its own time, however many share its key (such as the
+    runs of one log group). The range side is broadcast when it is small
+    (``basis`` as in ``broadcast_if_small``), in buckets of a day to keep it so.
+    Otherwise buckets of an hour spread a hot key over many tasks.
+
+    Rows later than every bound of a range share one last bucket. Open ranges
+    end there, so the facts need not be read for their latest time.
     """
-    fact_cols = facts.columns
-    cond_keys = [facts[k] == ranges[k] for k in keys]
-    in_range = (facts[ts] >= ranges[lo]) & (ranges[hi].isNull() | (facts[ts] <= ranges[hi]))
-    if is_small(ranges if basis is None else basis, max_rows):
-        cond = reduce(lambda a, b: a & b, cond_keys + [in_range])
-        joined = facts.join(F.broadcast(ranges), cond, how)
-        return joined.select(*[facts[c] for c in fact_cols],
-                             *[ranges[c] for c in ranges.columns if c not in keys])
-
-    b = F.lit(bucket_seconds)
-    open_end = facts.agg(F.max(ts).alias("m")).select(F.unix_seconds("m")).first()[0] or 0
-    rb = ranges.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(F.unix_seconds(F.col(lo)) / b),
-                             F.floor(F.coalesce(F.unix_seconds(F.col(hi)), F.lit(open_end)) / b))),
-    )
-    fb = facts.withColumn("_bucket", F.floor(F.unix_seconds(F.col(ts)) / b))
-    cond = reduce(lambda a, c: a & c,
-                  [fb[k] == rb[k] for k in keys] + [fb["_bucket"] == rb["_bucket"]]
-                  + [(fb[ts] >= rb[lo]) & (rb[hi].isNull() | (fb[ts] <= rb[hi]))])
-    joined = fb.join(rb, cond, how)
-    return joined.select(*[fb[c] for c in fact_cols],
-                         *[rb[c] for c in ranges.columns if c not in keys])
+    small = is_small(ranges if basis is None else basis, max_rows)
+    seconds = F.lit(86400 if small else 3600)
+
+    def bucket(t: str) -> Column:
+        return F.floor(F.unix_seconds(F.col(t)) / seconds)
+
+    last = ranges.agg(F.max(F.greatest(bucket(lo), bucket(hi))) + 1).scalar()
+    rb = ranges.filter(F.col(hi).isNull() | (F.col(lo) <= F.col(hi))).withColumn(
+        "_bucket", F.explode(F.sequence(bucket(lo), F.coalesce(bucket(hi), last))))
+    fb = facts.withColumn("_bucket", F.least(bucket(ts), last))
+    fact, span = (lambda c: F.col(f"fact.`{c}`")), (lambda c: F.col(f"span.`{c}`"))
+    cond = reduce(lambda a, c: a & c, [fact(k) == span(k) for k in [*keys, "_bucket"]]
+                  + [fact(ts) >= span(lo), span(hi).isNull() | (fact(ts) <= span(hi))])
+    joined = fb.alias("fact").join((F.broadcast(rb) if small else rb).alias("span"), cond, how)
+    return joined.select(*[fact(c) for c in facts.columns],
+                         *[span(c) for c in ranges.columns if c not in keys])
 
 
 def first_true(*conds: tuple[Column, str]) -> Column:
