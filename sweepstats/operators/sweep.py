@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 
 from sweepstats.functions.names import cluster_fields, stack_name_from_arn
 from sweepstats.functions.specs import rule_tripped
+from sweepstats.functions.text import CONSUMER_TOOL, PRODUCER_TOOL
 from sweepstats.operators.joins import broadcast_if_small
-from sweepstats.operators.logs import filter_producer_envelopes, resolved_sessions
+from sweepstats.operators.logs import (
+    filter_producer_envelopes,
+    resolve_streams,
+    resolved_sessions,
+    run_dimension,
+)
 from sweepstats.operators.runs import broker_labels, log_group_outputs
 from sweepstats.operators.specs import plan_points, run_specs
 from sweepstats.sources.sinks import intermediate
@@ -192,6 +198,34 @@ class Sweep:
             (F.col("planned") - F.col("executed")).alias("skipped"),
             "trip_mb", "last_good_mb")
 
+    def progress(self) -> DataFrame:
+        """Per run: planned tests started, skipped by the stop rule and still to come.
+
+        A test is started once a client job of it has logged its command, even
+        if nothing followed. Runs without a log group are left out.
+        """
+        groups = broadcast_if_small(log_group_outputs(self.stack_outputs), basis=self.stack_outputs)
+        runs = (self.executions.select("run_id", "status", stack_name_from_arn("execution_arn").alias("stack_name"))
+                .join(groups, "stack_name").select("run_id", "status", "log_group"))
+        runs = broadcast_if_small(runs, basis=self.executions)
+        clients = (self.jobs.filter((F.col("job_kind") == "performance") & F.col("log_stream").isNotNull())
+                   .select("run_id", "log_stream").distinct().join(runs, "run_id"))
+        msg = F.col("message")
+        commands = self.log_events.filter(msg.contains(PRODUCER_TOOL) | msg.contains(CONSUMER_TOOL)).select(
+            "log_group", "log_stream", msg.alias("command")).join(clients, ["log_group", "log_stream"])
+        started = (resolve_streams(commands.select("run_id", "command"), run_dimension(self.executions, self.specs),
+                                   self.executions)
+                   .filter(F.col("seq").isNotNull()).select("run_id", "seq", F.lit(True).alias("started")).distinct())
+        durations = plan_points(self.executions, self.specs).select("run_id", "seq", "duration_sec")
+        tests = (self.cutoff.select("run_id", "seq", "executed").join(durations, ["run_id", "seq"])
+                 .join(started, ["run_id", "seq"], "left").join(runs.drop("log_group"), "run_id"))
+        begun = F.coalesce("started", F.lit(False))
+        remaining = ~begun & F.col("executed")
+        return tests.groupBy("run_id", "status").agg(
+            F.count(F.lit(1)).alias("planned"), F.count_if(begun).alias("started"),
+            F.count_if(~begun & ~F.col("executed")).alias("skipped"), F.count_if(remaining).alias("remaining"),
+            F.coalesce(F.sum(F.when(remaining, F.col("duration_sec"))), F.lit(0)).cast("bigint").alias("remaining_sec"))
+
     def cluster_comparison(self) -> DataFrame:
         """Per cluster: size rank, highest sustained and lowest tripping throughput."""
         labels = broker_labels(self.executions).select("run_id", "brokers", "size_rank")

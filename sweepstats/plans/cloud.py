@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepstats.operators import aggregates as agg
-from sweepstats.operators import logs, runs, specs, sweep
+from sweepstats.operators import diagnosis, logs, runs, specs, sweep
 from sweepstats.session import use_utc
 from sweepstats.sources.sinks import result_table
 from sweepstats.sources.tables import Tables
@@ -292,6 +292,51 @@ def cluster_efficiency_per_broker(spark: SparkSession, root: str) -> DataFrame:
         F.try_divide(F.col("max_sustained_mb").cast("double"), F.col("num_brokers")).alias("sustained_mb_per_broker"))
 
 
+def sweep_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: planned tests started, skipped and still to come, and the test time that remains."""
+    return _sweep(spark, root).progress()
+
+
+# -- what a test's logs and metrics tell --------------------------------------
+
+def _clients(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    t = _t(spark, root)
+    return diagnosis.client_results(t.executions, t.stack_outputs, t.log_events)
+
+
+def producer_consumer_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the consumers of each test kept up with its producers."""
+    return diagnosis.producer_consumer_balance(*_clients(spark, root))
+
+
+def series_latency_knee(spark: SparkSession, root: str) -> DataFrame:
+    """Per throughput series, where p99 latency first more than doubles."""
+    t = _t(spark, root)
+    resolved = logs.resolved_sessions(t.executions, t.stack_outputs, t.log_events)
+    return diagnosis.series_latency_knee(logs.producer_results(resolved))
+
+
+def setting_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What changing one setting does to producer latency, all else being equal."""
+    return diagnosis.setting_impact(_producer_agg(spark, root))
+
+
+def test_broker_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """What limited the cluster in each test: CPU, credits, traffic shaping, replication."""
+    return diagnosis.test_broker_conditions(
+        _clients(spark, root)[0], _sweep(spark, root).flags, _t(spark, root).broker_metrics)
+
+
+def test_completeness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which tests can be trusted: all clients gave a result and ran at the same time."""
+    return diagnosis.test_completeness_report(_t(spark, root).jobs, *_clients(spark, root))
+
+
+def test_throughput_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Minute by minute, the rate and latency that each test's producers reached."""
+    return diagnosis.test_throughput_timeline(producer_log_events(spark, root))
+
+
 def rejected_specs(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose specification cannot be planned, with the reason."""
     return specs.rejected_specs(_t(spark, root).executions)
