@@ -35,12 +35,12 @@ def _ngrams(text: str) -> Iterator[np.ndarray]:
     Lower case; whatever is not a letter separates words, as one blank.
     """
     codes = code_points(text.lower())
+    if not in_categories("L")[codes].any():
+        return
     blank = ~in_categories("LM")[codes]
     codes = np.where(blank, 32, codes)
     codes = codes[~(blank & np.roll(blank, 1))] if len(codes) > 1 else codes[~blank]
     codes = np.concatenate(([32], codes, [32])).astype(np.uint64)
-    if not (codes != 32).any():
-        return
     for start in range(0, len(codes), WINDOW):
         part = codes[start:start + WINDOW + max(SIZES) - 1]
         found, rolling = [], np.zeros(len(part), dtype=np.uint64)
@@ -126,7 +126,8 @@ def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     """``docs`` with lang_pred and lang_score (0 to 1), from the whole text alone.
 
     A null text or one without letters is ``und`` with score 0. Of languages
-    with equal scores the first in alphabetical order is taken.
+    with equal scores the first in alphabetical order is taken. Columns that
+    ``docs`` has under the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(languages)  # a few MB, whatever the corpus
 
@@ -134,5 +135,6 @@ def identify(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "lang_score"])
 
+    docs = docs.drop("lang_pred", "lang_score")
     found = docs.withColumn("_lang", predict("text"))
     return found.select(*docs.columns, "_lang.lang_pred", "_lang.lang_score")
