@@ -1,15 +1,14 @@
 """Main text of web pages, without the templates of their sites.
 
 Every element subtree that may belong to a site's template is hashed; Spark
-counts on how many pages of its host each hash occurs. Subtrees that recur
-across many pages are deleted, as are elements that say what they are: menus,
-headers, footers, sidebars, notices, adverts, forms, reader comments.
+counts in how many different articles of its host each hash occurs. Subtrees
+that recur across articles are deleted, as are elements that say what they are:
+menus, headers, footers, sidebars, notices, adverts, forms, reader comments.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -21,8 +20,7 @@ from pyspark.sql import functions as F
 
 from sweepstats.llm.storage import stored
 
-MIN_PAGES = 5
-MIN_SHARE = 0.02
+MIN_ARTICLES = 5
 
 UNSEEN = {"script", "style", "head", "title", "noscript", "template", "svg", "math", "canvas", "object",
           "iframe", "audio", "video", "select", "textarea", "button", "datalist"}
@@ -50,6 +48,10 @@ INLINE = {"a", "abbr", "b", "cite", "code", "em", "font", "i", "label", "small",
 MARKS = {"class", "id", "role", "hidden"}
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
@@ -67,10 +69,11 @@ class _Page(HTMLParser):
         self.pieces: list[str | None] = []  # None parts blocks
         self.open: list[_Element] = []
         self.unseen = 0  # open elements whose text is not shown
-        self.inside = 0  # open articles
         self.removed: list[tuple[int, int]] = []
         self.articles: list[tuple[int, int]] = []
         self.subtrees: list[tuple[int, int, int]] = []  # hash, start, end
+        self.within: list[list[int]] = [[]]  # hashes by the innermost open article; the first list is the page's own
+        self.parts: list[tuple[int, int, list[int]]] = []  # start and end of an article, hashes in it
         self.feed(html)
         self.close()
         while self.open:
@@ -95,10 +98,11 @@ class _Page(HTMLParser):
             named = names != " " and tag not in ("html", "body") and bool(FURNITURE_NAMES.search(names))
             furniture = furniture or named or role in FURNITURE_ROLES or "hidden" in values
             article = (article or role == "main") and not named
-        if tag == "header" and self.inside:
+        if tag == "header" and len(self.within) > 1:
             furniture = False  # an article's header has its title
         self.unseen += tag in UNSEEN
-        self.inside += article
+        if article:
+            self.within.append([])
         self.open.append(_Element(tag, len(self.pieces), furniture, article, article))
 
     def _imply_ends(self, tag: str) -> None:
@@ -127,18 +131,22 @@ class _Page(HTMLParser):
         element = self.open.pop()
         span = element.start, len(self.pieces)
         self.unseen -= element.tag in UNSEEN
-        self.inside -= element.own_article
         if element.article and self.open:
             self.open[-1].article = True
         if element.own_article:
             self.articles.append(span)
+            self.parts.append((*span, self.within.pop()))
         elif element.furniture and not element.article:
             self.removed.append(span)
-        prose = self.inside and element.tag == "p"  # an article's own prose may recur
+        prose = element.tag == "p" and len(self.within) > 1  # an article's own prose may recur
         if element.tag in TEMPLATES and not element.article and not prose:
-            text = " ".join(" ".join(p.split()) if p else "|" for p in self.pieces[span[0]:span[1]])
-            if text.strip(" |"):
-                self.subtrees.append((xxhash.xxh3_64_intdigest(f"{element.tag} {text}") - (1 << 63), *span))
+            text = " ".join(" ".join(p.split()) if p else "|" for p in self.pieces[span[0]:span[1]]).strip(" |")
+            if text:
+                # Apart, so that teasers of an article do not count against the article itself.
+                place = "article" if len(self.within) > 1 else "page"
+                digest = _digest(f"{place} {element.tag} {text}")
+                self.subtrees.append((digest, *span))
+                self.within[-1].append(digest)
         return element
 
     def text(self, ranges: list[tuple[int, int]], removed: Iterable[tuple[int, int]]) -> str:
@@ -152,6 +160,22 @@ class _Page(HTMLParser):
                          for piece, kept in zip(self.pieces, keep, strict=True))
         return " ".join(joined.split())
 
+    def occurrences(self) -> set[tuple[int, int, bool]]:
+        """(subtree, article, shown): subtrees, the text they stand in, and whether the page's text can have them.
+
+        An article is known by its text, so copies of it are one. What stands
+        outside articles belongs to the text of the whole page.
+        """
+        whole = self.text(self.articles, self.removed)
+        only_articles = bool(whole)
+        whole = _digest(whole or self.text([(0, len(self.pieces))], self.removed))
+        found = {(subtree, whole, not only_articles) for subtree in self.within[0]}
+        for start, end, subtrees in self.parts:
+            if subtrees:
+                article = whole if len(self.parts) == 1 and only_articles else _digest(self.text([(start, end)], self.removed))
+                found.update((subtree, article, True) for subtree in subtrees)
+        return found
+
 
 def main_text(html: str | None, recurring: set[int]) -> str:
     """The article of a page; of a page without one, all that is not furniture or template.
@@ -174,37 +198,35 @@ def host(url: str = "url") -> Column:
     return F.coalesce(F.regexp_extract(F.lower(F.col(url)), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit(""))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """(host, recurring): hashes of the subtrees on at least ``min_pages`` pages of
-    a host and ``min_share`` of all its pages. The share bounds a host's list."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def page_templates(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
+    """(host, page, recurring): per page (host, page, html), its subtrees that stand
+    in at least ``min_articles`` different articles of the host."""
+    def occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found: Counter = Counter()
-            for site, html in zip(frame["host"], frame["html"], strict=True):
-                found[site, None] += 1
-                found.update((site, digest) for digest in {s[0] for s in _Page(html or "").subtrees})
-            yield pd.DataFrame({"host": [k[0] for k in found], "pages": found.values(),
-                                "subtree": pd.array([k[1] for k in found], dtype="Int64")})
-
-    counts = stored(pages.select(host().alias("host"), "html").mapInPandas(
-        count, "host string, pages long, subtree long").groupBy("host", "subtree").agg(F.sum("pages").alias("pages")))
-    totals = counts.where("subtree IS NULL").select("host", F.col("pages").alias("total"))
-    return (counts.where("subtree IS NOT NULL").where(F.col("pages") >= min_pages).join(totals, "host")
-            .where(F.col("pages") >= min_share * F.col("total"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("recurring")))
-
-
-def extract_pages(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+            rows = [(site, page, *found) for site, page, html in zip(frame["host"], frame["page"], frame["html"], strict=True)
+                    for found in _Page(html or "").occurrences()]
+            yield pd.DataFrame(rows, columns=["host", "page", "subtree", "article", "shown"])
+
+    found = stored(pages.select("host", "page", "html").mapInPandas(
+        occurrences, "host string, page long, subtree long, article long, shown boolean"))
+    recurring = (found.select("host", "subtree", "page").distinct()
+                 .groupBy("host", "subtree").count().where(F.col("count") >= min_articles))
+    return (found.where("shown").select("host", "page", "subtree").distinct()
+            .join(recurring, ["host", "subtree"], "left_semi")
+            .groupBy("host", "page").agg(F.collect_list("subtree").alias("recurring")))
+
+
+def extract_pages(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
     """page_id, url and the main text of every page (page_id, url, html).
 
     Character references are decoded; white space becomes one space, also
     between blocks. A null or empty page has an empty text; repeated rows are
-    each returned; other columns are ignored. Pages meet their host's list of
-    templates in a join whose large partitions Spark splits, so one host may
-    have any share of all pages.
+    each returned; other columns are ignored. Pages meet only those templates
+    that they have themselves, so a host may have any number of pages and of
+    templates.
     """
-    templates = stored(site_templates(pages, min_pages, min_share))
-    joined = pages.select("page_id", "url", "html", host().alias("host")).join(templates, "host", "left")
+    keyed = pages.select("page_id", "url", "html", host().alias("host"), F.xxhash64("html").alias("page"))
+    joined = keyed.join(stored(page_templates(keyed, min_articles)), ["host", "page"], "left")
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, recurring: pd.Series) -> pd.Series:
