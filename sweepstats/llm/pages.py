@@ -209,7 +209,7 @@ def page_templates(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFr
 
     found = stored(pages.select("host", "page", "html").mapInPandas(
         occurrences, "host string, page long, subtree long, article long, shown boolean"))
-    recurring = (found.select("host", "subtree", "page").distinct()
+    recurring = (found.select("host", "subtree", "article").distinct()
                  .groupBy("host", "subtree").count().where(F.col("count") >= min_articles))
     return (found.where("shown").select("host", "page", "subtree").distinct()
             .join(recurring, ["host", "subtree"], "left_semi")
