@@ -138,8 +138,7 @@ class _Page(HTMLParser):
             self.parts.append((*span, self.within.pop()))
         elif element.furniture and not element.article:
             self.removed.append(span)
-        prose = element.tag == "p" and len(self.within) > 1  # an article's own prose may recur
-        if element.tag in TEMPLATES and not element.article and not prose:
+        if element.tag in TEMPLATES and not element.article:
             text = " ".join(" ".join(p.split()) if p else "|" for p in self.pieces[span[0]:span[1]]).strip(" |")
             if text:
                 # Apart, so that teasers of an article do not count against the article itself.
