@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sweepstats.llm.codepoints import codes as code_points
+from sweepstats.llm.storage import stored
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "format")
-SAMPLE_DOCS = 20_000
 EXAMPLES = 300
 LEAST_LENGTH = 16
 LEAST_BITS = 1.0  # per character, above random characters of the same alphabet
@@ -141,27 +141,24 @@ def _fixed(text: str, codes: np.ndarray, hexadecimal: np.ndarray) -> list[tuple[
     return sorted(found)
 
 
-def labelled_credentials(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """(kind, credential) found by the fixed patterns in about ``sample_docs`` documents."""
-    share = sample_docs / max(docs.count(), sample_docs)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
-
+def labelled_credentials(docs: DataFrame) -> DataFrame:
+    """(kind, credential) found by the fixed patterns in all documents, so that rare kinds are learned too."""
     def values(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hexadecimal = _table(HEX)
         for frame in frames:
             found = [(KINDS[k], v) for t in frame["text"].dropna() for _, k, _, v in _fixed(t, code_points(t), hexadecimal)]
             yield pd.DataFrame(found, columns=["kind", "credential"])
 
-    return sample.mapInPandas(values, "kind string, credential string")
+    return docs.select("text").mapInPandas(values, "kind string, credential string")
 
 
 def learn_formats(credentials: DataFrame, examples: int = EXAMPLES) -> list[Automaton]:
     """An automaton for each kind, from at most ``examples`` credentials chosen by hash."""
-    automata = []
+    automata, credentials = [], stored(credentials.distinct())
     kinds = [r["kind"] for r in credentials.select("kind").distinct().orderBy("kind").collect()]
     for kind in kinds:
         chosen = (credentials.where(F.col("kind").eqNullSafe(kind)).where("credential <> ''").select("credential")
-                  .distinct().orderBy(F.xxhash64("credential"), "credential").limit(examples).collect())
+                  .orderBy(F.xxhash64("credential"), "credential").limit(examples).collect())
         if chosen:
             automata.append(Automaton([r["credential"] for r in chosen]))
     return automata
