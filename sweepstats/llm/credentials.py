@@ -3,7 +3,8 @@
 Labelled credentials form a prefix tree. States whose next symbols and endings
 do not differ significantly are merged, which leaves a small probabilistic
 automaton for each kind. Every candidate in a text is then scored by how much
-likelier the automata make it than a string of random characters.
+likelier the automata make it than a model of the ordinary words and identifiers
+that the documents consist of.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "format")
 EXAMPLES = 300
 LEAST_LENGTH = 16
-LEAST_BITS = 1.0  # per character, above random characters of the same alphabet
+LEAST_BITS = 1.0  # per character, above ordinary words
+UNUSUAL = 0.2  # share of symbols in ordinary identifiers that may be any
+HELD_OUT = 4  # one of so many examples is not learned from and sets the threshold
+OUTLIERS = 0.02  # share of held-out credentials that the threshold leaves aside
 ALPHABET = 66
 ALPHA = 0.01
 
@@ -51,10 +55,46 @@ def _runs(inside: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
     return zip(starts[long].tolist(), ends[long].tolist(), strict=True)
 
 
+SYMBOLS = TOKEN + "."
+WIDTH = len(SYMBOLS) + 1  # 0 is what stands between words
+PLACES = np.zeros(0x110000, dtype=np.int32)
+PLACES[[ord(c) for c in SYMBOLS]] = range(1, WIDTH)
+
+
+def _triples(places: np.ndarray) -> np.ndarray:
+    """Each symbol's number together with those of the two before it in its word."""
+    before, last, symbol = places[:-2], places[1:-1], places[2:]
+    return (np.where(last > 0, before, 0) * WIDTH + last) * WIDTH + symbol
+
+
+class Words:
+    """How likely ordinary text makes a word: each symbol given the two before it."""
+
+    def __init__(self, triples: dict[int, int]) -> None:
+        seen = np.zeros(WIDTH ** 3)
+        seen[list(triples.keys())] = list(triples.values())
+        seen = seen.reshape(WIDTH, WIDTH, WIDTH)
+        seen[0, 0, 0] = 0  # no word
+        share = np.full(WIDTH, 1 / WIDTH)
+        for counts in (seen.sum((0, 1)), seen.sum(0), seen):  # rare contexts lean on shorter ones
+            share = (counts + WIDTH * share) / (counts.sum(-1, keepdims=True) + WIDTH)
+        self.log = np.log2((1 - UNUSUAL) * share + UNUSUAL / WIDTH).ravel()
+
+    def bits(self, text: str) -> float:
+        """log2 likelihood per character."""
+        places = np.concatenate(([0, 0], PLACES[code_points(text)], [0]))
+        return float(self.log[_triples(places)].sum()) / len(text)
+
+
 class Automaton:
-    """A deterministic automaton with counts of symbols and endings per state."""
+    """A deterministic automaton with counts of symbols and endings per state.
 
-    def __init__(self, examples: list[str]) -> None:
+    Without ``words``, all characters count as equally likely in ordinary text.
+    """
+
+    def __init__(self, examples: list[str], words: Words | None = None) -> None:
+        self.words = words
+        self.least = LEAST_BITS
         self.next: list[dict[str, int]] = [{}]
         self.seen: list[Counter] = [Counter()]  # by symbol; '' is an ending
         for text in examples:
@@ -119,16 +159,19 @@ class Automaton:
         self.seen = [self.seen[state] for state in settled]
 
     def bits(self, text: str) -> float:
-        """log2 likelihood per character, above random characters; unseen symbols cost dearly."""
+        """log2 likelihood per character, above ordinary words; unseen symbols cost dearly."""
         state, total = 0, 0.0
         for symbol in (*text, ""):
-            if state is None:
-                total -= math.log2(ALPHABET * 20)
-                continue
             seen = self.seen[state]
             total += math.log2((seen[symbol] + 0.05) / (seen.total() + 0.05 * ALPHABET))
-            state = self.next[state].get(symbol)
-        return total / len(text) + math.log2(ALPHABET)
+            state = self.next[state].get(symbol, state)
+        return total / len(text) - (self.words.bits(text) if self.words else -math.log2(ALPHABET))
+
+    def set_threshold(self, held_out: list[str]) -> None:
+        """Halfway from ordinary words to where nearly all held-out credentials begin that differ from them."""
+        scores = [score for score in map(self.bits, held_out) if score > LEAST_BITS]
+        if scores:
+            self.least = float(np.quantile(scores, OUTLIERS)) / 2
 
 
 def _fixed(text: str, codes: np.ndarray, hexadecimal: np.ndarray) -> list[tuple[int, int, int, str]]:
@@ -141,36 +184,71 @@ def _fixed(text: str, codes: np.ndarray, hexadecimal: np.ndarray) -> list[tuple[
     return sorted(found)
 
 
+def _candidates(text: str, codes: np.ndarray, token: np.ndarray) -> Iterator[tuple[int, int, str]]:
+    """(start, end, value) of long runs of token characters with letters and digits."""
+    for start, end in _runs(token[codes], LEAST_LENGTH):
+        value = text[start:end]
+        if not value.isalpha() and not value.isdigit() and re.search(r"\d", value):
+            yield start, end, value
+
+
 def labelled_credentials(docs: DataFrame) -> DataFrame:
-    """(kind, credential) found by the fixed patterns in all documents, so that rare kinds are learned too."""
+    """(kind, credential, triple, times) of all documents, so that rare kinds are learned too.
+
+    Rows with a kind are the credentials that the fixed patterns find. The
+    others count the symbol triples of all text that is no candidate either.
+    """
     def values(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hexadecimal = _table(HEX)
+        hexadecimal, token, triples = _table(HEX), _table(TOKEN), np.zeros(WIDTH ** 3, dtype=np.int64)
         for frame in frames:
-            found = [(KINDS[k], v) for t in frame["text"].dropna() for _, k, _, v in _fixed(t, code_points(t), hexadecimal)]
-            yield pd.DataFrame(found, columns=["kind", "credential"])
+            found, waiting, size = [], [], 0
+            for text in frame["text"].dropna():
+                codes = code_points(text)
+                places = np.concatenate(([0, 0], PLACES[codes], [0]))
+                for start, kind, end, value in _fixed(text, codes, hexadecimal):
+                    found.append((KINDS[kind], value))
+                    places[start + 2:end + 2] = 0
+                for start, end, _ in _candidates(text, codes, token):
+                    places[start + 2:end + 2] = 0
+                waiting.append(places)
+                size += len(places)
+                if size > 1_000_000:
+                    triples += np.bincount(_triples(np.concatenate(waiting)), minlength=WIDTH ** 3)
+                    waiting, size = [], 0
+            if waiting:
+                triples += np.bincount(_triples(np.concatenate(waiting)), minlength=WIDTH ** 3)
+            yield pd.DataFrame(found, columns=["kind", "credential"]).assign(triple=-1, times=1)
+        seen = np.flatnonzero(triples)
+        yield pd.DataFrame({"kind": None, "credential": None, "triple": seen, "times": triples[seen]})
 
-    return docs.select("text").mapInPandas(values, "kind string, credential string")
+    return docs.select("text").mapInPandas(values, "kind string, credential string, triple int, times long")
 
 
 def learn_formats(credentials: DataFrame, examples: int = EXAMPLES) -> list[Automaton]:
     """An automaton for each kind, from at most ``examples`` credentials chosen by hash."""
-    automata, credentials = [], stored(credentials.distinct())
-    kinds = [r["kind"] for r in credentials.select("kind").distinct().orderBy("kind").collect()]
-    for kind in kinds:
-        chosen = (credentials.where(F.col("kind").eqNullSafe(kind)).where("credential <> ''").select("credential")
-                  .orderBy(F.xxhash64("credential"), "credential").limit(examples).collect())
+    counts = stored(credentials.groupBy("kind", "credential", "triple").agg(F.sum("times").alias("times")))
+    # Bounded by the number of triples of token characters.
+    words = Words({r["triple"]: r["times"] for r in counts.where("kind IS NULL").select("triple", "times").collect()})
+    automata = []
+    for kind in KINDS[:3]:
+        chosen = [r["credential"] for r in counts.where(F.col("kind") == kind).where("credential <> ''").select("credential")
+                  .orderBy(F.xxhash64("credential"), "credential").limit(examples).collect()]
         if chosen:
-            automata.append(Automaton([r["credential"] for r in chosen]))
+            held_out = chosen[HELD_OUT - 1::HELD_OUT]
+            automata.append(Automaton([c for i, c in enumerate(chosen, 1) if i % HELD_OUT], words))
+            automata[-1].set_threshold(held_out)
     return automata
 
 
 def find_secrets(docs: DataFrame, formats: list[Automaton]) -> DataFrame:
     """doc_id and spans (kind, start, end, score) of every document (doc_id, text).
 
-    Positions count code points; ends are exclusive. The fixed patterns' spans
-    are all returned. Runs of 16 or more token characters that have both letters
-    and digits are candidates; those that fit a learned format and touch no other
-    span are added as kind ``format`` with their score. Null texts have no spans.
+    Positions count code points; ends are exclusive. A score tells how many bits
+    per character a learned format makes the credential likelier than ordinary
+    words do. The fixed patterns' spans are all returned. Runs of 16 or more token
+    characters that have both letters and digits are candidates; those that fit a
+    learned format and touch no other span are added as kind ``format``. Null
+    texts have no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)  # automata of a few hundred states
 
@@ -181,17 +259,15 @@ def find_secrets(docs: DataFrame, formats: list[Automaton]) -> DataFrame:
             for text in frame["text"]:
                 text = text or ""
                 codes = code_points(text)
-                found = [(s, k, e, None) for s, k, e, _ in _fixed(text, codes, hexadecimal)]
+                found = [(s, k, e, max((a.bits(v) for a in shared.value), default=None))
+                         for s, k, e, v in _fixed(text, codes, hexadecimal)]
                 fixed = tuple(found)
-                for start, end in _runs(token[codes], LEAST_LENGTH):
-                    value = text[start:end]
-                    if value.isalpha() or value.isdigit() or not re.search(r"\d", value):
-                        continue
+                for start, end, value in _candidates(text, codes, token):
                     if any(s < end and start < e for s, _, e, _ in fixed):
                         continue
-                    score = max((a.bits(value) for a in shared.value), default=0.0)
-                    if score >= LEAST_BITS:
-                        found.append((start, 3, end, score))
+                    scores = [score for a in shared.value if (score := a.bits(value)) >= a.least]
+                    if scores:
+                        found.append((start, 3, end, max(scores)))
                 rows.append([{"kind": KINDS[k], "start": s, "end": e, "score": b} for s, k, e, b in sorted(
                     found, key=lambda span: span[:3])])
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "spans": rows})
