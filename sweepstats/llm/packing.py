@@ -20,16 +20,17 @@ from sweepstats.llm.storage import stored
 CAPACITY = 1024
 END_ID = 2
 RANKS = "byte_bpe_50k.tiktoken"
+SPECIAL = {"<|endoftext|>": 50256}  # one token wherever it stands in a text
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @cache
 def encoder(folder: str) -> tiktoken.Encoding:
-    """Byte-level BPE of 50,256 ranks; special strings in a text are ordinary text."""
+    """Byte-level BPE of 50,256 ranks and the special token."""
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def _pieces(docs: DataFrame, folder: str, capacity: int) -> DataFrame:
@@ -39,7 +40,7 @@ def _pieces(docs: DataFrame, folder: str, capacity: int) -> DataFrame:
         for frame in frames:
             rows = []
             for row, text in enumerate(frame["text"]):
-                ids = np.array(known.encode_ordinary(text or "") + [END_ID], dtype="<u4")
+                ids = np.array(known.encode(text or "", allowed_special="all") + [END_ID], dtype="<u4")
                 start, stop, piece = 0, len(ids) % capacity or capacity, 0
                 while start < len(ids):
                     rows.append((row, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
