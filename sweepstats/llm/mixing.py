@@ -55,8 +55,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
     """``docs`` with mix_size, mix_source_size, mix_target and mix_copies.
 
     A document is taken floor(rate) times, and once more with a probability of
-    the rate's fraction. The draws are Bernoulli draws seeded by a hash, spread
-    evenly over documents of similar size: each source is dealt by hash into
+    the rate's fraction. This is systematic sampling with a start seeded by a hash,
+    spread evenly over documents of similar size: each source is dealt by hash into
     strata of about ``STRATUM_ROWS`` rows, and within a stratum, ordered by
     size, the running sum of the fraction passes a whole number at the documents
     that are taken. So words taken stay closer to the target than with
