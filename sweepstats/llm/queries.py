@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sweepstats.llm import credentials as secret_formats
 from sweepstats.llm.block_names import duplicate_groups
+from sweepstats.llm.cover_tree import top_matches
 from sweepstats.llm.embeddings import near_vectors
 from sweepstats.llm.language import fit, identify
 from sweepstats.llm.mixing import mix
@@ -75,3 +76,8 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every embedding its links and the group that they lead to."""
     return near_vectors(table(spark, root, "embeddings"))
+
+
+def best_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_matches(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
