@@ -1,78 +1,67 @@
 """Structured Streaming forms of ingest, rollup, depletion monitoring and live results.
 
-Every job reads its fact table with ``readStream`` (new files are new data),
-processes each micro-batch with ``foreachBatch`` and keeps its progress in a
-checkpoint under ``spark.checkpoint.dir``. The pattern is the same throughout:
-
-* a micro-batch is appended, tagged with its ``batch_id``, to a store kept
-  under the job's folder (appends are idempotent for the results: a replayed
-  batch only adds identical rows, which the resolution rules collapse);
-* the keys a batch touches (minutes, phases, streams, configurations) are
-  recomputed from the whole store, so late rows land in the result they
-  belong to no matter how the input was split into micro-batches;
-* the current table is the latest recomputation of each key.
-
-Stopping and restarting from the checkpoint therefore neither loses nor
-doubles anything, and the final tables equal the batch jobs.
+Every job reads its fact table with ``readStream`` (new files are new data) and
+processes each micro-batch with ``foreachBatch``. Its tables are partitioned by
+date and cluster or log group. A micro-batch reads and replaces the partitions
+that it touches, and makes all its changes current with one commit, which also
+names the micro-batch. So
+
+* tables on disk have unique keys, and readers never see half a micro-batch;
+* a micro-batch that was stopped at any point is done again from the start, and
+  one that was committed is not done twice;
+* results are computed from all rows of the keys concerned, so rows count however
+  late they arrive, and any split into micro-batches gives the batch result.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sweepstats.operators import aggregates as agg
 from sweepstats.operators import brokers, logs
 from sweepstats.operators.joins import broadcast_if_small, range_join
 from sweepstats.operators.runs import run_windows
+from sweepstats.schemas import BROKER_METRICS, LOG_EVENTS
 from sweepstats.session import checkpoint_root, use_utc
+from sweepstats.sources.partitions import Snapshot
 from sweepstats.sources.sinks import intermediate
 from sweepstats.sources.tables import Tables, read_stream
 
-# Event-time lateness after which a depletion poll is taken as final. The
-# sample tables carry rows up to a few hours late; a poll decided before a
-# later sample arrives would not change again.
+# Samples that arrive later than this are added once the stream is caught up,
+# so a micro-batch only rewrites the partitions of recent days.
 DEFAULT_LATENESS = "12 hours"
+BY_CLUSTER = ["cluster_name", "sample_date"]
 
 
 def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
-    """Stable folder of one job over one source (state, stores and results)."""
+    """Stable folder of one job over one source (progress and tables)."""
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/sweepstats/{job}/{tag}"
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
-    w = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def catch_up(spark: SparkSession, root: str, table: str, folder: str, step: Callable[[Snapshot, DataFrame], None],
+             max_files_per_trigger: int | None = None) -> None:
+    """Apply ``step`` to each new micro-batch of ``table`` and commit its changes, until all is read."""
+    def batch(rows: DataFrame, batch_id: int) -> None:
+        tables = Snapshot(spark, folder)
+        if tables.batch_id < batch_id:
+            step(tables, rows)
+            tables.commit(batch_id)
 
+    stream = read_stream(spark, root, table, max_files_per_trigger)
+    query = (stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{folder}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
-
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the highest ``batch_id`` per key (the current recomputation)."""
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("_last", F.max("batch_id").over(w))
-            .filter(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
-            .dropDuplicates(keys))
-
-
-def run_until_caught_up(stream: DataFrame, fn, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    q = (stream.writeStream.foreachBatch(fn)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+def _table(spark: SparkSession, folder: str, name: str, batch: Callable[[], DataFrame]) -> DataFrame:
+    """A table of a job; without one, no rows with the columns of the ``batch`` form."""
+    found = Snapshot(spark, folder).read(name)
+    return batch().limit(0) if found is None else found
 
 
 # --------------------------------------------------------------------------
@@ -80,169 +69,191 @@ def run_until_caught_up(stream: DataFrame, fn, checkpoint: str) -> None:
 # --------------------------------------------------------------------------
 
 def run_log_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> str:
-    """Stream ``log_events`` into the clean store and quarantine; returns the job folder."""
+    """Stream ``log_events`` into the tables ``lines`` and ``quarantine``; returns the job folder."""
     folder = job_folder(spark, "ingest_log_events", root)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        valid, bad = logs.split_log_rows(df)
-        append_batch(bad, f"{folder}/quarantine", batch_id)
-        append_batch(logs.resolve_log_lines(valid), f"{folder}/lines", batch_id,
-                     ("log_group", "event_date"))
+    def step(tables: Snapshot, rows: DataFrame) -> None:
+        valid, bad = logs.split_log_rows(rows)
+        tables.merge("quarantine", bad.withColumn("arrival_date", F.coalesce(F.to_date("ingest_ts"), F.lit("1970-01-01").cast("date"))),
+                     ["arrival_date", "reason"], DataFrame.distinct)
+        tables.merge("lines", logs.resolve_log_lines(valid), ["log_group", "event_date"], logs.resolve_log_lines)
 
-    run_until_caught_up(read_stream(spark, root, "log_events", max_files_per_trigger), batch,
-                        f"{folder}/_checkpoint")
+    catch_up(spark, root, "log_events", folder, step, max_files_per_trigger)
     return folder
 
 
-def clean_log_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean log table: stored micro-batches resolved once more across batches."""
-    store = read_store(spark, f"{folder}/lines")
-    if store is None:
-        return logs.resolve_log_lines(_empty_log_schema(spark))
-    return logs.resolve_log_lines(store.drop("batch_id", "event_date"))
-
-
-def _empty_log_schema(spark: SparkSession) -> DataFrame:
-    from sweepstats.schemas import LOG_EVENTS
-
-    return spark.createDataFrame([], LOG_EVENTS)
-
-
 def ingest_log_events(spark: SparkSession, root: str) -> DataFrame:
     """Clean log table kept by a restartable stream over ``log_events``."""
     use_utc(spark)
-    folder = run_log_ingest(spark, root)
-    return clean_log_events(spark, folder).select(
+    return _table(spark, run_log_ingest(spark, root), "lines",
+                  lambda: logs.resolve_log_lines(spark.createDataFrame([], LOG_EVENTS))).select(
         "log_group", "log_stream", "line_no", "ts", "ingest_ts", "message", "event_date")
 
 
 def run_metric_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> str:
+    """Stream ``broker_metrics`` into the table ``samples``; returns the job folder."""
     folder = job_folder(spark, "ingest_broker_metrics", root)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        clean = brokers.ingest_broker_metrics(df)
-        append_batch(clean, f"{folder}/samples", batch_id, ("cluster_name", "sample_date"))
+    def step(tables: Snapshot, rows: DataFrame) -> None:
+        tables.merge("samples", brokers.ingest_broker_metrics(rows), BY_CLUSTER, brokers.ingest_broker_metrics)
 
-    run_until_caught_up(read_stream(spark, root, "broker_metrics", max_files_per_trigger), batch,
-                        f"{folder}/_checkpoint")
+    catch_up(spark, root, "broker_metrics", folder, step, max_files_per_trigger)
     return folder
 
 
 def ingest_broker_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Clean sample table kept by a restartable stream over ``broker_metrics``."""
     use_utc(spark)
-    folder = run_metric_ingest(spark, root)
-    store = read_store(spark, f"{folder}/samples")
-    if store is None:
-        from sweepstats.schemas import BROKER_METRICS
-
-        store = spark.createDataFrame([], BROKER_METRICS)
-    else:
-        store = store.drop("batch_id", "sample_date")
-    return brokers.ingest_broker_metrics(store).select(
+    return _table(spark, run_metric_ingest(spark, root), "samples",
+                  lambda: brokers.ingest_broker_metrics(spark.createDataFrame([], BROKER_METRICS))).select(
         "cluster_name", "broker_id", "metric", "ts", "value", "ingest_ts", "sample_date")
 
 
 # --------------------------------------------------------------------------
-# Broker metric rollup
+# Per-minute broker statistics
 # --------------------------------------------------------------------------
 
-ROLLUP_KEY = ["cluster_name", "minute"]
+def _add_samples(tables: Snapshot, rows: DataFrame) -> None:
+    """Keep ``rows`` and compute the minutes that they fall in anew, in both minute tables."""
+    rows = intermediate(rows.withColumn("sample_date", F.to_date("ts")))
+    minutes = rows.select("cluster_name", brokers.minute_of(F.col("ts")).alias("minute")).distinct()
+    touched = tables.merge("samples", rows, BY_CLUSTER, DataFrame.distinct)
+    samples = tables.read("samples", touched).withColumn("minute", brokers.minute_of(F.col("ts")))
+    samples = samples.join(broadcast_if_small(minutes), ["cluster_name", "minute"], "left_semi").drop("minute", "sample_date")
+    for name, found in (("rollup", brokers.broker_metric_rollup(samples)),
+                        ("broker_minutes", brokers.broker_minute_stats(brokers.resolve_samples(samples)))):
+        before = tables.read(name, touched)
+        found = found.withColumn("sample_date", F.to_date("minute"))
+        if before is not None:
+            found = found.unionByName(before.join(broadcast_if_small(minutes), ["cluster_name", "minute"], "left_anti"))
+        tables.replace(name, found, BY_CLUSTER, touched)
+
 
+def run_rollup(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+               lateness: str = DEFAULT_LATENESS) -> str:
+    """Stream broker samples into per-minute tables; returns the job folder.
 
-def run_rollup(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> str:
-    """Stream broker samples into per-minute rollups, recomputing touched minutes."""
+    Samples up to ``lateness`` older than the newest one before their micro-batch
+    count at once. Later ones are set aside and added when the stream is caught up,
+    so the tables then hold every sample.
+    """
     folder = job_folder(spark, "broker_metric_rollup", root)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        samples = df.withColumn("minute", F.window("ts", "60 seconds")["start"]) \
-            .withColumn("sample_date", F.to_date("minute"))
-        append_batch(samples, f"{folder}/samples", batch_id, ("cluster_name", "sample_date"))
-        touched = samples.select("cluster_name", "sample_date", "minute").distinct()
-        store = spark.read.parquet(f"{folder}/samples").drop("batch_id")
-        hit = store.join(broadcast_if_small(touched), ["cluster_name", "sample_date", "minute"])
-        rolled = brokers.broker_metric_rollup(hit.drop("minute", "sample_date"))
-        append_batch(rolled, f"{folder}/rollup", batch_id)
-
-    run_until_caught_up(read_stream(spark, root, "broker_metrics", max_files_per_trigger), batch,
-                        f"{folder}/_checkpoint")
+    def step(tables: Snapshot, rows: DataFrame) -> None:
+        progress = tables.read("progress")
+        newest = progress.agg(F.max("newest")).scalar() if progress is not None else F.lit(None).cast("timestamp")
+        late = F.coalesce(F.col("ts") < newest - F.expr(f"INTERVAL {lateness}"), F.lit(False))
+        _add_samples(tables, rows.where(~late))
+        tables.merge("late", rows.where(late).withColumn("arrival_date", F.to_date("ingest_ts")), ["arrival_date"],
+                     DataFrame.distinct)
+        tables.merge("progress", rows.agg(F.max("ts").alias("newest"), F.lit("newest").alias("kind")), ["kind"],
+                     lambda seen: seen.groupBy("kind").agg(F.max("newest").alias("newest")))
+
+    catch_up(spark, root, "broker_metrics", folder, step, max_files_per_trigger)
+    tables = Snapshot(spark, folder)
+    late = tables.read("late")
+    if late is not None and not late.isEmpty():
+        _add_samples(tables, late.drop("arrival_date"))
+        tables.replace("late", late.limit(0), ["arrival_date"], set(tables.parts["late"]))
+        tables.commit()
     return folder
 
 
 def broker_metric_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Per cluster and minute rollup kept current by a restartable stream."""
+    """Throughput, skew and health per cluster and minute, kept current by a restartable stream."""
+    use_utc(spark)
+    return _table(spark, run_rollup(spark, root), "rollup",
+                  lambda: brokers.broker_metric_rollup(Tables(spark, root).broker_metrics)).drop("sample_date")
+
+
+def live_broker_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's statistics per broker and minute, kept current by the same stream."""
     use_utc(spark)
-    folder = run_rollup(spark, root)
-    store = read_store(spark, f"{folder}/rollup")
-    if store is None:
-        return brokers.broker_metric_rollup(Tables(spark, root).broker_metrics.limit(0))
-    return latest_per_key(store, ROLLUP_KEY).select(
-        "cluster_name", "minute", "in_mb", "out_mb", "in_skew", "out_skew", "cpu_idle",
-        "urp", "umi", "partitions")
+    return _table(spark, run_rollup(spark, root), "broker_minutes",
+                  lambda: brokers.broker_minute_stats(Tables(spark, root).broker_metrics)).drop("sample_date")
 
 
 # --------------------------------------------------------------------------
 # Credit depletion monitor
 # --------------------------------------------------------------------------
 
-def run_depletion_monitor(spark: SparkSession, root: str, lateness: str = DEFAULT_LATENESS,
-                          max_files_per_trigger: int | None = None) -> str:
-    """Decide depletion phases as their polls become final; each outcome is written once."""
+PHASE = ["run_id", "test_id"]
+RUNS_PER_PART = 100  # a partition of probes and outcomes
+
+
+def _phases(t: Tables) -> DataFrame:
+    """Depletion phases with the time range of samples that they need, and a hash of all else that decides them."""
+    jobs = t.jobs.where("job_kind = 'depletion'").groupBy(*PHASE).agg(
+        F.count("*").alias("jobs"), F.bit_xor(F.xxhash64("array_index", "attempt", "ended_ts")).alias("ends"))
+    phases = brokers.depletion_phases(t.executions, t.jobs).join(jobs, PHASE)
+    others = [c for c in phases.columns if c not in PHASE]
+    return phases.select(*PHASE, "cluster_name", "c", (F.col("phase_end") + F.expr("INTERVAL 1 MINUTE")).alias("until"),
+                         F.xxhash64(*others).alias("state"), F.floor(F.col("run_id") / RUNS_PER_PART).alias("runs"))
+
+
+def _decide(tables: Snapshot, t: Tables, phases: DataFrame) -> None:
+    """Probe the given phases anew and replace their outcomes."""
+    phases = intermediate(phases)
+    days = F.explode(F.sequence(F.to_date("c"), F.to_date("until"))).alias("sample_date")
+    samples = tables.read("samples", tables.parts_of(phases.select("cluster_name", days), BY_CLUSTER))
+    samples = t.broker_metrics.limit(0) if samples is None else samples.drop("sample_date")
+    names = phases.select(*PHASE, "state", "runs")
+    jobs = t.jobs.join(broadcast_if_small(names.select(*PHASE)), PHASE, "left_semi").select(t.jobs.columns)
+    probes = intermediate(brokers.throughput_probe(t.executions, jobs, samples))
+    for name, found in (("probes", probes), ("outcomes", brokers.detect_depletion(t.executions, probes))):
+        found = found.join(broadcast_if_small(names), PHASE)
+        touched = tables.parts_of(names, ["runs"])
+        before = tables.read(name, touched)
+        if before is not None:
+            found = found.unionByName(before.join(broadcast_if_small(names), PHASE, "left_anti"))
+        tables.replace(name, found, ["runs"], touched)
+
+
+def run_depletion_monitor(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> str:
+    """Keep the polls and outcome of every depletion phase current; returns the job folder.
+
+    A phase is computed anew when samples arrive for it, however late, and when
+    its jobs or settings have changed. Outcomes are provisional until then.
+    """
     folder = job_folder(spark, "credit_depletion_monitor", root)
     t = Tables(spark, root)
-    lateness_s = F.expr(f"INTERVAL {lateness}")
-
-    def decide(samples: DataFrame, watermark, batch_id: int) -> None:
-        ex, jobs = t.executions, t.jobs
-        probes = undecided_probes(spark, root, samples)
-        phases = brokers.depletion_phases(ex, jobs).select("run_id", "test_id", "k_end")
-        probes = probes.join(phases, ["run_id", "test_id"]).filter(F.col("poll_ts") <= F.lit(watermark))
-        complete = F.max("k").over(Window.partitionBy("run_id", "test_id")) == F.col("k_end")
-        probes = probes.withColumn("complete", complete)
-        append_batch(probes.drop("complete", "k_end"), f"{folder}/probes", batch_id)
-        out = brokers.detect_depletion(ex, probes).filter(F.col("outcome").isNotNull())
-        append_batch(out, f"{folder}/outcomes", batch_id)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        append_batch(df.filter(F.col("metric") == "BytesInPerSec"), f"{folder}/samples", batch_id)
-        store = spark.read.parquet(f"{folder}/samples").drop("batch_id")
-        wm = store.agg(F.max("ts") - lateness_s).first()[0]
-        decide(store, wm, batch_id)
-
-    run_until_caught_up(read_stream(spark, root, "broker_metrics", max_files_per_trigger), batch,
-                        f"{folder}/_checkpoint")
+
+    def step(tables: Snapshot, rows: DataFrame) -> None:
+        new = intermediate(brokers.ingest_broker_metrics(rows.where("metric = 'BytesInPerSec'")))
+        tables.merge("samples", new, BY_CLUSTER, brokers.ingest_broker_metrics)
+        phases = _phases(t)
+        hit = range_join(new.select("cluster_name", "ts"), phases, ["cluster_name"], "ts", "c", "until", basis=t.jobs)
+        _decide(tables, t, phases.join(hit.select(*PHASE).distinct(), PHASE, "left_semi"))
+
+    catch_up(spark, root, "broker_metrics", folder, step, max_files_per_trigger)
+    tables = Snapshot(spark, folder)
+    decided = tables.read("outcomes")
+    changed = _phases(t)
+    if decided is not None:
+        changed = changed.join(decided.select(*PHASE, "state"), [*PHASE, "state"], "left_anti")
+    if not changed.isEmpty():
+        _decide(tables, t, changed)
+        tables.commit()
     return folder
 
 
-def undecided_probes(spark: SparkSession, root: str, samples: DataFrame) -> DataFrame:
-    """Polls of the depletion phases that have no final outcome yet."""
-    t = Tables(spark, root)
-    probes = brokers.throughput_probe(t.executions, t.jobs, samples)
-    decided = read_store(spark, f"{job_folder(spark, 'credit_depletion_monitor', root)}/outcomes")
-    return probes if decided is None else probes.join(
-        decided.select("run_id", "test_id"), ["run_id", "test_id"], "left_anti")
+def _batch_probes(t: Tables) -> DataFrame:
+    return brokers.throughput_probe(t.executions, t.jobs, t.broker_metrics)
 
 
-def credit_depletion_monitor(spark: SparkSession, root: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Depletion outcomes kept by a restartable stream over broker samples.
+def credit_depletion_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Depletion outcomes kept by a restartable stream over broker samples."""
+    use_utc(spark)
+    t = Tables(spark, root)
+    return _table(spark, run_depletion_monitor(spark, root), "outcomes",
+                  lambda: brokers.detect_depletion(t.executions, _batch_probes(t))).drop("state", "runs")
 
-    A phase is decided for good once no sample that is at most ``lateness`` late
-    can change it. The others are returned as they stand now, but not stored,
-    so samples that arrive later still count.
-    """
+
+def live_throughput_probe(spark: SparkSession, root: str) -> DataFrame:
+    """Every poll of every depletion phase, kept by the same stream."""
     use_utc(spark)
-    folder = run_depletion_monitor(spark, root, lateness)
-    store = read_store(spark, f"{folder}/outcomes")
-    if store is None:
-        t = Tables(spark, root)
-        return brokers.detect_depletion(t.executions, brokers.throughput_probe(
-            t.executions, t.jobs, t.broker_metrics)).limit(0)
-    w = Window.partitionBy("run_id", "test_id").orderBy("batch_id")
-    columns = ["run_id", "test_id", "outcome", "decided_ts", "high_ts"]
-    final = store.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(*columns)
-    samples = spark.read.parquet(f"{folder}/samples").drop("batch_id")
-    open_now = brokers.detect_depletion(Tables(spark, root).executions, undecided_probes(spark, root, samples))
-    return final.unionByName(open_now.select(*columns))
+    return _table(spark, run_depletion_monitor(spark, root), "probes",
+                  lambda: _batch_probes(Tables(spark, root))).drop("k", "state", "runs")
 
 
 # --------------------------------------------------------------------------
@@ -251,50 +262,48 @@ def credit_depletion_monitor(spark: SparkSession, root: str, lateness: str = DEF
 
 LIVE_COLUMNS = ["config_key", "sent_mb_sec_min", "latency_ms_p50_mean", "latency_ms_p99_mean",
                 "duration_ratio_max", "num_tests", "sent_div_requested"]
-
-
 STREAM_KEY = ["log_group", "log_stream"]
 SIDES = (("producer", logs.producer_results, agg.aggregate_producer_rows),
          ("consumer", logs.consumer_results, agg.aggregate_consumer_rows))
+CONFIG_PARTS = 16
 
 
-def _stream_rows(rows: DataFrame) -> DataFrame:
-    """All rows of each stream's latest computation; a stream may belong to several runs."""
-    last = F.max("batch_id").over(Window.partitionBy(*STREAM_KEY))
-    return (rows.withColumn("_last", last).filter(F.col("batch_id") == F.col("_last"))
-            .filter(F.col("config_key").isNotNull()).drop("_last", "batch_id")
-            .dropDuplicates(["run_id", *STREAM_KEY]))
+def _config_part(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(CONFIG_PARTS))
 
 
-def refresh_live_results(spark: SparkSession, root: str, touched: DataFrame) -> None:
-    """Compute the given streams and every configuration that they are or were in anew."""
-    folder = job_folder(spark, "live_test_results", root)
-    t = Tables(spark, root)
-    version = time.time_ns()  # orders computations across micro-batches and restarts
+def _refresh(tables: Snapshot, t: Tables, touched: DataFrame) -> None:
+    """Compute the given streams, and every configuration that they are or were in, anew."""
     touched = intermediate(touched)
-    lines = spark.read.parquet(f"{folder}/lines").drop("batch_id").join(broadcast_if_small(touched), STREAM_KEY)
+    groups = {part[0] for part in tables.parts_of(touched, ["log_group"])}
+    lines = tables.read("lines", {part for part in tables.parts["lines"] if part[0] in groups})
+    lines = lines.drop("event_date").join(broadcast_if_small(touched), STREAM_KEY, "left_semi")
     ex, so = t.executions, t.stack_outputs
     joined = range_join(lines, run_windows(ex, so), ["log_group"], "ts", "lo", "hi", basis=ex)
     feats = logs.stream_features(joined.select("run_id", *STREAM_KEY, "line_no", "ts", "message", "line_kind"))
     valid = feats.filter(F.col("role").isNotNull() & F.col("has_later"))
     resolved = intermediate(logs.resolve_streams(valid, logs.run_dimension(ex)))
     for side, results, aggregate in SIDES:
-        before = read_store(spark, f"{folder}/{side}_jobs")
-        # A touched stream without a result is recorded too, so an earlier one stops counting.
-        now = intermediate(touched.join(agg.parameter_set(results(resolved)), STREAM_KEY, "left"))
-        keys = now.select("config_key")
+        now = intermediate(agg.parameter_set(results(resolved)))
+        among = {(group,) for group in groups}
+        before = tables.read(f"{side}_jobs", among)
+        keys, rows = now.select("config_key"), now
+        if before is not None:
+            keys = keys.unionByName(before.join(broadcast_if_small(touched), STREAM_KEY, "left_semi").select("config_key"))
+            rows = now.unionByName(before.join(broadcast_if_small(touched), STREAM_KEY, "left_anti"))
+        keys = intermediate(keys.distinct().withColumn("part", _config_part(F.col("config_key"))))
+        tables.replace(f"{side}_jobs", rows, ["log_group"], among)
+        current = tables.read(f"{side}_jobs").join(broadcast_if_small(keys.select("config_key")), "config_key", "left_semi")
+        found = aggregate(current).drop("group_params").withColumn("part", _config_part(F.col("config_key")))
+        among = tables.parts_of(keys, ["part"])
+        before = tables.read(f"{side}_agg", among)
         if before is not None:
-            keys = keys.unionByName(_stream_rows(before).join(touched, STREAM_KEY, "left_semi").select("config_key"))
-        keys = intermediate(keys.filter(F.col("config_key").isNotNull()).distinct())
-        append_batch(now, f"{folder}/{side}_jobs", version)
-        current = _stream_rows(spark.read.parquet(f"{folder}/{side}_jobs")).join(broadcast_if_small(keys), "config_key")
-        # A configuration that all its jobs have left keeps a row without values.
-        append_batch(keys.join(aggregate(current).drop("group_params"), "config_key", "left"),
-                     f"{folder}/{side}_agg", version)
+            found = found.unionByName(before.join(broadcast_if_small(keys.select("config_key")), "config_key", "left_anti"))
+        tables.replace(f"{side}_agg", found, ["part"], among)
 
 
 def run_live_results(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> str:
-    """Keep per-job results and per-configuration aggregates current while logs arrive.
+    """Keep per-job results and per-configuration aggregates current; returns the job folder.
 
     Streams are computed anew when they get lines, and when the run of their log
     group has changed since the last call (a running one gains a stop time).
@@ -302,40 +311,36 @@ def run_live_results(spark: SparkSession, root: str, max_files_per_trigger: int
     folder = job_folder(spark, "live_test_results", root)
     t = Tables(spark, root)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        kind = logs.line_kind(F.col("message"))
-        lines = intermediate(df.select(*STREAM_KEY, "line_no", "ts", "message", kind.alias("line_kind"))
-                             .filter(F.col("line_kind").isNotNull()))
-        append_batch(lines, f"{folder}/lines", batch_id)
-        refresh_live_results(spark, root, lines.select(*STREAM_KEY).distinct())
+    def step(tables: Snapshot, rows: DataFrame) -> None:
+        lines = intermediate(rows.select(*STREAM_KEY, "line_no", "ts", "message", logs.line_kind(F.col("message")).alias("line_kind"),
+                                         F.to_date("ts").alias("event_date")).where("line_kind IS NOT NULL"))
+        tables.merge("lines", lines, ["log_group", "event_date"], DataFrame.distinct)
+        _refresh(tables, t, lines.select(*STREAM_KEY).distinct())
 
-    run_until_caught_up(read_stream(spark, root, "log_events", max_files_per_trigger), batch,
-                        f"{folder}/_checkpoint")
+    catch_up(spark, root, "log_events", folder, step, max_files_per_trigger)
+    tables = Snapshot(spark, folder)
     runs = intermediate(run_windows(t.executions, t.stack_outputs).join(
         t.executions.select("run_id", "spec_json", "execution_arn"), "run_id")
-        .select("log_group", F.xxhash64("run_id", "lo", "hi", "spec_json", "execution_arn").alias("state")))
-    seen = read_store(spark, f"{folder}/runs")
-    lines = read_store(spark, f"{folder}/lines")
-    if seen is not None and lines is not None:
-        changed = runs.join(seen, ["log_group", "state"], "left_anti").select("log_group").distinct()
-        if not changed.isEmpty():
-            refresh_live_results(spark, root, lines.select(*STREAM_KEY).distinct().join(changed, "log_group", "left_semi"))
-    append_batch(runs, f"{folder}/runs", time.time_ns())
+        .select("run_id", "log_group", F.xxhash64("lo", "hi", "spec_json", "execution_arn").alias("state"),
+                F.floor(F.col("run_id") / RUNS_PER_PART).alias("runs")))
+    seen = tables.read("runs")
+    if seen is not None:
+        changed = runs.join(seen.select("run_id", "state"), ["run_id", "state"], "left_anti").select("log_group").distinct()
+        if changed.isEmpty():
+            return folder
+        streams = tables.read("lines").select(*STREAM_KEY).distinct()
+        _refresh(tables, t, streams.join(broadcast_if_small(changed), "log_group", "left_semi"))
+    tables.replace("runs", runs, ["runs"], set(tables.parts.get("runs", ())))
+    tables.commit()
     return folder
 
 
-def live_table(spark: SparkSession, folder: str, side: str) -> DataFrame | None:
-    store = read_store(spark, f"{folder}/{side}_agg")
-    return None if store is None else latest_per_key(store, ["config_key"]).filter(F.col("num_tests").isNotNull())
-
-
 def live_test_results(spark: SparkSession, root: str) -> DataFrame:
     """Producer aggregate per configuration kept current by a restartable stream."""
     use_utc(spark)
-    folder = run_live_results(spark, root)
-    cur = live_table(spark, folder, "producer")
-    if cur is None:
+    found = Snapshot(spark, run_live_results(spark, root)).read("producer_agg")
+    if found is None:
         from sweepstats.plans import cloud
 
-        return cloud.aggregate_producers(spark, root).select(*LIVE_COLUMNS).limit(0)
-    return cur.select(*LIVE_COLUMNS)
+        found = cloud.aggregate_producers(spark, root).limit(0)
+    return found.select(*LIVE_COLUMNS)
