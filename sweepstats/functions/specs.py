@@ -45,17 +45,6 @@ def parameters_text(spec_json: Column) -> Column:
     return _spec_path(spec_json, ".parameters")
 
 
-def element_json(raw: Column, variant: Column) -> Column:
-    """JSON text of list elements: strings quoted, everything else as parsed."""
-    return F.transform(
-        raw,
-        lambda r, j: F.when(
-            F.schema_of_variant(F.get(variant, j)) == "STRING",
-            F.to_json(F.get(variant, j)),
-        ).otherwise(F.coalesce(r, F.lit("null"))),
-    )
-
-
 def with_axes(df, spec_col: str = "spec_json", out: str = "axes"):
     """Add an array of axis structs in document order, in three cheap projections.
 
@@ -85,16 +74,6 @@ def with_axes(df, spec_col: str = "spec_json", out: str = "axes"):
     return df.drop("_axes", "_sizes")
 
 
-def axis_values_json(spec_json: Column, axis: Column, axis_raw: Column) -> Column:
-    """Elements of one axis list as compact JSON text (strings keep quotes)."""
-    raw_map = F.from_json(parameters_text(spec_json), "map<string,string>")
-    variant = F.from_json(F.try_element_at(raw_map, axis), "array<variant>")
-    # Parsers rewrite numbers (0.50 becomes 0.5), so lists of numbers are read from the document.
-    place = F.concat(F.lit(r'"\Q'), axis, F.lit(r'\E"\s*:\s*\[([\s\d.eE+,-]+)\]'))
-    written = F.split(F.regexp_replace(F.call_function("regexp_extract", spec_json, place, F.lit(1)), r"\s+", ""), ",")
-    return F.when(F.regexp_like(spec_json, place), written).otherwise(element_json(axis_raw, variant))
-
-
 def grid_size(axes: Column) -> Column:
     """Number of grid points: product of all axis sizes (NULL if one is not a list)."""
     return F.aggregate(axes, F.lit(1).cast("bigint"), lambda acc, a: acc * a["size"])

@@ -117,13 +117,42 @@ CONSUMER_AGG_COLUMNS = [
 ]
 
 
-# Named aggregate functions a caller may ask for.
+# Size of a quantile sketch: the share of rows below an estimated quantile is off
+# by under 1 %, whatever the number of rows, with a few KB for each configuration.
+SKETCH_K = 800
+
+
+def sketch(column: Column) -> Column:
+    """A mergeable summary of a column's distribution, of bounded size."""
+    return F.kll_sketch_agg_double(column.cast("double"), F.lit(SKETCH_K))
+
+
+def estimated(quantile: float) -> Callable[[Column], Column]:
+    """An aggregate that estimates this quantile from a sketch."""
+    return lambda column: F.kll_sketch_get_quantile_double(sketch(column), F.lit(quantile))
+
+
+def merge_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+    """Quantiles per ``keys`` from stored sketches, such as those of single days or runs.
+
+    Gives one array column for each sketch column, with as many values as ``quantiles``.
+    """
+    merged = rows.groupBy(*keys).agg(*(F.kll_merge_agg_double(c).alias(c) for c in columns))
+    wanted = F.array(*map(F.lit, quantiles))
+    return merged.select(*keys, *(F.kll_sketch_get_quantile_double(c, wanted).alias(c) for c in columns))
+
+
+# Named aggregate functions a caller may ask for. A median keeps every value of a
+# configuration until the end; the estimates and the sketch do not.
 NAMED_AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "sum": F.sum,
     "min": F.min,
     "max": F.max,
     "mean": F.avg,
     "median": F.median,
+    "approx_median": estimated(0.5),
+    "approx_p99": estimated(0.99),
+    "sketch": sketch,
     "variance": F.var_samp,
     "stdev": F.stddev_samp,
 }

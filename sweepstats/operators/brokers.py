@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sweepstats.functions.names import stack_name_from_arn
 from sweepstats.functions.specs import depletion_fields
 from sweepstats.operators.joins import broadcast_if_small, range_join
+from sweepstats.sources.sinks import intermediate
 
 MB = 1048576.0
 SAMPLE_KEY = ["cluster_name", "broker_id", "metric", "ts"]
@@ -210,7 +211,12 @@ def throughput_probe(executions: DataFrame, jobs: DataFrame, broker_metrics: Dat
     """At each one-minute poll of each depletion phase: recent MB/s in, skew and ended jobs."""
     phases = depletion_phases(executions, jobs).select("run_id", "test_id", "cluster_name", "c",
                                                        "k_end", "phase_end")
-    samples = resolve_samples(broker_metrics.filter(F.col("metric") == "BytesInPerSec"))
+    phases = intermediate(phases)
+    needed = phases.select("cluster_name", "c", (F.col("phase_end") + F.expr("INTERVAL 1 MINUTE")).alias("until"))
+    # Samples outside all phases go before the first shuffle. The minute that begins last ends after its phase.
+    inside = range_join(broker_metrics.filter(F.col("metric") == "BytesInPerSec"), needed, ["cluster_name"], "ts", "c", "until",
+                        basis=jobs)
+    samples = resolve_samples(inside.select(broker_metrics.columns))
     bytes_in = samples.select("cluster_name", "broker_id", "ts", "value")
     hits = range_join(bytes_in, phases, ["cluster_name"], "ts", "c", "phase_end", basis=jobs)
     off = (F.unix_micros("ts") - F.unix_micros("c")) / 1_000_000.0

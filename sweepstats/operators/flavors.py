@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sweepstats.functions.json_text import one_array, one_object
 from sweepstats.operators.joins import first_true
 
 # Known local flavors: name, rank, size factor, producers, partitions, replication.
@@ -55,36 +56,38 @@ def _field(v: Column, name: str, dtype: str) -> Column:
 
 def document_elements(result_docs: DataFrame) -> DataFrame:
     """(path, flavor, pos, element) for each element of each array document."""
-    text = F.regexp_replace("content", r"^\s+|\s+\z", "")
     docs = result_docs.select("path", flavor_of_path(F.col("path")).alias("flavor"),
-                              F.when(text.startswith("["), F.from_json(text, "array<variant>"))
-                              .alias("arr"))
+                              F.try_variant_get(one_array(F.col("content")), "$", "array<variant>").alias("arr"))
     return docs.select("path", "flavor", F.posexplode("arr").alias("pos", "v"))
 
 
-def scan_flavor_results(result_docs: DataFrame) -> DataFrame:
-    """One typed row per record with an integer test id; bad documents give no rows."""
+def flavor_records(result_docs: DataFrame) -> DataFrame:
+    """One typed row per record with a numeric test id; bad documents give no rows.
+
+    ``whole_id`` tells whether the id is an integer.
+    """
     el = document_elements(result_docs)
     is_obj = F.schema_of_variant(F.col("v")).startswith("OBJECT")
     tid = F.try_variant_get(F.col("v"), "$.test_id", "variant")
-    has_int_id = F.schema_of_variant(tid) == "BIGINT"
-    rows = el.filter(is_obj & F.coalesce(has_int_id, F.lit(False)))
-    return rows.select(
+    return el.filter(is_obj & F.coalesce(_is_number(tid), F.lit(False))).select(
         "path", F.col("pos").cast("int").alias("pos"), "flavor",
         *[_field(F.col("v"), f, "bigint").alias(f) for f in BIGINT_FIELDS],
         *[_field(F.col("v"), f, "double").alias(f) for f in DOUBLE_FIELDS],
+        (F.schema_of_variant(tid) == "BIGINT").alias("whole_id"),
     )
 
 
+def scan_flavor_results(result_docs: DataFrame) -> DataFrame:
+    """One typed row per record with an integer test id; bad documents give no rows."""
+    return flavor_records(result_docs).filter("whole_id").drop("whole_id")
+
+
 def skipped_documents(result_docs: DataFrame) -> DataFrame:
     """Documents that give no rows, with the reason."""
-    text = F.regexp_replace("content", r"^\s+|\s+\z", "")
-    arr = F.from_json(text, "array<variant>")
-    parsed = F.when(text.startswith("["), arr)
-    as_obj = F.when(text.startswith("{"), F.try_parse_json("content").isNotNull())
+    parsed = F.try_variant_get(one_array(F.col("content")), "$", "array<variant>")
     reason = first_true(
-        (text == "", "empty"),
-        (F.coalesce(as_obj, F.lit(False)), "not_an_array"),
+        (F.regexp_like("content", F.lit(r"^\s*\z")), "empty"),
+        (one_object(F.col("content")).isNotNull(), "not_an_array"),
         (parsed.isNull(), "unreadable"),
         (F.size(parsed) == 0, "no_records"),
     )

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sweepstats.functions.json_text import one_object
 from sweepstats.functions.names import cluster_fields, stack_name_from_arn
 from sweepstats.functions.text import (
     CONSUMER_METRICS,
@@ -204,7 +205,8 @@ def run_dimension(executions: DataFrame, specs: DataFrame | None = None) -> Data
     specs = specs.select("run_id", "axes", "n", "block", "rule_json", "has_standard", "rule_ok")
     props = executions.select("run_id", stack_name_from_arn("execution_arn").alias("stack_name"))
     props = props.select("run_id", "stack_name", *cluster_fields("stack_name"))
-    return specs.join(props, "run_id")
+    # Runs without a readable specification keep their cluster.
+    return props.join(specs, "run_id", "left")
 
 
 def resolve_values(axes: Column, axis_indexes: Column) -> Column:
@@ -324,7 +326,7 @@ def consumer_results(resolved: DataFrame) -> DataFrame:
     timeout_ms = F.regexp_extract("command", r"--timeout (\d+)", 1).try_cast("double")
     return c.select(
         "*",
-        val["records-consumed-total"].cast("bigint").alias("consumed_records"),
+        val["records-consumed-total"].try_cast("bigint").alias("consumed_records"),
         val["records-consumed-rate"].alias("consumed_records_sec"),
         (val["bytes-consumed-total"] / 1048576).alias("consumed_mb"),
         (val["bytes-consumed-rate"] / 1048576).alias("consumed_mb_sec"),
@@ -366,15 +368,7 @@ def extraction_rejects(executions: DataFrame, stack_outputs: DataFrame,
         ((F.col("role") == "producer") & ~F.coalesce(summary_ok, F.lit(False)), "no_summary"),
         ((F.col("role") == "consumer") & ~have_all, "missing_metric"),
     )
-    # Streams whose run has no parsable specification never reach the join.
-    unparsed = feats.join(res.select(*STREAM_KEY), STREAM_KEY, "left_anti").select(
-        *STREAM_KEY,
-        first_true((F.col("role").isNull(), "no_command_first"),
-                   (~F.col("has_later"), "command_only"),
-                   (F.lit(True), "unresolved_params")).alias("reason"))
-    return (res.select(*STREAM_KEY, reason.alias("reason"))
-            .filter(F.col("reason").isNotNull())
-            .unionByName(unparsed))
+    return res.select(*STREAM_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 # --------------------------------------------------------------------------
@@ -467,19 +461,13 @@ def _integer_text(c: Column) -> Column:
     return F.when(c.rlike(r"^-?\d+$"), c.try_cast("bigint"))
 
 
-def _one_object(text: Column) -> Column:
-    """Whether a text is one JSON value and nothing else (parsers stop after the first)."""
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
-
-
 def filter_producer_envelopes(log_events: DataFrame) -> DataFrame:
     """Producer envelope lines with their counters typed."""
     text = F.regexp_replace("message", r"^\s+|\s+\z", "")
     cand = log_events.filter(F.col("message").contains('"producer"'))
     env = F.from_json(text, ENVELOPE_SCHEMA)
     rows = cand.select(*LINE_KEY, "ts", text.alias("_t"), env.alias("e")).filter(
-        F.col("_t").startswith("{") & _one_object(F.col("_t")) & (F.col("e.type") == "producer")
+        one_object(F.col("_t")).isNotNull() & (F.col("e.type") == "producer")
         & F.col("e.test_summary").isNotNull() & F.col("e.error_count").isNotNull())
     return rows.select(
         *LINE_KEY, "ts",
@@ -532,18 +520,23 @@ EARLY_EXIT = "WARNING: Exiting before consuming the expected number of messages"
 
 
 def job_envelopes(log_events: DataFrame) -> DataFrame:
-    """Per stream, the closing envelope recomputed from its raw lines."""
+    """Per stream, the closing envelope recomputed from its raw lines.
+
+    Only each stream's first and last text and the keys of noise lines are
+    shuffled, never all messages.
+    """
     msg = F.col("message")
-    lines = log_events.select(*LINE_KEY, "message").distinct()
-    is_json = msg.startswith("{") & F.get_json_object(msg, "$.type").isNotNull()
-    lines = lines.filter(~F.coalesce(is_json, F.lit(False)))
-    agg = lines.groupBy("log_group", "log_stream").agg(
-        F.min_by("message", "line_no").alias("first"),
-        F.max_by("message", "line_no").alias("last_line"),
-        F.count_if(msg.contains("TimeoutException")).alias("timeouts"),
-        F.count_if(msg.contains("error")).alias("errors"),
-        F.count_if(msg.contains(EARLY_EXIT)).alias("early_exits"),
-    )
+    envelope_line = F.try_variant_get(one_object(msg), "$.type", "variant").isNotNull()
+    lines = log_events.filter(~F.coalesce(envelope_line, F.lit(False)))
+    stream = ["log_group", "log_stream"]
+    ends = lines.groupBy(*stream).agg(F.min_by("message", "line_no").alias("first"),
+                                      F.max_by("message", "line_no").alias("last_line"))
+    noise = {"timeouts": msg.contains("TimeoutException"), "errors": msg.contains("error"),
+             "early_exits": msg.contains(EARLY_EXIT)}
+    counts = (lines.select(*LINE_KEY, *(found.alias(name) for name, found in noise.items()))
+              .filter(" OR ".join(noise)).distinct()
+              .groupBy(*stream).agg(*(F.count_if(name).alias(name) for name in noise)))
+    agg = ends.join(counts, stream, "left").fillna(0, list(noise))
     role = (F.when(F.col("first").contains("kafka-producer-perf-test.sh"), F.lit("producer"))
             .when(F.col("first").contains("kafka-consumer-perf-test.sh"), F.lit("consumer")))
     out = agg.select("log_group", "log_stream", role.alias("role"), "last_line",

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sweepstats.functions.json_text import axis_values
 from sweepstats.functions.maps import map_last_wins
 from sweepstats.functions.params import params_map
 from sweepstats.functions.specs import (
     STANDARD_AXES,
     THROUGHPUT_AXIS,
     axis_by_name,
-    axis_values_json,
     depletion_fields,
     depletion_text,
     grid_size,
@@ -61,17 +61,8 @@ def run_specs(executions: DataFrame) -> DataFrame:
 
 def scan_test_specs(executions: DataFrame) -> DataFrame:
     """One row per element of each axis list, keeping the document's axis order."""
-    specs = with_axes(executions.select("run_id", "spec_json"))
-    axes = specs.select("run_id", "spec_json", F.explode("axes").alias("a"))
-    vals = axes.select(
-        "run_id",
-        F.col("a.axis").alias("axis"),
-        F.col("a.axis_pos").cast("int").alias("axis_pos"),
-        axis_values_json(F.col("spec_json"), F.col("a.axis"), F.col("a.raw")).alias("vals"),
-    )
-    return vals.select("run_id", "axis", "axis_pos",
-                       F.posexplode("vals").alias("value_index", "value_json")) \
-        .select("run_id", "axis", "axis_pos", F.col("value_index").cast("int"), "value_json")
+    axes = executions.select("run_id", F.explode(axis_values(F.col("spec_json"))).alias("a"))
+    return axes.select("run_id", "a.axis", "a.axis_pos", F.posexplode("a.vals").alias("value_index", "value_json"))
 
 
 def _grid_points(specs: DataFrame) -> DataFrame:

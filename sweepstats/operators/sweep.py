@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sweepstats.functions.names import cluster_fields, stack_name_from_arn
@@ -34,6 +34,7 @@ from sweepstats.operators.specs import plan_points, run_specs
 from sweepstats.sources.sinks import intermediate
 
 TEST_KEY = ["run_id", "test_id"]
+STREAM_SLICES = 32
 CUTOFF_COLUMNS = ["run_id", "seq", "series", "throughput_mb", "tripped", "executed",
                   "first_trip_seq", "last_good_mb"]
 
@@ -50,7 +51,7 @@ class Sweep:
 
     @cached_property
     def specs(self) -> DataFrame:
-        return run_specs(self.executions)
+        return intermediate(run_specs(self.executions))
 
     @cached_property
     def plan(self) -> DataFrame:
@@ -93,16 +94,10 @@ class Sweep:
             .select("run_id", "test_id", "array_index", "log_group", "log_stream")
 
     def producer_log_events(self) -> DataFrame:
-        """Log lines of each test's first-attempt producer jobs.
-
-        A shuffle join on (log group, stream); a stream holding a large share
-        of the lines is split by adaptive skew-join handling.
-        """
+        """Log lines of each test's first-attempt producer jobs."""
         lines = self.log_events.select("log_group", "log_stream", "line_no", "ts", "message")
-        return (lines.join(self.producer_jobs, ["log_group", "log_stream"])
-                .select("run_id", "test_id", "array_index", "log_group", "log_stream",
-                        "line_no", "ts", "message")
-                .distinct())
+        return lines_of_jobs(lines, self.producer_jobs).select(
+            "run_id", "test_id", "array_index", "log_group", "log_stream", "line_no", "ts", "message").distinct()
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -169,14 +164,13 @@ class Sweep:
                    .groupBy("run_id", "seq")
                    .agg(F.max_by(F.struct("test_id", "num_envelopes", "mb_sec_sum", "is_complete",
                                           "ratio"), "test_id").alias("t")))
-        out = (self.cutoff.join(matched, ["run_id", "seq"], "left")
-               .join(self.successors(), ["run_id", "seq"], "left"))
+        out = self.cutoff.join(matched, ["run_id", "seq"], "left")
         return out.select(
             "run_id", "seq", "series", "throughput_mb",
             F.col("t.test_id").alias("test_id"), F.col("t.num_envelopes").alias("num_envelopes"),
             F.col("t.mb_sec_sum").alias("mb_sec_sum"), F.col("t.is_complete").alias("is_complete"),
             F.col("t.ratio").alias("ratio"), "tripped", "executed",
-            F.when(F.col("executed"), F.col("next_seq")).alias("next_seq"),
+            F.when(F.col("executed") & (next_position() < F.col("n")), next_position()).alias("next_seq"),
         )
 
     @cached_property
@@ -241,12 +235,26 @@ class Sweep:
         )
 
 
+def lines_of_jobs(lines: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Log lines joined to the jobs that wrote them, by log group and stream.
+
+    Every stream is split by line number into ``STREAM_SLICES`` join keys, for
+    which its job's row is repeated. So the lines of one runaway stream spread
+    over that many tasks, without adaptive execution too.
+    """
+    sliced = lines.withColumn("slice", F.pmod("line_no", F.lit(STREAM_SLICES)))
+    every = jobs.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(STREAM_SLICES - 1).cast("long"))))
+    return sliced.join(every, ["log_group", "log_stream", "slice"]).drop("slice")
+
+
+def next_position() -> Column:
+    """Where a sweep goes after an executed test, which may lie beyond the end of the plan."""
+    return F.when(F.col("tripped") == F.lit(True), (F.col("series") + 1) * F.col("block")).otherwise(F.col("seq") + 1)
+
+
 def test_successors(cutoff: DataFrame) -> DataFrame:
     """For each executed test, the plan position the sweep goes to next."""
-    ex = cutoff.filter(F.col("executed"))
-    nxt = F.when(F.col("tripped") == F.lit(True), (F.col("series") + 1) * F.col("block")) \
-        .otherwise(F.col("seq") + 1)
-    ex = ex.withColumn("_next", nxt)
+    ex = cutoff.filter(F.col("executed")).withColumn("_next", next_position())
     in_plan = F.col("_next") < F.col("n")
     return ex.select(
         "run_id", "seq",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sweepstats.operators import aggregates as agg
 from sweepstats.operators import diagnosis, logs, runs, specs, sweep
 from sweepstats.session import use_utc
-from sweepstats.sources.sinks import result_table
+from sweepstats.sources.sinks import intermediate, result_table
 from sweepstats.sources.tables import Tables
 
 
@@ -226,12 +226,12 @@ def series_max_throughput(spark: SparkSession, root: str,
 
 def facet_series(spark: SparkSession, root: str, **keys: Sequence[str]) -> DataFrame:
     """Chart rows; ``metrics``, ``row_keys``, ``column_keys`` and ``colour_keys`` may be given."""
-    return agg.facet_series(_producer_agg(spark, root), **keys)
+    return agg.facet_series(intermediate(_producer_agg(spark, root)), **keys)
 
 
 def facet_labels(spark: SparkSession, root: str, **keys: Sequence[str]) -> DataFrame:
     """Labels and titles of the chart rows, with the same keys and ``title_keys``."""
-    return agg.facet_labels(_producer_agg(spark, root), **keys)
+    return agg.facet_labels(intermediate(_producer_agg(spark, root)), **keys)
 
 
 # -- sweep decisions --------------------------------------------------------
@@ -318,7 +318,7 @@ def series_latency_knee(spark: SparkSession, root: str) -> DataFrame:
 
 def setting_impact(spark: SparkSession, root: str) -> DataFrame:
     """What changing one setting does to producer latency, all else being equal."""
-    return diagnosis.setting_impact(_producer_agg(spark, root))
+    return diagnosis.setting_impact(intermediate(_producer_agg(spark, root)))
 
 
 def test_broker_conditions(spark: SparkSession, root: str) -> DataFrame:

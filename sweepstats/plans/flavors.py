@@ -9,9 +9,13 @@ from sweepstats.session import use_utc
 from sweepstats.sources.tables import Tables
 
 
-def scan_flavor_results(spark: SparkSession, root: str) -> DataFrame:
+def _results(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return flavors.scan_flavor_results(Tables(spark, root).result_docs)
+    return Tables(spark, root).result_docs
+
+
+def scan_flavor_results(spark: SparkSession, root: str) -> DataFrame:
+    return flavors.scan_flavor_results(_results(spark, root))
 
 
 def skipped_result_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -40,4 +44,4 @@ def best_flavor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flavor_comparison_report(spark: SparkSession, root: str) -> DataFrame:
-    return flavors.flavor_comparison_report(spark, scan_flavor_results(spark, root))
+    return flavors.flavor_comparison_report(spark, flavors.flavor_records(_results(spark, root)))

@@ -187,3 +187,18 @@ def test_drop_timeout_noise_matches_brute_force(spark):
     got = sorted(tuple(r) for r in out.select("log_group", "log_stream", "line_no", "ts",
                                               "message").collect())
     assert got == brute_force_noise(lines, 4)
+
+
+def test_runs_without_a_readable_specification_keep_their_cluster(tables):
+    ex, so, le = tables
+    broken = ex.withColumn("spec_json", F.lit("{broken"))
+    clusters = logs.resolve_test_params(broken, so, le).select("cluster_name").distinct().collect()
+    known = logs.resolve_test_params(ex, so, le).select("cluster_name").distinct().collect()
+    assert clusters == known != []
+
+
+def test_a_count_that_is_no_number_is_null(tables):
+    ex, so, le = tables
+    endless = le.withColumn("message", F.regexp_replace("message", r"(records-consumed-total:\{client-id=c1\}\s+: )\S+", "$1Infinity"))
+    found = logs.consumer_stats(ex, so, endless).collect()
+    assert [r["consumed_records"] for r in found] == [None]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sweepstats.functions.text import rstrip_ws
-from sweepstats.operators import flavors, local, logs, specs
+from sweepstats.operators import flavors, local, logs, specs, sweep
 from sweepstats.operators import aggregates as agg
 
 TS = datetime(2026, 1, 5, 10)
@@ -102,3 +102,66 @@ def test_series_reports(spark, operator, expected):
     rows = operator(points(spark)).collect()
     assert len(rows) == expected
     assert all(r["max_throughput_mb"] == 10 and r["points"] == 3 for r in rows)
+
+
+def test_axis_values_are_read_from_their_own_place(spark):
+    text = ('{"note": {"a": [9, 9]}, "test_specification": {"parameters": {"a": [1, 2], "b": [ ], "c": ["x", 2.50, '
+            '{"z": 1.50, "a": ["\\u00e9", null]}], "d": 5}}}')
+    rows = spark.createDataFrame([(1, text), (2, text + "}"), (3, None), (4, '{"test_specification": {"parameters": [1]}}')],
+                                 "run_id long, spec_json string")
+    found = [tuple(r) for r in specs.scan_test_specs(rows).orderBy("axis_pos", "value_index").collect()]
+    assert found == [(1, "a", 0, 0, "1"), (1, "a", 0, 1, "2"), (1, "c", 2, 0, '"x"'), (1, "c", 2, 1, "2.50"),
+                     (1, "c", 2, 2, '{"z":1.50,"a":["é",null]}')]
+
+
+def test_local_envelopes_must_be_whole_objects(spark):
+    def line(mb, **more):
+        return json.dumps({"type": "producer", "test_summary": f"7 records sent, 1.5 records/sec ({mb} MB/sec)", **more})
+
+    texts = [line(1.5) + "\t", line(2.5) + " junk", line(3.5, test_summary={"mb": 3.5}), line(4.5) + "," + line(4.5)]
+    lines = spark.createDataFrame([("r", "small", "test-1-job-0.log", i, t) for i, t in enumerate(texts)]
+                                  + [("r", "small", "test-1-job-1.log", 0, '{"type": "consumer"} x'),
+                                     ("r", "small", "test-1-job-2.log", 0, ' {"type": "consumer"} ')],
+                                  "run_dir string, flavor string, file_name string, line_no long, message string")
+    files = local.scan_job_log_files(lines)
+    assert [r["mb_per_sec"] for r in local.producer_stats_enveloped(files).collect()] == [1.5]
+    assert [r["job_index"] for r in local.consumer_stats_enveloped(files).collect()] == [2]
+
+
+def test_closing_lines_are_those_that_are_no_envelope(spark):
+    command = "kafka-producer-perf-test.sh TimeoutException error"
+    texts = [command, "a TimeoutException", '{"type": "x"} junk', '{"type": null}', ' {"type": "producer"}', '{"other": 1} ']
+    events = spark.createDataFrame([("g", f"s{n}", i, TS, t, TS) for n in range(2, 7) for i, t in enumerate(texts[:n])] * 2,
+                                   "log_group string, log_stream string, line_no long, ts timestamp, message string, ingest_ts timestamp")
+    found = {r["log_stream"]: (r["last_line"], r["timeout_count"], r["error_count"]) for r in logs.job_envelopes(events).collect()}
+    assert found == {"s2": (texts[1], 2, 1), "s3": (texts[2], 2, 1), "s4": (texts[2], 2, 1), "s5": (texts[2], 2, 1),
+                     "s6": (texts[5], 2, 1)}
+
+
+def test_flavor_documents_are_one_array(spark):
+    docs = spark.createDataFrame([("small-results.json", '[{"test_id": 1, "total_mb_per_sec": 5}] junk', TS),
+                                  ("large-results.json", '[{"test_id": 1.5, "total_mb_per_sec": 7}, {"test_id": "2"}, {"test_id": 3}]', TS)],
+                                 "path string, content string, modified_ts timestamp")
+    assert [r["test_id"] for r in flavors.scan_flavor_results(docs).collect()] == [3]
+    report = flavors.flavor_comparison_report(spark, flavors.flavor_records(docs)).collect()
+    assert [(r["flavor"], r["num_tests"], r["max_mb"]) for r in report] == [("large", 2, 7.0)]
+    assert [(r["path"], r["reason"]) for r in flavors.skipped_documents(docs).collect()] == [("small-results.json", "unreadable")]
+
+
+def test_lines_of_one_runaway_stream_spread_over_tasks(spark):
+    """Without adaptive execution and broadcasts, as for a hot key on a large cluster."""
+    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in keys}
+    try:
+        for key, value in keys.items():
+            spark.conf.set(key, value)
+        lines = spark.range(9000).select(F.lit("g").alias("log_group"), F.col("id").alias("line_no"),
+                                         F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("log_stream"))
+        jobs = spark.createDataFrame([("g", "hot", 1)], "log_group string, log_stream string, run_id long")
+        found = sweep.lines_of_jobs(lines, jobs).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in found) == 3000
+        assert max(r["count"] for r in found) < 1200
+        assert len(found) >= 6
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -2,6 +2,9 @@
 
 import contextlib
 import io
+import re
+
+import pytest
 
 from sweepstats.operators import logs
 from sweepstats.plans import brokers, cloud
@@ -36,3 +39,16 @@ def test_sample_selection_pushes_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(cluster_name), EqualTo(cluster_name" in text or \
         "EqualTo(cluster_name" in text
     assert "In(metric" in text
+
+
+def log_scans(df) -> int:
+    return len(re.findall(r"Location: .*log_events.parquet", plan_text(df)))
+
+
+@pytest.mark.parametrize("query", [cloud.extraction_rejects, cloud.facet_series, cloud.facet_labels, cloud.setting_impact])
+def test_the_log_table_is_read_once(spark, sf001, monkeypatch, query):
+    scans = []
+    keep = cloud.intermediate
+    monkeypatch.setattr(cloud, "intermediate", lambda df: scans.append(log_scans(df)) or keep(df))
+    scans.append(log_scans(query(spark, sf001)))
+    assert sum(scans) == 1
