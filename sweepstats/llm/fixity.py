@@ -8,7 +8,7 @@ compared by their roots; only ranges whose hashes differ are descended into.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sweepstats.llm.storage import stored
@@ -17,6 +17,12 @@ SPAN = 1 << 20
 FANOUT = 64
 
 
+def _range() -> Column:
+    """The range of level 0 that a record lies in. Those without an offset have ranges of their own, by their hash."""
+    unplaced = -1 - F.conv(F.substring("hash", 1, 3), 16, 10).cast("long")
+    return F.when(F.col("offset") < 0, unplaced).otherwise(F.floor(F.col("offset") / SPAN))
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
     """(archive, offset, length, hash) of every record (archive, offset, record).
 
@@ -32,7 +38,7 @@ def record_hashes(records: DataFrame) -> DataFrame:
         F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit(b"")), 256).alias("hash")))
 
 
-def _combined(children: DataFrame, order: str, node: F.Column) -> DataFrame:
+def _combined(children: DataFrame, order: str, node: Column) -> DataFrame:
     """Nodes over ordered children; a node has at most the children of its range."""
     members = F.sort_array(F.collect_list(F.struct(order, "hash")))
     joined = F.concat_ws("|", F.transform(members, lambda m: F.concat_ws(":", m[order], m["hash"])))
@@ -50,8 +56,8 @@ def tree_levels(*hashes: DataFrame) -> int:
 
 def merkle_tree(hashes: DataFrame, levels: int) -> list[DataFrame]:
     """Node tables (archive, node, hash) from level 0 to the roots."""
-    leaves = hashes.withColumn("hash", F.concat_ws(":", "length", "hash"))
-    tree = [stored(_combined(leaves, "offset", F.floor(F.greatest("offset", F.lit(0)) / SPAN)))]
+    leaves = hashes.withColumn("range", _range()).withColumn("hash", F.concat_ws(":", "length", "hash"))
+    tree = [stored(_combined(leaves, "offset", F.col("range")))]
     for _ in range(levels):
         tree.append(_combined(tree[-1], "node", F.floor(F.col("node") / FANOUT)))
     return tree
@@ -67,10 +73,11 @@ def _differing(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 def audit(records: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which ``replica`` differs: archive, offset, damage, length, found_length.
 
-    Both tables have archive, offset and record; more columns are ignored.
-    ``damage`` is ``changed``, ``missing``, ``added``, or ``repeated`` when a record
-    stands at one offset more or less often than in the first table. Equal
-    tables, and two empty ones, give no rows.
+    Both tables have archive, offset and record; more columns are ignored. All
+    records at an offset are compared. ``damage`` is ``changed``, ``missing``,
+    ``added``, or ``repeated`` when an equal record stands there more or less often.
+    Of records without an offset none is ``changed``: the old one is missing and
+    the new one added. Equal tables, and two empty ones, give no rows.
     """
     sides = record_hashes(records), record_hashes(replica)
     levels = tree_levels(*sides)
@@ -82,17 +89,20 @@ def audit(records: DataFrame, replica: DataFrame) -> DataFrame:
                   .join(above, ["archive", "parent"], "left_semi") for tree in trees]
         branches = _differing(*inside, "archive", "node").select("archive", "node")
     branches = stored(branches)
-    ranges = []
-    for side in sides:
-        found = (side.withColumn("node", F.floor(F.greatest("offset", F.lit(0)) / SPAN))
-                 .join(branches, ["archive", "node"], "left_semi"))
-        ranges.append(found.groupBy("archive", "offset").agg(
-            F.min(F.struct("length", "hash")).alias("record"), F.count("*").alias("times")))
-    a, b = (r.select("archive", "offset", F.col("record").alias(n), F.col("times").alias(f"{n}_times"))
-            for r, n in zip(ranges, ("expected", "found"), strict=True))
-    damage = (F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "added")
-              .when(F.col("expected") != F.col("found"), "changed")
-              .when(F.col("expected_times") != F.col("found_times"), "repeated"))
-    return (a.join(b, ["archive", "offset"], "full").withColumn("damage", damage).where("damage IS NOT NULL")
-            .select("archive", "offset", "damage", F.col("expected.length").alias("length"),
-                    F.col("found.length").alias("found_length")))
+    place = ["archive", "offset"]
+    expected, found = (side.withColumn("node", _range()).join(branches, ["archive", "node"], "left_semi")
+                       .groupBy(*place, "length", "hash").agg(F.count("*").alias(times))
+                       for side, times in zip(sides, ("expected", "found"), strict=True))
+    differing = stored(expected.join(found, [*place, "length", "hash"], "full").where("NOT expected <=> found"))
+    repeated = differing.where("expected IS NOT NULL AND found IS NOT NULL").select(
+        *place, F.lit("repeated").alias("damage"), "length", F.col("length").alias("found_length"))
+    # The records gone from an offset and those new there are taken for each other in order.
+    alone = F.when(F.col("offset") < 0, F.concat_ws(":", "hash", F.col("found").isNull())).otherwise("")
+    order = Window.partitionBy(*place, "alone", F.col("found").isNull()).orderBy("length", "hash")
+    single = differing.where("expected IS NULL OR found IS NULL").withColumn("alone", alone).withColumn(
+        "nth", F.row_number().over(order))
+    pairs = single.groupBy(*place, "alone", "nth").agg(
+        F.max(F.when(F.col("found").isNull(), F.col("length"))).alias("length"),
+        F.max(F.when(F.col("expected").isNull(), F.col("length"))).alias("found_length"))
+    damage = F.when(F.col("found_length").isNull(), "missing").when(F.col("length").isNull(), "added").otherwise("changed")
+    return pairs.select(*place, damage.alias("damage"), "length", "found_length").unionByName(repeated)

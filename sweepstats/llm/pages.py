@@ -1,8 +1,9 @@
 """Main text of web pages, without the templates of their sites.
 
 Every element subtree that may belong to a site's template is hashed; Spark
-counts in how many different articles of its host each hash occurs. Subtrees
-that recur across articles are deleted, as are elements that say what they are:
+counts in how many different articles of its host each hash occurs. Subtrees that recur
+on the pages of a host are deleted; inside articles, where a sentence may well be
+quoted, only those that most articles have. So are elements that say what they are:
 menus, headers, footers, sidebars, notices, adverts, forms, reader comments.
 """
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from sweepstats.llm.storage import stored
 
 MIN_ARTICLES = 5
+ARTICLE_SHARE = 0.5  # of a host's different articles, for a template inside them
+ITSELF = 0  # stands for a whole article among its subtrees
 
 UNSEEN = {"script", "style", "head", "title", "noscript", "template", "svg", "math", "canvas", "object",
           "iframe", "audio", "video", "select", "textarea", "button", "datalist"}
@@ -159,8 +162,9 @@ class _Page(HTMLParser):
                          for piece, kept in zip(self.pieces, keep, strict=True))
         return " ".join(joined.split())
 
-    def occurrences(self) -> set[tuple[int, int, bool]]:
-        """(subtree, article, shown): subtrees, the text they stand in, and whether the page's text can have them.
+    def occurrences(self) -> set[tuple[int, int, bool, bool]]:
+        """(subtree, article, inside, shown): subtrees, the text they stand in, whether
+        that is an article, and whether the page's text can have them.
 
         An article is known by its text, so copies of it are one. What stands
         outside articles belongs to the text of the whole page.
@@ -168,11 +172,10 @@ class _Page(HTMLParser):
         whole = self.text(self.articles, self.removed)
         only_articles = bool(whole)
         whole = _digest(whole or self.text([(0, len(self.pieces))], self.removed))
-        found = {(subtree, whole, not only_articles) for subtree in self.within[0]}
+        found = {(subtree, whole, False, not only_articles) for subtree in self.within[0]}
         for start, end, subtrees in self.parts:
-            if subtrees:
-                article = whole if len(self.parts) == 1 and only_articles else _digest(self.text([(start, end)], self.removed))
-                found.update((subtree, article, True) for subtree in subtrees)
+            article = whole if len(self.parts) == 1 and only_articles else _digest(self.text([(start, end)], self.removed))
+            found.update((subtree, article, True, True) for subtree in (ITSELF, *subtrees))
         return found
 
 
@@ -198,18 +201,25 @@ def host(url: str = "url") -> Column:
 
 
 def page_templates(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
-    """(host, page, recurring): per page (host, page, html), its subtrees that stand
-    in at least ``min_articles`` different articles of the host."""
+    """(host, page, recurring): per page (host, page, html), its subtrees that are templates of the host.
+
+    They stand on pages with at least ``min_articles`` different articles. Inside
+    articles they also stand in ``ARTICLE_SHARE`` of all that the host has. Equal
+    articles count as one.
+    """
     def occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [(site, page, *found) for site, page, html in zip(frame["host"], frame["page"], frame["html"], strict=True)
                     for found in _Page(html or "").occurrences()]
-            yield pd.DataFrame(rows, columns=["host", "page", "subtree", "article", "shown"])
+            yield pd.DataFrame(rows, columns=["host", "page", "subtree", "article", "inside", "shown"])
 
     found = stored(pages.select("host", "page", "html").mapInPandas(
-        occurrences, "host string, page long, subtree long, article long, shown boolean"))
-    recurring = (found.select("host", "subtree", "article").distinct()
-                 .groupBy("host", "subtree").count().where(F.col("count") >= min_articles))
+        occurrences, "host string, page long, subtree long, article long, inside boolean, shown boolean"))
+    counts = stored(found.select("host", "subtree", "inside", "article").distinct()
+                    .groupBy("host", "subtree", "inside").count().where(F.col("count") >= min_articles))
+    articles = counts.where(F.col("subtree") == ITSELF).select("host", (F.col("count") * ARTICLE_SHARE).alias("least"))
+    recurring = counts.where(F.col("subtree") != ITSELF).join(articles, "host", "left").where(
+        ~F.col("inside") | (F.col("count") >= F.col("least")))
     return (found.where("shown").select("host", "page", "subtree").distinct()
             .join(recurring, ["host", "subtree"], "left_semi")
             .groupBy("host", "page").agg(F.collect_list("subtree").alias("recurring")))
@@ -220,7 +230,7 @@ def extract_pages(pages: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFra
 
     Character references are decoded; white space becomes one space, also
     between blocks. A null or empty page has an empty text; repeated rows are
-    each returned; other columns are ignored. Pages meet only those templates
+    each returned; an empty table gives no rows; other columns are ignored. Pages meet only those templates
     that they have themselves, so a host may have any number of pages and of
     templates.
     """
