@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "format")
 EXAMPLES = 300
+LONGEST_EXAMPLE = 512  # longer values are found like all others, but not learned from
+SEGMENT = 1 << 20  # symbols scored at once
 LEAST_LENGTH = 16
 LEAST_BITS = 1.0  # per character, above ordinary words
 UNUSUAL = 0.2  # share of symbols in ordinary identifiers that may be any
@@ -83,7 +86,8 @@ class Words:
     def bits(self, text: str) -> float:
         """log2 likelihood per character."""
         places = np.concatenate(([0, 0], PLACES[code_points(text)], [0]))
-        return float(self.log[_triples(places)].sum()) / len(text)
+        parts = (places[start:start + SEGMENT + 2] for start in range(0, len(places) - 2, SEGMENT))
+        return sum(float(self.log[_triples(part)].sum()) for part in parts) / len(text)
 
 
 class Automaton:
@@ -161,9 +165,9 @@ class Automaton:
     def bits(self, text: str) -> float:
         """log2 likelihood per character, above ordinary words; unseen symbols cost dearly."""
         state, total = 0, 0.0
-        for symbol in (*text, ""):
-            seen = self.seen[state]
-            total += math.log2((seen[symbol] + 0.05) / (seen.total() + 0.05 * ALPHABET))
+        totals = [seen.total() + 0.05 * ALPHABET for seen in self.seen]
+        for symbol in chain(text, ("",)):
+            total += math.log2((self.seen[state][symbol] + 0.05) / totals[state])
             state = self.next[state].get(symbol, state)
         return total / len(text) - (self.words.bits(text) if self.words else -math.log2(ALPHABET))
 
@@ -195,7 +199,8 @@ def _candidates(text: str, codes: np.ndarray, token: np.ndarray) -> Iterator[tup
 def labelled_credentials(docs: DataFrame) -> DataFrame:
     """(kind, credential, triple, times) of all documents, so that rare kinds are learned too.
 
-    Rows with a kind are the credentials that the fixed patterns find. The
+    Rows with a kind are the credentials that the fixed patterns find, up to
+    ``LONGEST_EXAMPLE`` characters, so examples have a bounded size. The
     others count the symbol triples of all text that is no candidate either.
     """
     def values(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,7 +211,8 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
                 codes = code_points(text)
                 places = np.concatenate(([0, 0], PLACES[codes], [0]))
                 for start, kind, end, value in _fixed(text, codes, hexadecimal):
-                    found.append((KINDS[kind], value))
+                    if len(value) <= LONGEST_EXAMPLE:
+                        found.append((KINDS[kind], value))
                     places[start + 2:end + 2] = 0
                 for start, end, _ in _candidates(text, codes, token):
                     places[start + 2:end + 2] = 0
@@ -247,8 +253,8 @@ def find_secrets(docs: DataFrame, formats: list[Automaton]) -> DataFrame:
     per character a learned format makes the credential likelier than ordinary
     words do. The fixed patterns' spans are all returned. Runs of 16 or more token
     characters that have both letters and digits are candidates; those that fit a
-    learned format and touch no other span are added as kind ``format``. Null
-    texts have no spans.
+    learned format and touch no other span are added as kind ``format``. Null and
+    empty texts have no spans; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)  # automata of a few hundred states
 

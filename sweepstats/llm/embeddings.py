@@ -23,6 +23,7 @@ SIMILARITY = 0.95
 TREES = 5
 LEAF_ROWS = 400
 SAMPLE_ROWS = 20_000
+SAMPLE_BYTES = 64 << 20
 LEAST_SAMPLE = 16
 OVERLAP = 0.25  # of the largest distance of linked vectors, on either side of a split
 
@@ -120,7 +121,8 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, trees: int
     link with nothing, and so do vectors of different lengths. An empty table
     gives no rows; other columns are ignored.
 
-    The trees are fitted on at most ``SAMPLE_ROWS`` vectors; all are looked up.
+    The trees are fitted on about ``SAMPLE_ROWS`` vectors, or ``SAMPLE_BYTES`` of
+    them if that is less; all are looked up.
     """
     def normalise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -135,7 +137,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, trees: int
     forests = {}
     for size in classes.groupBy(F.length("payload").alias("bytes")).count().collect():
         alike = classes.where(F.length("payload") == size["bytes"])
-        share = min(1.0, SAMPLE_ROWS / size["count"])
+        share = min(1.0, SAMPLE_ROWS / size["count"], SAMPLE_BYTES / (size["count"] * size["bytes"]))
         chosen = alike.where(F.pmod(F.xxhash64("payload"), F.lit(1 << 30)) < int(share * (1 << 30))).select("payload")
         sample = [np.frombuffer(r["payload"]) for r in chosen.collect()]
         forests[size["bytes"]] = grow(np.stack(sample) if sample else np.zeros((0, size["bytes"] // 8)),
@@ -147,11 +149,11 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, trees: int
             for size, rows in frame.groupby(frame["payload"].str.len()):
                 leaves = shared.value[size].leaves(np.stack([np.frombuffer(p) for p in rows["payload"]]))
                 # Leaves of vectors of another length have other numbers.
-                yield pd.DataFrame({"item": rows["item"], "weight": rows["weight"],
+                yield pd.DataFrame({"item": rows["item"], "weight": rows["weight"], "bytes": size,
                                     "groups": [np.array(f) + (size << 32) for f in leaves]})
 
     items = stored(classes.select("item", "weight", "payload").mapInPandas(
-        look_up, "item long, weight long, groups array<long>"))
+        look_up, "item long, weight long, bytes long, groups array<long>"))
     links, groups = link_items(items, lambda some: classes.join(some, "item").select("item", "payload"),
                                lambda payloads: similar_vectors(payloads, similarity))
     placed = stored(classes.join(links, "item", "left").join(groups, "item", "left")

@@ -18,6 +18,7 @@ from sweepstats.llm.components import components
 from sweepstats.llm.storage import stored
 
 PART_ROWS = 1024
+PART_BYTES = 32 << 20
 PAIRS_AT_ONCE = 20_000
 Alike = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
@@ -87,7 +88,7 @@ def _compare(alike: Alike) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
 
 def link_items(items: DataFrame, payloads: Callable[[DataFrame], DataFrame], alike: Alike,
                part_rows: int = PART_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Links of ``items`` (item: long, weight: long, groups: array<long>).
+    """Links of ``items`` (item: long, weight: long, bytes: long, groups: array<long>).
 
     ``payloads`` gets the items that share a group with others and returns what
     is compared (item, payload: binary). ``alike`` returns the linked pairs of a
@@ -96,15 +97,16 @@ def link_items(items: DataFrame, payloads: Callable[[DataFrame], DataFrame], ali
     Returns (item, links), the summed weights of all linked items, and (item,
     component); items without links are in neither. Groups with the same members
     are compared once. A link counts in the smallest group that both ends share.
-    Groups of more than ``part_rows`` are dealt into parts, and every two parts
-    meet in a task of their own, so no task holds a whole large group.
+    Groups of more than ``part_rows`` or ``PART_BYTES`` (by the ``bytes`` of their
+    payloads) are dealt into parts, and every two parts meet on their own, so no
+    task holds a whole large group.
     """
-    places = items.select("item", F.explode(F.array_distinct("groups")).alias("group"))
+    places = items.select("item", "bytes", F.explode(F.array_distinct("groups")).alias("group"))
     marks = [F.bit_xor(F.xxhash64("item", F.lit(seed))).alias(f"mark{seed}") for seed in (1, 2)]
-    groups = places.groupBy("group").agg(F.count("*").alias("size"), *marks).where("size > 1")
-    once = stored(groups.groupBy("size", "mark1", "mark2").agg(F.min("group").alias("group"))
-                  .select("group", F.ceil(F.col("size") / part_rows).alias("parts")))
-    members = stored(places.join(once, "group"))
+    groups = places.groupBy("group").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"), *marks).where("size > 1")
+    once = stored(groups.groupBy("size", "bytes", "mark1", "mark2").agg(F.min("group").alias("group"))
+                  .select("group", F.ceil(F.greatest(F.col("size") / part_rows, F.col("bytes") / PART_BYTES)).alias("parts")))
+    members = stored(places.drop("bytes").join(once, "group"))
     compared = stored(payloads(members.select("item").distinct()))
     part = F.pmod(F.xxhash64("item"), F.col("parts"))
     rows = (members.join(items.select("item", "weight", "groups"), "item").join(compared, "item")

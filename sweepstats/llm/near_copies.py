@@ -123,6 +123,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILAR
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"].astype("Int64"), "text_key": frame["text_key"],
                 "shingle_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+                "bytes": [s.nbytes for s in sets],
                 "groups": [band_hashes(s, bands) if len(s) else None for s in sets]})
 
     def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,10 +132,10 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILAR
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("text_key"))
     signed = stored(texts.mapInPandas(
-        signatures, "doc_id long, text_key long, shingle_key binary, groups array<long>"))
+        signatures, "doc_id long, text_key long, shingle_key binary, bytes long, groups array<long>"))
     classes = stored(signed.where("shingle_key IS NOT NULL").groupBy("shingle_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("weight"),
-        F.first("groups").alias("groups")).withColumn("item", F.monotonically_increasing_id()))
+        F.first("bytes").alias("bytes"), F.first("groups").alias("groups")).withColumn("item", F.monotonically_increasing_id()))
 
     def payloads(items: DataFrame) -> DataFrame:
         firsts = classes.join(items, "item").select(
@@ -142,14 +143,14 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILAR
         return texts.join(firsts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))).select(
             "item", "text").mapInPandas(contents, "item long, payload binary").dropDuplicates(["item"])
 
-    links, groups = link_items(classes.select("item", "weight", "groups"), payloads,
+    links, groups = link_items(classes.select("item", "weight", "bytes", "groups"), payloads,
                                lambda sets: similar_sets(sets, similarity))
-    placed = stored(classes.drop("groups").join(links, "item", "left").join(groups, "item", "left")
+    placed = stored(classes.drop("groups", "bytes").join(links, "item", "left").join(groups, "item", "left")
                     .withColumn("component", F.coalesce("component", "item")))
     firsts = stored(placed.groupBy("component").agg(F.min("first").alias("keep")))
     known = stored(placed.join(firsts, "component").select(
         "shingle_key", "keep", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")))
     this = F.struct("doc_id", "text_key")
-    return signed.drop("groups").join(known, "shingle_key", "left").select(
+    return signed.drop("groups", "bytes").join(known, "shingle_key", "left").select(
         "doc_id", "text_key", F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("group_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("keep").isNull() | (F.col("keep") == this)).alias("kept"))

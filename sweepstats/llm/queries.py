@@ -46,7 +46,7 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Per document the number of secrets by kind, and all their spans in order."""
+    """Per document the number of secrets by kind, and all their spans in order with their scores."""
     docs = table(spark, root, "documents")
     formats = secret_formats.learn_formats(secret_formats.labelled_credentials(docs))
     fixed = F.filter("spans", lambda s: s["kind"] != "format")
@@ -58,7 +58,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return secret_formats.find_secrets(docs, formats).select(
-        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(joined(fixed), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -117,3 +117,12 @@ def test_near_vectors_equal_brute_force(spark):
     for i in range(len(vectors), len(rows)):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
     assert near_vectors(df.limit(0)).count() == 0
+
+
+def test_parts_are_bounded_by_bytes(spark, monkeypatch):
+    texts = _variants(9, 60)
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    whole = sorted(near_copies(docs).select("doc_id", "group_id", "n_links", "kept").collect())
+    monkeypatch.setattr(links, "PART_BYTES", 2000)
+    assert sorted(near_copies(docs).select("doc_id", "group_id", "n_links", "kept").collect()) == whole
+    assert any(r["n_links"] for r in whole)
