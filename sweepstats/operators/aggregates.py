@@ -118,8 +118,8 @@ CONSUMER_AGG_COLUMNS = [
 
 
 # Size of a quantile sketch: the share of rows below an estimated quantile is off
-# by under 1 %, whatever the number of rows, with a few KB for each configuration.
-SKETCH_K = 800
+# by under 0.5 %, whatever the number of rows, with at most some tens of KB.
+SKETCH_K = 2048
 
 
 def sketch(column: Column) -> Column:
@@ -127,6 +127,11 @@ def sketch(column: Column) -> Column:
     return F.kll_sketch_agg_double(column.cast("double"), F.lit(SKETCH_K))
 
 
+def merged_sketch(column: str) -> Column:
+    """One summary of the rows of several."""
+    return F.kll_merge_agg_double(column, F.lit(SKETCH_K))
+
+
 def estimated(quantile: float) -> Callable[[Column], Column]:
     """An aggregate that estimates this quantile from a sketch."""
     return lambda column: F.kll_sketch_get_quantile_double(sketch(column), F.lit(quantile))
@@ -137,7 +142,7 @@ def merge_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
 
     Gives one array column for each sketch column, with as many values as ``quantiles``.
     """
-    merged = rows.groupBy(*keys).agg(*(F.kll_merge_agg_double(c).alias(c) for c in columns))
+    merged = rows.groupBy(*keys).agg(*(merged_sketch(c).alias(c) for c in columns))
     wanted = F.array(*map(F.lit, quantiles))
     return merged.select(*keys, *(F.kll_sketch_get_quantile_double(c, wanted).alias(c) for c in columns))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sweepstats.functions.names import stack_name_from_arn
 from sweepstats.functions.specs import depletion_fields
+from sweepstats.operators.aggregates import merged_sketch, sketch
 from sweepstats.operators.joins import broadcast_if_small, range_join
 from sweepstats.sources.sinks import intermediate
 
@@ -60,6 +61,26 @@ def ingest_broker_metrics(broker_metrics: DataFrame) -> DataFrame:
     return resolve_samples(broker_metrics).withColumn("sample_date", F.to_date("ts"))
 
 
+def daily_summaries(samples: DataFrame) -> DataFrame:
+    """Per cluster, metric and day of clean samples: their number, extremes and a mergeable sketch."""
+    return samples.where("value IS NOT NULL").groupBy("cluster_name", "sample_date", "metric").agg(
+        F.count("*").alias("samples"), F.min("value").alias("value_min"), F.max("value").alias("value_max"),
+        sketch(F.col("value")).alias("sketch"))
+
+
+def metric_ranges(summaries: DataFrame) -> DataFrame:
+    """Per cluster and metric, the range of all samples of the given days, from their summaries alone.
+
+    Quantiles are estimates: the share of samples below them is off by at most 0.005.
+    """
+    merged = summaries.groupBy("cluster_name", "metric").agg(
+        F.sum("samples").alias("samples"), F.min("value_min").alias("value_min"), F.max("value_max").alias("value_max"),
+        merged_sketch("sketch").alias("sketch"))
+    return merged.select("cluster_name", "metric", "samples", "value_min", "value_max", *(
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in (("p01", 0.01), ("p50", 0.5), ("p99", 0.99))))
+
+
 def scan_broker_metrics(broker_metrics: DataFrame, cluster: str, metrics: list[str],
                         start, end) -> DataFrame:
     """Samples of one cluster and metric set in [start, end); exact repeats once.

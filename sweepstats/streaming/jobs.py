@@ -91,11 +91,15 @@ def ingest_log_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_metric_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> str:
-    """Stream ``broker_metrics`` into the table ``samples``; returns the job folder."""
+    """Stream ``broker_metrics`` into the tables ``samples`` and ``summaries``; returns the job folder.
+
+    A day that gets samples, late or revised ones too, is summarised anew.
+    """
     folder = job_folder(spark, "ingest_broker_metrics", root)
 
     def step(tables: Snapshot, rows: DataFrame) -> None:
-        tables.merge("samples", brokers.ingest_broker_metrics(rows), BY_CLUSTER, brokers.ingest_broker_metrics)
+        days = tables.merge("samples", brokers.ingest_broker_metrics(rows), BY_CLUSTER, brokers.ingest_broker_metrics)
+        tables.replace("summaries", brokers.daily_summaries(tables.read("samples", days)), BY_CLUSTER, days)
 
     catch_up(spark, root, "broker_metrics", folder, step, max_files_per_trigger)
     return folder
@@ -109,6 +113,14 @@ def ingest_broker_metrics(spark: SparkSession, root: str) -> DataFrame:
         "cluster_name", "broker_id", "metric", "ts", "value", "ingest_ts", "sample_date")
 
 
+def broker_metric_ranges(spark: SparkSession, root: str, start: str = "0001-01-01", end: str = "9999-12-31") -> DataFrame:
+    """Normal range of every broker metric per cluster, over the days from ``start`` to ``end``."""
+    use_utc(spark)
+    days = _table(spark, run_metric_ingest(spark, root), "summaries", lambda: brokers.daily_summaries(
+        brokers.ingest_broker_metrics(spark.createDataFrame([], BROKER_METRICS))))
+    return brokers.metric_ranges(days.where(F.col("sample_date").between(start, end)))
+
+
 # --------------------------------------------------------------------------
 # Per-minute broker statistics
 # --------------------------------------------------------------------------
