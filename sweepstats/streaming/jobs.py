@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,17 +46,35 @@ def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
 
 def catch_up(spark: SparkSession, root: str, table: str, folder: str, step: Callable[[Snapshot, DataFrame], None],
              max_files_per_trigger: int | None = None) -> None:
-    """Apply ``step`` to each new micro-batch of ``table`` and commit its changes, until all is read."""
+    """Apply ``step`` to each new micro-batch of ``table`` and commit its changes, until all is read.
+
+    What a step raises is raised here. Spark is only told that the micro-batch
+    failed: it searches the message for signs of an interruption, and a long stack
+    trace in it can end the stream without any error.
+    """
+    failures: list[Exception] = []
+
     def batch(rows: DataFrame, batch_id: int) -> None:
-        tables = Snapshot(spark, folder)
-        if tables.batch_id < batch_id:
-            step(tables, rows)
-            tables.commit(batch_id)
+        try:
+            tables = Snapshot(spark, folder)
+            if tables.batch_id < batch_id:
+                step(tables, rows)
+                tables.commit(batch_id)
+        except Exception as failure:
+            failures.append(failure)
+        if failures:
+            raise RuntimeError(f"micro-batch {batch_id} failed")
 
     stream = read_stream(spark, root, table, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(batch).option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if not failures:
+            raise
+    if failures:
+        raise failures[0]
 
 
 def _table(spark: SparkSession, folder: str, name: str, batch: Callable[[], DataFrame]) -> DataFrame:

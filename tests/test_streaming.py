@@ -71,6 +71,15 @@ def test_late_samples_correct_every_broker_table(spark, late_root):
     assert clean.count() == t.broker_metrics.select(*brokers.SAMPLE_KEY).distinct().count()
 
 
+def test_failed_micro_batches_never_pass_unnoticed(spark, late_root):
+    def fail(tables, rows):
+        # As long as the stack trace of a failed job (made up for the test).
+        raise ValueError("py4j.protocol.Py4JJavaError: An error occurred while calling o1.parquet" + "\n\tat a.b" * 20_000)
+
+    with pytest.raises(ValueError, match="An error occurred"):
+        jobs.catch_up(spark, late_root[0], "broker_metrics", tempfile.mkdtemp(prefix="run-"), fail)
+
+
 def test_only_phases_with_new_samples_are_computed(spark, late_root, monkeypatch):
     root, _ = late_root
     jobs.run_depletion_monitor(spark, root)
