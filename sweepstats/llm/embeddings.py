@@ -93,10 +93,10 @@ def grow(sample: np.ndarray, rows: int, similarity: float, trees: int, leaf_rows
     return Forest(splits, tuple(roots), reach)
 
 
-def similar_vectors(payloads: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of unit vectors with this cosine or more."""
-    vectors = np.stack([np.frombuffer(p) for p in payloads])
-    return np.nonzero(np.triu(vectors @ vectors.T >= similarity, 1))
+def similar_vectors(ones: list[bytes], others: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in both lists of all pairs of unit vectors with this cosine or more."""
+    left, right = (np.stack([np.frombuffer(p) for p in payloads]) for payloads in (ones, others))
+    return np.nonzero(left @ right.T >= similarity)
 
 
 def _unit(vector: np.ndarray | None) -> np.ndarray | None:
@@ -155,7 +155,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, trees: int
     items = stored(classes.select("item", "weight", "payload").mapInPandas(
         look_up, "item long, weight long, bytes long, groups array<long>"))
     links, groups = link_items(items, lambda some: classes.join(some, "item").select("item", "payload"),
-                               lambda payloads: similar_vectors(payloads, similarity))
+                               lambda ones, others: similar_vectors(ones, others, similarity), None)
     placed = stored(classes.join(links, "item", "left").join(groups, "item", "left")
                     .withColumn("component", F.coalesce("component", "item")))
     firsts = placed.groupBy("component").agg(F.min("first").alias("component_id"))

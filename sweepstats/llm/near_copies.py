@@ -80,24 +80,53 @@ def band_hashes(found: np.ndarray, bands: int, rows: int = BAND_ROWS) -> np.ndar
     return total.view(np.int64)
 
 
-def similar_sets(payloads: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of shingle sets with this Jaccard similarity or more."""
-    sets = [np.frombuffer(p, dtype=np.uint64) for p in payloads]
-    sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count[number] > 1
-    owners, number = owners[shared], (np.cumsum(count > 1) - 1)[number[shared]]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    order = np.argsort(number, kind="stable")
-    owners, number = owners[order], number[order]
-    for start in range(0, int((count > 1).sum()), COLUMNS):
-        low, high = np.searchsorted(number, (start, start + COLUMNS))
-        matrix = np.zeros((len(sets), COLUMNS), dtype=np.float32)
-        matrix[owners[low:high], number[low:high] - start] = 1
-        common += matrix @ matrix.T
-    union = sizes[:, None] + sizes - common
-    return np.nonzero(np.triu(common >= similarity * union - 1e-3, 1))
+def payload(found: np.ndarray) -> bytes:
+    """A shingle set as it is compared: its size, then its values."""
+    return np.concatenate(([np.uint64(len(found))], found)).tobytes()
+
+
+def differences(whole: bytes, common: bytes) -> bytes:
+    """The set's size, then the values that are in only one of the set and the ``common`` one."""
+    values = np.frombuffer(whole, dtype=np.uint64)
+    return np.concatenate((values[:1], np.setxor1d(values[1:], np.frombuffer(common, dtype=np.uint64)[1:], True))).tobytes()
+
+
+def _columns(sets: list[np.ndarray], shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``shared`` values are in which set, in the order of the values."""
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    number = np.searchsorted(shared, values)
+    known = np.append(shared, 0)[number] == values
+    known &= number < len(shared)
+    order = np.argsort(number[known], kind="stable")
+    return number[known][order], owners[known][order]
+
+
+def similar_sets(ones: list[bytes], others: list[bytes], similarity: float = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in both lists of all pairs of shingle sets with this Jaccard similarity or more.
+
+    Two sets differ in as many values as their differences from a common set do,
+    so whole sets and differences are compared alike.
+    """
+    sides = [[np.frombuffer(p, dtype=np.uint64) for p in payloads] for payloads in (ones, others)]
+    sizes, counts = ([np.array([measure(s) for s in sets]) for sets in sides] for measure in (lambda s: int(s[0]), lambda s: len(s) - 1))
+    sides = [[s[1:] for s in sets] for sets in sides]
+    if ones is others:
+        shared, holders = np.unique(np.concatenate(sides[0]), return_counts=True)
+        shared = shared[holders > 1]
+    else:
+        shared = np.intersect1d(*(np.unique(np.concatenate(sets)) for sets in sides), assume_unique=True)
+    placed = [_columns(sets, shared) for sets in sides]
+    common = np.zeros((len(ones), len(others)))
+    for start in range(0, len(shared), COLUMNS):
+        matrices = []
+        for sets, (number, owners) in zip(sides, placed, strict=True):
+            low, high = np.searchsorted(number, (start, start + COLUMNS))
+            matrices.append(np.zeros((len(sets), min(COLUMNS, len(shared) - start)), dtype=np.float32))
+            matrices[-1][owners[low:high], number[low:high] - start] = 1
+        common += matrices[0] @ matrices[1].T
+    total = sizes[0][:, None] + sizes[1]
+    both = (total - counts[0][:, None] - counts[1]) / 2 + common
+    return np.nonzero(both >= similarity * (total - both) - 1e-3)
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,
@@ -128,7 +157,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILAR
 
     def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"item": frame["item"], "payload": [shingles(t, words).tobytes() for t in frame["text"]]})
+            yield pd.DataFrame({"item": frame["item"], "payload": [payload(shingles(t, words)) for t in frame["text"]]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("text_key"))
     signed = stored(texts.mapInPandas(
@@ -144,7 +173,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, similarity: float = SIMILAR
             "item", "text").mapInPandas(contents, "item long, payload binary").dropDuplicates(["item"])
 
     links, groups = link_items(classes.select("item", "weight", "bytes", "groups"), payloads,
-                               lambda sets: similar_sets(sets, similarity))
+                               lambda ones, others: similar_sets(ones, others, similarity), differences)
     placed = stored(classes.drop("groups", "bytes").join(links, "item", "left").join(groups, "item", "left")
                     .withColumn("component", F.coalesce("component", "item")))
     firsts = stored(placed.groupBy("component").agg(F.min("first").alias("keep")))

@@ -5,13 +5,14 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sweepstats.llm import links
 from sweepstats.llm.block_names import duplicate_groups
 from sweepstats.llm.components import components
 from sweepstats.llm.embeddings import near_vectors
-from sweepstats.llm.near_copies import band_hashes, choose_bands, near_copies, shingles
+from sweepstats.llm.near_copies import band_hashes, choose_bands, differences, near_copies, payload, shingles, similar_sets
 
 DOCS = "doc_id long, text string, source string"
 
@@ -126,3 +127,27 @@ def test_parts_are_bounded_by_bytes(spark, monkeypatch):
     monkeypatch.setattr(links, "PART_BYTES", 2000)
     assert sorted(near_copies(docs).select("doc_id", "group_id", "n_links", "kept").collect()) == whole
     assert any(r["n_links"] for r in whole)
+
+
+def test_differences_from_a_common_set_give_the_same_pairs():
+    sets = [shingles(t) for t in _variants(4, 80)]
+    whole = [payload(s) for s in sets]
+    pairs = {(i, j) for i, j in zip(*similar_sets(whole, whole[:]), strict=True) if i < j}
+    assert pairs == _brute_links(_variants(4, 80))
+    for common in (whole[0], payload(np.zeros(0, np.uint64))):
+        short = [differences(p, common) for p in whole]
+        for others in (short, short[:]):
+            assert {(i, j) for i, j in zip(*similar_sets(short, others), strict=True) if i < j} == pairs
+    copies = [payload(shingles(" ".join([*map(str, range(3000)), f"end{i}"]))) for i in range(20)]
+    assert sum(len(differences(p, copies[0])) for p in copies) < sum(map(len, copies)) / 100
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_members_are_compared_in_tiles(monkeypatch, parts):
+    monkeypatch.setattr(links, "TILE", 7)
+    texts = _variants(5, 50)
+    rows = pd.DataFrame({"group": 3, "low": 0, "high": parts - 1, "part": [i % parts for i in range(50)], "item": range(50),
+                         "weight": 1, "groups": [np.array([3, 9])] * 50, "payload": [payload(shingles(t)) for t in texts]})
+    pairs = [(i, j) for i, j in _brute_links(texts) if parts == 1 or i % 2 != j % 2]
+    found = pd.concat(links._compare(similar_sets)(iter([rows]))).set_index("item")["links"].to_dict()
+    assert found == {i: n for i in range(50) if (n := sum(i in p for p in pairs))}
