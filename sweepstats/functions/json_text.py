@@ -2,7 +2,9 @@
 
 Spark's parsers stop after the first value and ignore what follows, so a line cut
 short by another one would still count. These functions take a text only if it is
-one value, with nothing but blanks around it.
+one value, with nothing but blanks around it. Of a repeated key the last value
+counts, in sessions prepared by ``session.pin_settings``; in others such an object
+is not read.
 """
 
 from __future__ import annotations

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from sweepstats.operators import aggregates as agg
 from sweepstats.operators import diagnosis, logs, runs, specs, sweep
-from sweepstats.session import use_utc
+from sweepstats.session import pin_settings
 from sweepstats.sources.sinks import intermediate, result_table
 from sweepstats.sources.tables import Tables
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
-    use_utc(spark)
+    pin_settings(spark)
     return Tables(spark, root)
 
 

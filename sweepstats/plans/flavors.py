@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sweepstats.operators import flavors
-from sweepstats.session import use_utc
+from sweepstats.session import pin_settings
 from sweepstats.sources.tables import Tables
 
 
 def _results(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    pin_settings(spark)
     return Tables(spark, root).result_docs
 
 

@@ -6,16 +6,18 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-UTC_SETTINGS = {
+SETTINGS = {
     # All timestamps in the load-test tables are UTC; minute buckets and
     # dates must not move with the host's zone.
     "spark.sql.session.timeZone": "UTC",
+    # An object that repeats a key is still an object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC (idempotent)."""
-    for key, value in UTC_SETTINGS.items():
+def pin_settings(spark: SparkSession) -> SparkSession:
+    """Set what the jobs rely on in the session: UTC and lenient JSON keys (idempotent)."""
+    for key, value in SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

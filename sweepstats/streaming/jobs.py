@@ -27,7 +27,7 @@ from sweepstats.operators import brokers, logs
 from sweepstats.operators.joins import broadcast_if_small, range_join
 from sweepstats.operators.runs import run_windows
 from sweepstats.schemas import BROKER_METRICS, LOG_EVENTS
-from sweepstats.session import checkpoint_root, use_utc
+from sweepstats.session import checkpoint_root, pin_settings
 from sweepstats.sources.partitions import Snapshot
 from sweepstats.sources.sinks import intermediate
 from sweepstats.sources.tables import Tables, read_stream
@@ -103,7 +103,7 @@ def run_log_ingest(spark: SparkSession, root: str, max_files_per_trigger: int |
 
 def ingest_log_events(spark: SparkSession, root: str) -> DataFrame:
     """Clean log table kept by a restartable stream over ``log_events``."""
-    use_utc(spark)
+    pin_settings(spark)
     return _table(spark, run_log_ingest(spark, root), "lines",
                   lambda: logs.resolve_log_lines(spark.createDataFrame([], LOG_EVENTS))).select(
         "log_group", "log_stream", "line_no", "ts", "ingest_ts", "message", "event_date")
@@ -126,7 +126,7 @@ def run_metric_ingest(spark: SparkSession, root: str, max_files_per_trigger: int
 
 def ingest_broker_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Clean sample table kept by a restartable stream over ``broker_metrics``."""
-    use_utc(spark)
+    pin_settings(spark)
     return _table(spark, run_metric_ingest(spark, root), "samples",
                   lambda: brokers.ingest_broker_metrics(spark.createDataFrame([], BROKER_METRICS))).select(
         "cluster_name", "broker_id", "metric", "ts", "value", "ingest_ts", "sample_date")
@@ -134,7 +134,7 @@ def ingest_broker_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def broker_metric_ranges(spark: SparkSession, root: str, start: str = "0001-01-01", end: str = "9999-12-31") -> DataFrame:
     """Normal range of every broker metric per cluster, over the days from ``start`` to ``end``."""
-    use_utc(spark)
+    pin_settings(spark)
     days = _table(spark, run_metric_ingest(spark, root), "summaries", lambda: brokers.daily_summaries(
         brokers.ingest_broker_metrics(spark.createDataFrame([], BROKER_METRICS))))
     return brokers.metric_ranges(days.where(F.col("sample_date").between(start, end)))
@@ -192,14 +192,14 @@ def run_rollup(spark: SparkSession, root: str, max_files_per_trigger: int | None
 
 def broker_metric_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Throughput, skew and health per cluster and minute, kept current by a restartable stream."""
-    use_utc(spark)
+    pin_settings(spark)
     return _table(spark, run_rollup(spark, root), "rollup",
                   lambda: brokers.broker_metric_rollup(Tables(spark, root).broker_metrics)).drop("sample_date")
 
 
 def live_broker_minutes(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's statistics per broker and minute, kept current by the same stream."""
-    use_utc(spark)
+    pin_settings(spark)
     return _table(spark, run_rollup(spark, root), "broker_minutes",
                   lambda: brokers.broker_minute_stats(Tables(spark, root).broker_metrics)).drop("sample_date")
 
@@ -274,7 +274,7 @@ def _batch_probes(t: Tables) -> DataFrame:
 
 def credit_depletion_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Depletion outcomes kept by a restartable stream over broker samples."""
-    use_utc(spark)
+    pin_settings(spark)
     t = Tables(spark, root)
     return _table(spark, run_depletion_monitor(spark, root), "outcomes",
                   lambda: brokers.detect_depletion(t.executions, _batch_probes(t))).drop("state", "runs")
@@ -282,7 +282,7 @@ def credit_depletion_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 def live_throughput_probe(spark: SparkSession, root: str) -> DataFrame:
     """Every poll of every depletion phase, kept by the same stream."""
-    use_utc(spark)
+    pin_settings(spark)
     return _table(spark, run_depletion_monitor(spark, root), "probes",
                   lambda: _batch_probes(Tables(spark, root))).drop("k", "state", "runs")
 
@@ -368,7 +368,7 @@ def run_live_results(spark: SparkSession, root: str, max_files_per_trigger: int
 
 def live_test_results(spark: SparkSession, root: str) -> DataFrame:
     """Producer aggregate per configuration kept current by a restartable stream."""
-    use_utc(spark)
+    pin_settings(spark)
     found = Snapshot(spark, run_live_results(spark, root)).read("producer_agg")
     if found is None:
         from sweepstats.plans import cloud

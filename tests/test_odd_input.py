@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sweepstats.functions.text import rstrip_ws
 from sweepstats.operators import flavors, local, logs, specs, sweep
 from sweepstats.operators import aggregates as agg
+from sweepstats.session import pin_settings
 
 TS = datetime(2026, 1, 5, 10)
 SUMMARY = ("7 records sent, 1.5 records/sec (2.5 MB/sec), 3.0 ms avg latency, 4.0 ms max latency, "
@@ -128,6 +129,18 @@ def test_local_envelopes_must_be_whole_objects(spark):
     assert [r["job_index"] for r in local.consumer_stats_enveloped(files).collect()] == [2]
 
 
+def test_objects_may_repeat_a_key(spark):
+    pin_settings(spark)
+    summary = "7 records sent, 1.5 records/sec (2.5 MB/sec)"
+    text = '{"type": "other", "n": {"k": 1, "k": 2}, "type": "producer", "test_summary": "%s"}' % summary
+    lines = spark.createDataFrame([("r", "small", "test-1-job-0.log", 0, text)],
+                                  "run_dir string, flavor string, file_name string, line_no long, message string")
+    assert [r["mb_per_sec"] for r in local.producer_stats_enveloped(local.scan_job_log_files(lines)).collect()] == [2.5]
+    events = spark.createDataFrame([("g", "s", i, TS, t, TS) for i, t in enumerate(("kafka-producer-perf-test.sh x", "end", text))],
+                                   "log_group string, log_stream string, line_no long, ts timestamp, message string, ingest_ts timestamp")
+    assert [r["last_line"] for r in logs.job_envelopes(events).collect()] == ["end"]
+
+
 def test_closing_lines_are_those_that_are_no_envelope(spark):
     command = "kafka-producer-perf-test.sh TimeoutException error"
     texts = [command, "a TimeoutException", '{"type": "x"} junk', '{"type": null}', ' {"type": "producer"}', '{"other": 1} ']
