@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sweepstats.operators import aggregates as agg
 from sweepstats.operators import logs
+from sweepstats.operators.joins import settle_repeats
 from sweepstats.schemas import EXECUTIONS, LOG_EVENTS, STACK_OUTPUTS
 
 STACK = "fx--3-m5large-1000-f-280"
@@ -202,3 +203,22 @@ def test_a_count_that_is_no_number_is_null(tables):
     endless = le.withColumn("message", F.regexp_replace("message", r"(records-consumed-total:\{client-id=c1\}\s+: )\S+", "$1Infinity"))
     found = logs.consumer_stats(ex, so, endless).collect()
     assert [r["consumed_records"] for r in found] == [None]
+
+
+@pytest.mark.parametrize("max_keys", [0, 10])
+def test_only_rows_with_repeated_keys_are_resolved(spark, max_keys):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 1, "y"), (None, 1, "z"), (None, 1, "z"), ("b", None, "x"), ("c", 2, "x")]
+    given = []
+    found = settle_repeats(spark.createDataFrame(rows, "k string, n long, text string"), ["k", "n"],
+                           lambda some: given.append(some.count()) or some.distinct(), max_keys)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(set(rows), key=repr)
+    assert given == [5 if max_keys else 7]
+
+
+def test_a_run_given_twice_has_each_line_once(spark, tables):
+    ex, so, le = tables
+    later = (F.col("start_ts") + F.expr("INTERVAL 65 SECONDS")).alias("start_ts")
+    open_end = ex.select("run_id", "execution_arn", "status", later, F.lit(None).cast("timestamp").alias("stop_ts"), "spec_json")
+    once = logs.scan_log_events(ex, so, le)
+    twice = logs.scan_log_events(ex.union(ex).union(open_end), so, le)
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect())) != []

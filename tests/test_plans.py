@@ -52,3 +52,11 @@ def test_the_log_table_is_read_once(spark, sf001, monkeypatch, query):
     monkeypatch.setattr(cloud, "intermediate", lambda df: scans.append(log_scans(df)) or keep(df))
     scans.append(log_scans(query(spark, sf001)))
     assert sum(scans) == 1
+
+
+@pytest.mark.parametrize("query", [
+    lambda executions, outputs, lines: logs.scan_log_events(executions, outputs, lines)], ids=["scan"])
+def test_texts_of_single_lines_stay_in_their_task(spark, sf001, query):
+    nodes = plan_text(query(*cloud_tables(spark, sf001))).split("\n\n")
+    kept = [node for node in nodes if re.match(r"\s*\(\d+\) (Exchange|Sort|\w*Aggregate)", node)]
+    assert not [node for node in kept if "message#" in node]
