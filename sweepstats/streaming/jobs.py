@@ -95,7 +95,7 @@ def run_log_ingest(spark: SparkSession, root: str, max_files_per_trigger: int |
         valid, bad = logs.split_log_rows(rows)
         tables.merge("quarantine", bad.withColumn("arrival_date", F.coalesce(F.to_date("ingest_ts"), F.lit("1970-01-01").cast("date"))),
                      ["arrival_date", "reason"], DataFrame.distinct)
-        tables.merge("lines", logs.resolve_log_lines(valid), ["log_group", "event_date"], logs.resolve_log_lines)
+        tables.merge("lines", valid.withColumn("event_date", F.to_date("ts")), ["log_group", "event_date"], logs.resolve_log_lines)
 
     catch_up(spark, root, "log_events", folder, step, max_files_per_trigger)
     return folder

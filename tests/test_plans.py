@@ -56,7 +56,8 @@ def test_the_log_table_is_read_once(spark, sf001, monkeypatch, query):
 
 @pytest.mark.parametrize("query", [
     lambda executions, outputs, lines: logs.scan_log_events(executions, outputs, lines),
-    lambda executions, outputs, lines: logs.drop_timeout_noise(lines)], ids=["scan", "noise"])
+    lambda executions, outputs, lines: logs.drop_timeout_noise(lines),
+    lambda executions, outputs, lines: logs.ingest_log_events(lines)], ids=["scan", "noise", "ingest"])
 def test_texts_of_single_lines_stay_in_their_task(spark, sf001, query):
     nodes = plan_text(query(*cloud_tables(spark, sf001))).split("\n\n")
     kept = [node for node in nodes if re.match(r"\s*\(\d+\) (Exchange|Sort|\w*Aggregate)", node)]
