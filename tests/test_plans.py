@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from sweepstats.operators import logs
+from sweepstats.operators import diagnosis, logs
 from sweepstats.plans import brokers, cloud
+from sweepstats.sources.sinks import intermediate
 from sweepstats.sources.tables import Tables
 
 
@@ -62,3 +63,13 @@ def test_texts_of_single_lines_stay_in_their_task(spark, sf001, query):
     nodes = plan_text(query(*cloud_tables(spark, sf001))).split("\n\n")
     kept = [node for node in nodes if re.match(r"\s*\(\d+\) (Exchange|Sort|\w*Aggregate)", node)]
     assert not [node for node in kept if "message#" in node]
+
+
+def test_rows_filed_under_their_settings_are_not_broadcast(spark):
+    # As a written table this looks small enough to broadcast, however many rows its settings give.
+    stored = intermediate(spark.createDataFrame(
+        [({"acks": "1", "x": "a"}, 1.0, 2.0), ({"acks": "all", "x": "a"}, 3.0, 4.0)],
+        "group_params map<string,string>, latency_ms_p50_mean double, latency_ms_p99_mean double"))
+    found = diagnosis.setting_impact(stored)
+    assert [tuple(r) for r in found.collect()] == [("acks", "1", "all", 1, 1.0, 3.0, 2.0, 4.0)]
+    assert "Broadcast" not in plan_text(found)
